@@ -105,7 +105,7 @@ def millis_of(ts: str | Column) -> Column:
 def iso_date(c: str | Column) -> Column:
     """A real calendar date written ``yyyy-MM-dd``, else NULL."""
     c = col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def is_status(c: str | Column, status: str, trim: bool = False) -> Column:
