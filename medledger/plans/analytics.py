@@ -567,3 +567,40 @@ def late_arriving_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 def patients_as_of_job(spark: SparkSession, root: str, when: str = PATIENTS_AS_OF) -> DataFrame:
     return as_of(PATIENTS, Silver(spark, root).patients, when)
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what some reports return.
+PATIENT_ID_COLLISIONS_SQL = """
+WITH a AS (SELECT PatientID AS id, SSN, DOB FROM patient_feed_a WHERE PatientID IS NOT NULL),
+b AS (SELECT ID AS id, SSN, DOB FROM patient_feed_b WHERE ID IS NOT NULL),
+ca AS (SELECT id, count(*) AS a_rows FROM a GROUP BY id),
+cb AS (SELECT id, count(*) AS b_rows FROM b GROUP BY id),
+s AS (SELECT DISTINCT a.id FROM a JOIN b ON a.id = b.id AND a.SSN = b.SSN AND a.DOB = b.DOB)
+SELECT ca.id AS PatientID, a_rows, b_rows, s.id IS NOT NULL AS same_person
+FROM ca JOIN cb ON ca.id = cb.id LEFT JOIN s ON s.id = ca.id
+"""
+
+CLAIM_TEXT_PARSE_ERRORS_SQL = """
+WITH b AS (
+  SELECT DISTINCT ClaimID, TransactionID, PatientID, EncounterID, ProviderID, DeptID, ServiceDate, ClaimDate,
+         PayorID, ClaimAmount, PaidAmount, ClaimStatus, PayorType, Deductible, Coinsurance, Copay, InsertDate,
+         ModifiedDate,
+         CASE WHEN contains(source_file, 'hospital1') THEN 'Hospital-A'
+              WHEN contains(source_file, 'hospital2') THEN 'Hospital-B' END AS hospital_source
+  FROM claim_feed),
+v AS (
+  SELECT 'ClaimAmount' AS c, ClaimAmount AS x, 'amount' AS k FROM b UNION ALL
+  SELECT 'PaidAmount', PaidAmount, 'amount' FROM b UNION ALL
+  SELECT 'Deductible', Deductible, 'amount' FROM b UNION ALL
+  SELECT 'Coinsurance', Coinsurance, 'amount' FROM b UNION ALL
+  SELECT 'Copay', Copay, 'amount' FROM b UNION ALL
+  SELECT 'ServiceDate', ServiceDate, 'date' FROM b UNION ALL
+  SELECT 'ClaimDate', ClaimDate, 'date' FROM b UNION ALL
+  SELECT 'InsertDate', InsertDate, 'date' FROM b UNION ALL
+  SELECT 'ModifiedDate', ModifiedDate, 'date' FROM b)
+SELECT c AS column_name, count(x) AS non_null,
+       count(x) FILTER (WHERE NOT (CASE WHEN k = 'amount' THEN regexp_full_match(x, '-?[0-9]+(\\.[0-9]{1,2})?')
+                                        ELSE regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                             AND try_strptime(x, '%Y-%m-%d') IS NOT NULL END)) AS invalid
+FROM v GROUP BY c
+"""

@@ -48,3 +48,18 @@ def claims_to_bronze_job(spark: SparkSession, feed_root: str) -> DataFrame:
 
 def cpt_to_bronze_job(spark: SparkSession, feed_root: str) -> DataFrame:
     return cpt_to_bronze(read_feed(spark, feed_root, "cpt_feed"))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the bronze loads return.
+CLAIMS_TO_BRONZE_SQL = """
+SELECT DISTINCT ClaimID, TransactionID, PatientID, EncounterID, ProviderID, DeptID, ServiceDate, ClaimDate,
+       PayorID, ClaimAmount, PaidAmount, ClaimStatus, PayorType, Deductible, Coinsurance, Copay, InsertDate,
+       ModifiedDate,
+       CASE WHEN contains(source_file, 'hospital1') THEN 'Hospital-A'
+            WHEN contains(source_file, 'hospital2') THEN 'Hospital-B' END AS hospital_source
+FROM claim_feed
+"""
+
+CPT_TO_BRONZE_SQL = """
+SELECT Procedure_Code_Category, CPT_Codes, Procedure_Code_Descriptions, Code_Status FROM cpt_feed
+"""

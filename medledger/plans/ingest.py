@@ -207,3 +207,30 @@ def hospital_extract_to_landing_job(spark: SparkSession, root: str) -> DataFrame
 def extract_run_events_job(spark: SparkSession, root: str) -> DataFrame:
     events = _extract_job(spark, root).events
     return events.where(F.col("event_type") != F.lit("INFO"))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the ledger reports return.
+LOAD_WATERMARKS_SQL = """
+SELECT p.datasource, p.tablename,
+       coalesce(max(a.loadtimestamp), TIMESTAMPTZ '1900-01-01 00:00:00+00') AS watermark
+FROM (SELECT DISTINCT datasource, tablename FROM load_config WHERE is_active = '1') p
+LEFT JOIN load_audit a
+  ON a.datasource = p.datasource AND a.tablename = p.tablename AND a.status = 'SUCCESS'
+GROUP BY p.datasource, p.tablename
+"""
+
+MISSING_LOAD_DAYS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT datasource, tablename FROM load_config
+  WHERE is_active = '1' AND lower(loadtype) IN ('full', 'incremental')),
+days AS (
+  SELECT CAST(d AS DATE) AS load_day
+  FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-06-29', INTERVAL 1 DAY) t(d)),
+ok AS (
+  SELECT DISTINCT datasource, tablename, CAST(timezone('UTC', loadtimestamp) AS DATE) AS load_day
+  FROM load_audit WHERE status = 'SUCCESS')
+SELECT p.datasource, p.tablename, d.load_day
+FROM pairs p, days d
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.datasource = p.datasource AND ok.tablename = p.tablename
+                  AND ok.load_day = d.load_day)
+"""

@@ -153,3 +153,24 @@ class Silver:
     @property
     def cptcodes(self) -> DataFrame:
         return self._get("cptcodes", lambda: silver_cptcodes_load_job(self.spark, self.root))
+
+
+# Reference SQL (DuckDB, feed tables as views) stating what the snapshot loads return.
+SILVER_PROVIDERS_SQL = """
+WITH p AS (
+  SELECT *, CASE datasource WHEN 'hosa' THEN 'hos_a' WHEN 'hosb' THEN 'hos_b' END AS hs
+  FROM provider_feed WHERE DeptID IS NULL OR DeptID <> 'DeptID')
+SELECT DISTINCT NPI, Specialization, DeptID, LastName, FirstName, ProviderID AS src_ProviderID,
+       hs AS hospital_source, ProviderID || '-' || hs AS ProviderID,
+       (ProviderID IS NULL OR DeptID IS NULL) AS is_quarantined
+FROM p
+"""
+
+SILVER_DEPARTMENTS_SQL = """
+WITH d AS (
+  SELECT *, CASE datasource WHEN 'hosa' THEN 'hos_a' WHEN 'hosb' THEN 'hos_b' END AS hs
+  FROM dept_feed WHERE DeptID IS NULL OR DeptID <> 'DeptID')
+SELECT DeptID AS srcDeptID, Name, hs AS hospital_source, DeptID || '-' || hs AS DeptID,
+       (DeptID IS NULL OR Name IS NULL) AS is_quarantined
+FROM d
+"""
