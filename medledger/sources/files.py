@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# An unquoted empty field is NULL and a quoted empty field ("") is empty text: the reader's
+# NULL marker is set to a character that never appears in the files, so "" is not taken for NULL.
+NULL_MARK = "\u0000"
+
+
 def text_schema(columns) -> StructType:
     return StructType([StructField(c, StringType()) for c in columns])
 
@@ -46,7 +51,8 @@ def read_csv_folder(spark: SparkSession, path: str, columns, header_names=None)
     if not good:
         return spark.createDataFrame([], text_schema([*columns, "source_file"])), rejected
     rows = (
-        spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+        spark.read.option("header", True).option("escape", '"').option("nullValue", NULL_MARK)
+        .option("mode", "PERMISSIVE")
         .schema(text_schema(columns)).csv(good)
         .withColumn("source_file", F.col("_metadata.file_path"))
     )

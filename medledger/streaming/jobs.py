@@ -33,7 +33,7 @@ from medledger.plans.bronze import BRONZE_CLAIM_COLUMNS, claims_to_bronze
 from medledger.plans.gold import payor_claims_summary
 from medledger.plans.pipeline import HistoryStore
 from medledger.plans.silver import silver_claims_load
-from medledger.sources.files import csv_headers, read_table, text_schema, write_table
+from medledger.sources.files import NULL_MARK, csv_headers, read_table, text_schema, write_table
 
 HS = "hospital_source"
 
@@ -93,7 +93,8 @@ def _same_rows(left: str, right: str, cols) -> object:
 # Claims files --------------------------------------------------------------------------------------
 
 def claim_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
-    return (spark.readStream.option("header", True).option("escape", '"').option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.option("header", True).option("escape", '"').option("nullValue", NULL_MARK)
+            .option("maxFilesPerTrigger", files_per_batch)
             .schema(text_schema(C.CLAIM_COLUMNS)).csv(folder)
             .withColumn("source_file", F.col("_metadata.file_path")))
 
