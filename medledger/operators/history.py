@@ -128,13 +128,15 @@ def advance_history(spec: EntitySpec, batches: DataFrame, state: DataFrame | Non
 def load_once(spec: EntitySpec, rows: DataFrame, run_ts) -> DataFrame:
     """First load of an empty history in one run: one current row per non-NULL key.
 
-    Every row with a NULL key is kept as it comes.
+    Rows with a NULL key are kept once per distinct row.  Repeated input rows
+    need no de-duplication pass for keyed rows: the per-key pick already
+    ignores them, so the only shuffle of keyed rows is the one by key.
     """
     cols = list(spec.columns)
     key = F.col(spec.key)
     w = Window.partitionBy(spec.key).orderBy(F.col(spec.version_col).desc_nulls_last(), *_order_as_text(spec))
     best = rows.where(key.isNotNull()).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
-    kept = best.unionByName(rows.where(key.isNull()).select(*cols))
+    kept = best.unionByName(rows.where(key.isNull()).select(*cols).distinct())
     return kept.select(
         *cols, F.lit(run_ts).cast("timestamp").alias("inserted_date"),
         F.lit(None).cast("timestamp").alias("modified_date"), F.lit(True).alias("is_current"),

@@ -24,12 +24,14 @@ def tag_from_path(path_col: str = "source_file"):
     return expr
 
 
-def claims_to_bronze(claim_rows: DataFrame) -> DataFrame:
-    """Tag every claim row with its hospital and drop exact repeats (NULLs compare equal).
+def tagged_claims(claim_rows: DataFrame) -> DataFrame:
+    """Claim file rows with their hospital tag, values kept exactly as text."""
+    return claim_rows.select(*CLAIM_COLUMNS, tag_from_path("source_file").alias("hospital_source"))
+
 
-    Values are kept exactly as text.
-    """
-    return claim_rows.select(*CLAIM_COLUMNS, tag_from_path("source_file").alias("hospital_source")).distinct()
+def claims_to_bronze(claim_rows: DataFrame) -> DataFrame:
+    """Tag every claim row with its hospital and drop exact repeats (NULLs compare equal)."""
+    return tagged_claims(claim_rows).distinct()
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from medledger.functions.columns import any_null, source_key
 from medledger.operators import conform as C
 from medledger.operators.history import advance_history, load_once, reference_merge
-from medledger.plans.bronze import claims_to_bronze, cpt_to_bronze
+from medledger.plans.bronze import cpt_to_bronze, tagged_claims
 from medledger.sources.feeds import read_feed
 
 # Run time of the one-run loads of the claim and code files.
@@ -76,7 +76,7 @@ def silver_claims_load(bronze_claims: DataFrame, run_ts=FILE_LOAD_RUN) -> DataFr
 
 def silver_cptcodes_load(bronze_cpt: DataFrame, run_ts=FILE_LOAD_RUN) -> DataFrame:
     """Bronze codes into an empty code history in one run: one current row per code."""
-    return load_once(C.CPTCODES, C.conform_cptcodes(bronze_cpt).distinct(), run_ts)
+    return load_once(C.CPTCODES, C.conform_cptcodes(bronze_cpt), run_ts)
 
 
 # Jobs over a feed folder -------------------------------------------------------------------------
@@ -102,7 +102,9 @@ def silver_transactions_history_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def silver_claims_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return silver_claims_load(claims_to_bronze(read_feed(spark, root, "claim_feed")))
+    # Tagged file rows go straight to the per-key pick; bronze's exact-repeat removal
+    # would change nothing there, so only rows without a key are de-duplicated.
+    return silver_claims_load(tagged_claims(read_feed(spark, root, "claim_feed")))
 
 
 def silver_cptcodes_load_job(spark: SparkSession, root: str) -> DataFrame:
