@@ -7,8 +7,8 @@ per join key *before* they meet the small dimension, so the big tables are
 shuffled once on a narrow key with map-side partial aggregation, which also
 absorbs hot keys (one provider or payor carrying a large share of rows).
 
-The ``*_reference`` functions reproduce the original reports' semantics for
-parity checks: every history version counts, ids are matched without the
+The ``*_reference`` functions give the legacy report semantics for parity
+checks: every history version counts, ids are matched without the
 hospital, and three children joined on one parent multiply each other.  The
 multiplication is computed from per-key row counts (``sum x max(1, e) x
 max(1, c)``) instead of materialising the product.
@@ -112,12 +112,12 @@ def patient_history(patients: DataFrame, encounters: DataFrame, transactions: Da
 
 def patient_history_reference(patients: DataFrame, encounters: DataFrame, transactions: DataFrame,
                               claims: DataFrame) -> DataFrame:
-    """Size of the original trail, which joins every child on the raw patient id only.
+    """Size of the legacy trail, which joins every child on the raw patient id only.
 
     That join pairs unrelated encounters, transactions and claims of a patient
     id (and of equal ids of the other hospital), so its row count is the
     product of the three child counts.  This report gives, per patient
-    history row, the matched child rows and the trail rows the original would
+    history row, the matched child rows and the trail rows that join would
     emit, without emitting them.
     """
     def per_patient(df: DataFrame, name: str) -> DataFrame:
@@ -340,7 +340,7 @@ def financial_metrics(transactions: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def financial_metrics_reference(transactions: DataFrame, claims: DataFrame) -> DataFrame:
-    """Totals where a transaction counts once per matching claim row (the original fan-out)."""
+    """Totals where a transaction counts once per matching claim row (the legacy fan-out)."""
     per_txn = claims.where(F.col("TransactionID").isNotNull()).groupBy(F.col("TransactionID").alias("c_txn")).agg(
         F.count(F.lit(1)).alias("c_rows")
     )

@@ -112,7 +112,7 @@ def silver_cptcodes_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_history_reference_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    """Patient history under the close-without-insert merge, for parity with the original loads."""
+    """Patient history under the close-without-insert merge, for parity with legacy loads."""
     return reference_merge(C.PATIENTS, patient_batches(spark, root))
 
 
