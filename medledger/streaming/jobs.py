@@ -215,56 +215,68 @@ def encounter_stream_latest(spark: SparkSession, folder: str, schema: StructType
 
 
 def daily_billed_stream_windows(spark: SparkSession, folder: str, schema: StructType, out: str, checkpoint: str,
-                                lateness_days: int = 30) -> DataFrame:
+                                lateness_days: int = 30, files_per_batch: int = 16) -> DataFrame:
     """Daily billed totals by service day from first arrivals, dropping rows later than the lateness limit.
 
-    Per batch: each new (hospital, transaction) counts once, with its row of
-    greatest ModifiedDate then Amount; its service time must not be below the
-    watermark (greatest service time of all earlier batches minus the limit).
-    Day totals are kept as partial sums; ``closed`` marks days the
-    watermark has passed, which no later row can change.
+    Each landed batch (one ``batch_ts``) is a step: a new (hospital,
+    transaction) counts once, with its row of greatest ModifiedDate then
+    Amount, unless its service time is below the step's watermark (greatest
+    service time of all earlier batches minus the limit).  A micro-batch may
+    carry several steps; they are folded in one pass: the first arrival is
+    the earliest step of an id, and each step's watermark is a running
+    maximum over the per-step maxima, which is a table of one row per step.
+    Day totals are kept as partial sums; ``closed`` marks days the watermark
+    has passed, which no later row can change.
     """
-    seen, totals, marks = f"{out}/seen_ids", f"{out}/day_totals", f"{out}/watermark"
-
-    def one_batch(rows: DataFrame, batch_ts) -> None:
-        rows = rows.select(C.hospital_of().alias(HS), "TransactionID", "ServiceDate", "ModifiedDate", "Amount")
-        wm_row = read_table(spark, marks).agg(F.max("max_service")).first()[0] if _exists(spark, marks) else None
-        valid = rows.where(F.col("TransactionID").isNotNull() & F.col(HS).isNotNull() & F.col("ServiceDate").isNotNull())
-        w = Window.partitionBy(HS, "TransactionID").orderBy(F.col("ModifiedDate").desc_nulls_last(),
-                                                             F.col("Amount").desc_nulls_last())
+    seen, marks = f"{out}/seen_ids", f"{out}/watermark"
+    limit = lateness_days * 86_400_000
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        rows = batch.select("batch_ts", C.hospital_of().alias(HS), "TransactionID", "ServiceDate", "ModifiedDate",
+                            "Amount")
+        prev, commit_no, totals = None, 0, None
+        if _exists(spark, marks):
+            done = read_table(spark, marks)
+            rows = rows.join(done.select("batch_ts"), "batch_ts", "left_anti")
+            last = done.orderBy(F.col("commit_no").desc()).first()
+            prev, commit_no, totals = done.agg(F.max("max_service")).first()[0], last["commit_no"], last["totals"]
+        rows = rows.checkpoint()
+        steps = rows.groupBy("batch_ts").agg(F.max("ServiceDate").alias("max_service"))
+        if steps.isEmpty():
+            return
+        earlier = Window.orderBy("batch_ts").rowsBetween(Window.unboundedPreceding, -1)
+        steps = steps.withColumn("wm", F.max("max_service").over(earlier))
+        if prev is not None:
+            steps = steps.withColumn("wm", F.greatest(F.coalesce("wm", F.lit(prev)), F.lit(prev)))
+        valid = rows.where(F.col("TransactionID").isNotNull() & F.col(HS).isNotNull()
+                           & F.col("ServiceDate").isNotNull())
+        w = Window.partitionBy(HS, "TransactionID").orderBy(
+            F.col("batch_ts"), F.col("ModifiedDate").desc_nulls_last(), F.col("Amount").desc_nulls_last())
         first = valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
         if _exists(spark, seen):
-            first = first.join(read_table(spark, seen), [HS, "TransactionID"], "left_anti")
-        first = first.checkpoint()
-        first.select(HS, "TransactionID").write.mode("append").parquet(seen)
-        if wm_row is not None:
-            first = first.where(F.col("ServiceDate") >= F.lit(wm_row - lateness_days * 86_400_000))
-        day = first.groupBy(HS, date_of_millis("ServiceDate").alias("service_day")).agg(
+            # ids of committed steps only: rows left by an attempt that failed before its commit do not count
+            known = read_table(spark, seen).join(done.select("batch_ts"), "batch_ts", "left_semi")
+            first = first.join(known.select(HS, "TransactionID"), [HS, "TransactionID"], "left_anti")
+        first = first.join(steps.select("batch_ts", "wm"), "batch_ts").checkpoint()
+        kept = first.where(F.col("wm").isNull() | (F.col("ServiceDate") >= F.col("wm") - F.lit(limit)))
+        day = kept.groupBy(HS, date_of_millis("ServiceDate").alias("service_day")).agg(
             F.count(F.lit(1)).alias("transactions"), F.sum(money("Amount")).alias("billed"))
-        if _exists(spark, totals):
+        if totals is not None:
             day = read_table(spark, totals).unionByName(day).groupBy(HS, "service_day").agg(
-                F.sum("transactions").alias("transactions"), F.sum("billed").cast(MONEY).alias("billed"))
-        batch_max = rows.agg(F.max("ServiceDate")).first()[0]
-        new_wm = max([v for v in (wm_row, batch_max) if v is not None], default=None)
-        day = day.checkpoint()
-        write_table(day.select(HS, "service_day", F.col("transactions").cast("long"), F.col("billed").cast(MONEY)),
-                    totals)
-        if new_wm is not None:
-            spark.createDataFrame([(batch_ts, int(new_wm))], "batch_ts timestamp, max_service long").write.mode(
-                "append").parquet(marks)
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        done = set()
-        if _exists(spark, marks):
-            done = {r[0] for r in read_table(spark, marks).select("batch_ts").collect()}
-        for (ts,) in sorted(batch.select("batch_ts").distinct().collect()):
-            if ts not in done:
-                one_batch(batch.where(F.col("batch_ts") == F.lit(ts)), ts)
-
-    _run(batch_file_stream(spark, folder, schema), checkpoint, handle)
-    wm = read_table(spark, marks).agg(F.max("max_service")).first()[0]
-    t = read_table(spark, totals)
-    closed = F.unix_millis(F.date_add("service_day", 1).cast("timestamp")) <= F.lit(wm - lateness_days * 86_400_000)
+                F.sum("transactions").alias("transactions"), F.sum("billed").alias("billed"))
+        day = day.select(HS, "service_day", F.col("transactions").cast("long"), F.col("billed").cast(MONEY))
+        commit_no += 1
+        new_totals = write_table(day, f"{out}/day_totals/c{commit_no:06d}")
+        first.select("batch_ts", HS, "TransactionID").write.mode("append").parquet(seen)
+        # The watermark rows are the commit: they name the totals version and mark the steps as done.
+        steps.select("batch_ts", "max_service", F.lit(commit_no).cast("long").alias("commit_no"),
+                     F.lit(new_totals).alias("totals")).write.mode("append").parquet(marks)
+
+    _run(batch_file_stream(spark, folder, schema, files_per_batch), checkpoint, handle)
+    done = read_table(spark, marks)
+    wm = done.agg(F.max("max_service")).first()[0]
+    t = read_table(spark, done.orderBy(F.col("commit_no").desc()).first()["totals"])
+    closed = F.unix_millis(F.date_add("service_day", 1).cast("timestamp")) <= F.lit(wm - limit)
     return t.select(HS, "service_day", "transactions", round_money("billed").alias("billed"), closed.alias("closed"))
 
 
