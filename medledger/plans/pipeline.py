@@ -8,6 +8,7 @@ manifest, so a run that stops half way is never seen.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,37 +33,49 @@ RESTART_STOP_DAY = "2024-03-31"
 RESTART_FROM_DAY = "2024-03-25"
 
 
-def daily_load_to_gold(spark: SparkSession, root: str, out_dir: str, run_ts: str = DAILY_RUN) -> DataFrame:
+def daily_load_to_gold(spark: SparkSession, root: str, out_dir: str, run_ts: str = DAILY_RUN,
+                       parallel_writes: int = 4) -> DataFrame:
     """One daily run from feeds and files through silver to all six gold marts.
 
-    Returns the manifest: one row per written table with its row count.
+    Tables of one layer do not depend on each other, so their writes are
+    submitted as concurrent Spark jobs (``parallel_writes`` at a time); each
+    layer reads the previous one back from its written files.  Returns the
+    manifest: one row per written table with its row count.
     """
     use_utc(spark)
     run = f"{out_dir.rstrip('/')}/run"
     written: dict[str, str] = {}
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        path = write_table(df, f"{run}/{name}")
-        written[name] = path
-        return read_table(spark, path)
-
-    bronze_claims = put("claims_to_bronze", B.claims_to_bronze(read_feed(spark, root, "claim_feed")))
-    bronze_cpt = put("cpt_to_bronze", B.cpt_to_bronze(read_feed(spark, root, "cpt_feed")))
-    providers = put("silver_providers", S.silver_providers(read_feed(spark, root, "provider_feed")))
-    departments = put("silver_departments", S.silver_departments(read_feed(spark, root, "dept_feed")))
-    patients = put("silver_patients_history", advance_history(C.PATIENTS, S.patient_batches(spark, root)))
-    encounters = put("silver_encounters_history", advance_history(C.ENCOUNTERS, S.encounter_batches(spark, root)))
-    transactions = put("silver_transactions_history",
-                       advance_history(C.TRANSACTIONS, S.transaction_batches(spark, root)))
-    claims = put("silver_claims_load", S.silver_claims_load(bronze_claims, run_ts))
-    put("silver_cptcodes_load", S.silver_cptcodes_load(bronze_cpt, run_ts))
-
-    put("provider_charge_summary", G.provider_charge_summary(providers, departments, transactions))
-    put("patient_history", G.patient_history(patients, encounters, transactions, claims))
-    put("provider_performance_summary", G.provider_performance_summary(providers, encounters, transactions, claims))
-    put("department_performance_summary", G.department_performance_summary(departments, encounters, transactions))
-    put("financial_metrics", G.financial_metrics(transactions, claims))
-    put("payor_claims_summary", G.payor_claims_summary(claims))
+    def put_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            paths = dict(zip(tables, pool.map(lambda kv: write_table(kv[1], f"{run}/{kv[0]}"), tables.items())))
+        written.update(paths)
+        return {name: read_table(spark, path) for name, path in paths.items()}
+
+    first = put_all({
+        "claims_to_bronze": B.claims_to_bronze(read_feed(spark, root, "claim_feed")),
+        "cpt_to_bronze": B.cpt_to_bronze(read_feed(spark, root, "cpt_feed")),
+        "silver_providers": S.silver_providers(read_feed(spark, root, "provider_feed")),
+        "silver_departments": S.silver_departments(read_feed(spark, root, "dept_feed")),
+        "silver_patients_history": advance_history(C.PATIENTS, S.patient_batches(spark, root)),
+        "silver_encounters_history": advance_history(C.ENCOUNTERS, S.encounter_batches(spark, root)),
+        "silver_transactions_history": advance_history(C.TRANSACTIONS, S.transaction_batches(spark, root)),
+    })
+    second = put_all({
+        "silver_claims_load": S.silver_claims_load(first["claims_to_bronze"], run_ts),
+        "silver_cptcodes_load": S.silver_cptcodes_load(first["cpt_to_bronze"], run_ts),
+    })
+    providers, departments = first["silver_providers"], first["silver_departments"]
+    patients, encounters = first["silver_patients_history"], first["silver_encounters_history"]
+    transactions, claims = first["silver_transactions_history"], second["silver_claims_load"]
+    put_all({
+        "provider_charge_summary": G.provider_charge_summary(providers, departments, transactions),
+        "patient_history": G.patient_history(patients, encounters, transactions, claims),
+        "provider_performance_summary": G.provider_performance_summary(providers, encounters, transactions, claims),
+        "department_performance_summary": G.department_performance_summary(departments, encounters, transactions),
+        "financial_metrics": G.financial_metrics(transactions, claims),
+        "payor_claims_summary": G.payor_claims_summary(claims),
+    })
 
     counts = [read_table(spark, p).select(F.lit(n).alias("table_name"), F.lit(p).alias("path"))
               .groupBy("table_name", "path").agg(F.count(F.lit(1)).alias("row_count"))
