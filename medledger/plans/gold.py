@@ -24,6 +24,7 @@ from medledger.functions.columns import (
     round_money, second_token, sum_money,
 )
 from medledger.operators.history import current_rows
+from medledger.plans import silver as S
 from medledger.plans.silver import Silver
 
 HS = "hospital_source"
@@ -463,3 +464,69 @@ def payor_claims_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def payor_claims_summary_reference_job(spark: SparkSession, root: str) -> DataFrame:
     return payor_claims_summary_reference(Silver(spark, root).claims)
+
+
+# Reference SQL (DuckDB, feed tables as views) for marts over the claims load and transaction history.
+_MONEY_SQL = "DECIMAL(30, 8)"
+
+PAYOR_CLAIMS_SUMMARY_SQL = f"""
+WITH claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+cur AS (SELECT * FROM claims WHERE is_current AND NOT is_quarantined),
+per_claim AS (
+  SELECT PayorID, hospital_source, srcClaimID,
+         max(CASE WHEN lower(ClaimStatus) = 'approved' THEN 1 ELSE 0 END) AS a,
+         max(CASE WHEN lower(ClaimStatus) = 'denied' THEN 1 ELSE 0 END) AS d,
+         max(CASE WHEN lower(ClaimStatus) = 'pending' THEN 1 ELSE 0 END) AS p,
+         sum(TRY_CAST(PaidAmount AS {_MONEY_SQL})) AS payout
+  FROM cur GROUP BY ALL),
+agg AS (
+  SELECT PayorID, count(*) AS n, sum(a) AS a, sum(d) AS d, sum(p) AS p, sum(payout) AS payout
+  FROM per_claim GROUP BY PayorID)
+SELECT PayorID, n AS TotalClaims, CAST(a AS BIGINT) AS ApprovedClaims, CAST(d AS BIGINT) AS DeniedClaims,
+       CAST(p AS BIGINT) AS PendingClaims, CAST(round(payout, 2) AS DOUBLE) AS TotalPayout,
+       CASE WHEN n > 0 THEN ((20000 * a + n) // (2 * n)) / 100.0 END AS Claim_Ratio
+FROM agg
+"""
+
+PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL = f"""
+WITH claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+per_claim AS (
+  SELECT PayorID, srcClaimID,
+         max(CASE WHEN ClaimStatus = 'Approved' THEN 1 ELSE 0 END) AS a,
+         max(CASE WHEN ClaimStatus = 'Denied' THEN 1 ELSE 0 END) AS d,
+         max(CASE WHEN ClaimStatus = 'Pending' THEN 1 ELSE 0 END) AS p,
+         sum(TRY_CAST(PaidAmount AS {_MONEY_SQL})) AS payout
+  FROM claims GROUP BY ALL),
+agg AS (
+  SELECT PayorID, count(srcClaimID) AS n,
+         coalesce(sum(a) FILTER (WHERE srcClaimID IS NOT NULL), 0) AS a,
+         coalesce(sum(d) FILTER (WHERE srcClaimID IS NOT NULL), 0) AS d,
+         coalesce(sum(p) FILTER (WHERE srcClaimID IS NOT NULL), 0) AS p, sum(payout) AS payout
+  FROM per_claim GROUP BY PayorID)
+SELECT PayorID, n AS TotalClaims, CAST(a AS BIGINT) AS ApprovedClaims, CAST(d AS BIGINT) AS DeniedClaims,
+       CAST(p AS BIGINT) AS PendingClaims, CAST(round(payout, 2) AS DOUBLE) AS TotalPayout,
+       CASE WHEN n > 0 THEN ((20000 * a + n) // (2 * n)) / 100.0 END AS Claim_Ratio
+FROM agg
+"""
+
+FINANCIAL_METRICS_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+t AS (SELECT * FROM txn WHERE is_current AND NOT is_quarantined),
+c AS (
+  SELECT * FROM claims cl WHERE is_current AND NOT is_quarantined
+  AND EXISTS (SELECT 1 FROM t WHERE t.hospital_source = cl.hospital_source AND t.srcTransactionID = cl.TransactionID)),
+ct AS (
+  SELECT count(DISTINCT (hospital_source, srcTransactionID)) AS n,
+         sum(CAST(Amount AS {_MONEY_SQL})) AS billed, sum(CAST(PaidAmount AS {_MONEY_SQL})) AS received FROM t),
+cc AS (
+  SELECT count(*) AS n, coalesce(sum(a), 0) AS a FROM (
+    SELECT hospital_source, srcClaimID, max(CASE WHEN lower(ClaimStatus) = 'approved' THEN 1 ELSE 0 END) AS a
+    FROM c GROUP BY ALL) x)
+SELECT ct.n AS TotalTransactions, CAST(round(billed, 2) AS DOUBLE) AS TotalAmountBilled,
+       CAST(round(received, 2) AS DOUBLE) AS TotalAmountReceived, cc.n AS TotalClaims,
+       CAST(cc.a AS BIGINT) AS Approved_Claims,
+       CAST(round(round(billed, 2) - round(received, 2), 2) AS DOUBLE) AS Outstanding_Balance,
+       CASE WHEN cc.n > 0 THEN ((20000 * cc.a + cc.n) // (2 * cc.n)) / 100.0 END AS Claims_Ratio
+FROM ct, cc
+"""

@@ -3,7 +3,11 @@
 from medledger.plans.analytics import CLAIM_TEXT_PARSE_ERRORS_SQL, PATIENT_ID_COLLISIONS_SQL
 from medledger.plans.bronze import CLAIMS_TO_BRONZE_SQL, CPT_TO_BRONZE_SQL
 from medledger.plans.ingest import LOAD_WATERMARKS_SQL, MISSING_LOAD_DAYS_SQL
-from medledger.plans.silver import SILVER_DEPARTMENTS_SQL, SILVER_PROVIDERS_SQL
+from medledger.plans.gold import FINANCIAL_METRICS_SQL, PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL, PAYOR_CLAIMS_SUMMARY_SQL
+from medledger.plans.silver import (
+    SILVER_CLAIMS_LOAD_SQL, SILVER_DEPARTMENTS_SQL, SILVER_ENCOUNTERS_HISTORY_SQL, SILVER_PATIENTS_HISTORY_SQL,
+    SILVER_PROVIDERS_SQL, SILVER_TRANSACTIONS_HISTORY_SQL,
+)
 
 ORACLE_SQL = {
     "claims_to_bronze": CLAIMS_TO_BRONZE_SQL,
@@ -14,4 +18,11 @@ ORACLE_SQL = {
     "missing_load_days": MISSING_LOAD_DAYS_SQL,
     "patient_id_collisions": PATIENT_ID_COLLISIONS_SQL,
     "claim_text_parse_errors": CLAIM_TEXT_PARSE_ERRORS_SQL,
+    "silver_patients_history": SILVER_PATIENTS_HISTORY_SQL,
+    "silver_encounters_history": SILVER_ENCOUNTERS_HISTORY_SQL,
+    "silver_transactions_history": SILVER_TRANSACTIONS_HISTORY_SQL,
+    "silver_claims_load": SILVER_CLAIMS_LOAD_SQL,
+    "payor_claims_summary": PAYOR_CLAIMS_SUMMARY_SQL,
+    "payor_claims_summary_reference": PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL,
+    "financial_metrics": FINANCIAL_METRICS_SQL,
 }

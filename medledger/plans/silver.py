@@ -176,3 +176,108 @@ SELECT DeptID AS srcDeptID, Name, hs AS hospital_source, DeptID || '-' || hs AS
        (DeptID IS NULL OR Name IS NULL) AS is_quarantined
 FROM d
 """
+
+
+def history_sql(conformed: str, spec: C.EntitySpec, run: str = "timezone('UTC', batch_ts)") -> str:
+    """DuckDB SQL for the type-2 history of ``conformed`` rows (the entity's columns plus ``batch_ts``).
+
+    It states the same rules as :func:`medledger.operators.history.advance_history`
+    for a replay from an empty table, for comparing the two engines.
+    """
+    cols = ", ".join(spec.columns)
+    key, ver = spec.key, spec.version_col
+    text_order = ", ".join(f"CAST({c} AS VARCHAR) DESC NULLS LAST" for c in spec.columns)
+    lags = ", ".join(f"lag({c}) OVER w AS p__{c}" for c in spec.tracked)
+    changed = " OR ".join(f"{c} IS DISTINCT FROM p__{c}" for c in spec.tracked)
+    return f"""
+WITH src AS (SELECT {cols}, {run} AS run_ts FROM ({conformed}) conformed),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {key}, run_ts ORDER BY {ver} DESC NULLS LAST, {text_order}) AS rn
+  FROM src WHERE {key} IS NOT NULL),
+cand AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1),
+mx AS (
+  SELECT *, max({ver}) OVER (PARTITION BY {key} ORDER BY run_ts
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM cand),
+not_older AS (SELECT * EXCLUDE (prev_max) FROM mx WHERE prev_max IS NULL OR {ver} >= prev_max),
+lagged AS (
+  SELECT *, row_number() OVER w AS pos, {lags}
+  FROM not_older WINDOW w AS (PARTITION BY {key} ORDER BY run_ts)),
+accepted AS (SELECT * FROM lagged WHERE pos = 1 OR {changed}),
+versions AS (
+  SELECT {cols}, run_ts AS inserted_date, lead(run_ts) OVER (PARTITION BY {key} ORDER BY run_ts) AS modified_date
+  FROM accepted),
+null_keys AS (SELECT {cols}, min(run_ts) AS inserted_date FROM src WHERE {key} IS NULL GROUP BY ALL)
+SELECT {cols}, inserted_date, modified_date, modified_date IS NULL AS is_current FROM versions
+UNION ALL
+SELECT {cols}, inserted_date, CAST(NULL AS TIMESTAMP), TRUE FROM null_keys
+"""
+
+
+_HS_CASE = "CASE datasource WHEN 'hosa' THEN 'hos_a' WHEN 'hosb' THEN 'hos_b' END"
+
+PATIENTS_CONFORMED_SQL = """
+SELECT srcPatientID || '-' || hospital_source AS PatientKey, *,
+       (srcPatientID IS NULL OR FirstName IS NULL OR LastName IS NULL OR SSN IS NULL OR DOB IS NULL) AS is_quarantined
+FROM (
+  SELECT PatientID AS srcPatientID, FirstName, MiddleName, LastName, DOB, Address, Gender, PhoneNumber,
+         ModifiedDate AS srcModifiedDate, SSN, 'hos_a' AS hospital_source, batch_ts FROM patient_feed_a
+  UNION ALL
+  SELECT ID, F_Name, M_Name, L_Name, DOB, Address, Gender, PhoneNumber, ModifiedDate, SSN, 'hos_b', batch_ts
+  FROM patient_feed_b) p
+"""
+
+ENCOUNTERS_CONFORMED_SQL = f"""
+SELECT srcEncounterID || '-' || hospital_source AS EncounterKey, *,
+       (srcEncounterID IS NULL OR EncounterDate IS NULL OR EncounterType IS NULL OR PatientID IS NULL) AS is_quarantined
+FROM (
+  SELECT EncounterID AS srcEncounterID, ModifiedDate AS srcModifiedDate, InsertedDate, ProcedureCode, DepartmentID,
+         ProviderID, EncounterDate, PatientID, EncounterType, {_HS_CASE} AS hospital_source, batch_ts
+  FROM encounter_feed) e
+"""
+
+TRANSACTIONS_CONFORMED_SQL = f"""
+SELECT srcTransactionID || '-' || hospital_source AS TransactionKey, *,
+       (srcTransactionID IS NULL OR DeptID IS NULL OR EncounterID IS NULL OR PatientID IS NULL OR ProviderID IS NULL
+        OR PayorID IS NULL OR AmountType IS NULL OR Amount IS NULL OR ProcedureCode IS NULL OR PaidAmount IS NULL)
+         AS is_quarantined
+FROM (
+  SELECT TransactionID AS srcTransactionID, DeptID, EncounterID, PatientID, MedicaidID, ProviderID, MedicareID,
+         ClaimID, PayorID, ModifiedDate AS srcModifiedDate, InsertDate AS srcInsertDate, LineOfBusiness, ICDCode,
+         AmountType, Amount, VisitType, ProcedureCode, PaidDate, ServiceDate, VisitDate, PaidAmount,
+         {_HS_CASE} AS hospital_source, batch_ts
+  FROM txn_feed) t
+"""
+
+# Reference SQL (DuckDB, feed tables as views) for the history tables.
+SILVER_PATIENTS_HISTORY_SQL = history_sql(PATIENTS_CONFORMED_SQL, C.PATIENTS)
+SILVER_ENCOUNTERS_HISTORY_SQL = history_sql(ENCOUNTERS_CONFORMED_SQL, C.ENCOUNTERS)
+SILVER_TRANSACTIONS_HISTORY_SQL = history_sql(TRANSACTIONS_CONFORMED_SQL, C.TRANSACTIONS)
+
+_CLAIM_TEXT_ORDER = ", ".join(f"CAST({c} AS VARCHAR) DESC NULLS LAST" for c in C.CLAIMS.columns)
+_CLAIM_COLS = ", ".join(C.CLAIMS.columns)
+
+SILVER_CLAIMS_LOAD_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT ClaimID, TransactionID, PatientID, EncounterID, ProviderID, DeptID, ServiceDate, ClaimDate,
+         PayorID, ClaimAmount, PaidAmount, ClaimStatus, PayorType, Deductible, Coinsurance, Copay, InsertDate,
+         ModifiedDate,
+         CASE WHEN contains(source_file, 'hospital1') THEN 'hos_a'
+              WHEN contains(source_file, 'hospital2') THEN 'hos_b' END AS hospital_source
+  FROM claim_feed),
+k AS (
+  SELECT ClaimID || '-' || hospital_source AS ClaimKey, ClaimID AS srcClaimID, TransactionID, PatientID, EncounterID,
+         ProviderID, DeptID, ServiceDate, ClaimDate, PayorID, ClaimAmount, PaidAmount, ClaimStatus, PayorType,
+         Deductible, Coinsurance, Copay, InsertDate AS srcInsertDate, ModifiedDate AS srcModifiedDate, hospital_source,
+         (ClaimID IS NULL OR TransactionID IS NULL OR PatientID IS NULL OR EncounterID IS NULL OR ProviderID IS NULL
+          OR DeptID IS NULL OR ClaimDate IS NULL OR PayorID IS NULL OR ClaimAmount IS NULL) AS is_quarantined
+  FROM b),
+pick AS (
+  SELECT *, row_number() OVER (PARTITION BY ClaimKey ORDER BY srcModifiedDate DESC NULLS LAST, {_CLAIM_TEXT_ORDER}) rn
+  FROM k WHERE ClaimKey IS NOT NULL)
+SELECT {_CLAIM_COLS}, TIMESTAMP '2024-07-01 05:00:00' AS inserted_date, CAST(NULL AS TIMESTAMP) AS modified_date,
+       TRUE AS is_current
+FROM pick WHERE rn = 1
+UNION ALL
+SELECT {_CLAIM_COLS}, TIMESTAMP '2024-07-01 05:00:00', CAST(NULL AS TIMESTAMP), TRUE FROM k WHERE ClaimKey IS NULL
+"""

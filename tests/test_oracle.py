@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from medledger.plans import analytics, bronze, ingest, silver
+from medledger.plans import analytics, bronze, gold, ingest, silver
 from medledger.plans.oracle import ORACLE_SQL
 from medledger.sources.feeds import FEED_TABLES
 
@@ -19,6 +19,13 @@ JOBS = {
     "missing_load_days": ingest.missing_load_days_job,
     "patient_id_collisions": analytics.patient_id_collisions_job,
     "claim_text_parse_errors": analytics.claim_text_parse_errors_job,
+    "silver_patients_history": silver.silver_patients_history_job,
+    "silver_encounters_history": silver.silver_encounters_history_job,
+    "silver_transactions_history": silver.silver_transactions_history_job,
+    "silver_claims_load": silver.silver_claims_load_job,
+    "payor_claims_summary": gold.payor_claims_summary_job,
+    "payor_claims_summary_reference": gold.payor_claims_summary_reference_job,
+    "financial_metrics": gold.financial_metrics_job,
 }
 
 
