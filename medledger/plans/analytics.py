@@ -21,6 +21,7 @@ from medledger.functions.columns import (
 from medledger.operators.conform import PATIENTS
 from medledger.operators.history import as_of, current_rows
 from medledger.plans.bronze import claims_to_bronze
+from medledger.plans import silver as S
 from medledger.plans.silver import Silver
 from medledger.sources.feeds import read_feed
 
@@ -604,3 +605,48 @@ SELECT c AS column_name, count(x) AS non_null,
                                              AND try_strptime(x, '%Y-%m-%d') IS NOT NULL END)) AS invalid
 FROM v GROUP BY c
 """
+
+MONTHLY_REVENUE_BY_DEPARTMENT_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL})
+SELECT hospital_source, DeptID, CAST(date_trunc('month', make_timestamp(ServiceDate * 1000)) AS DATE) AS month,
+       count(*) AS transactions, CAST(round(sum(CAST(Amount AS DECIMAL(30, 8))), 2) AS DOUBLE) AS billed,
+       CAST(round(sum(CAST(PaidAmount AS DECIMAL(30, 8))), 2) AS DOUBLE) AS received
+FROM txn WHERE is_current AND NOT is_quarantined AND ServiceDate IS NOT NULL
+GROUP BY ALL
+"""
+
+PATIENT_BALANCE_STATEMENTS_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+g AS (
+  SELECT hospital_source, PatientID, count(*) AS transactions, sum(CAST(Amount AS DECIMAL(30, 8))) AS b,
+         sum(CAST(PaidAmount AS DECIMAL(30, 8))) AS p, max(ServiceDate) AS last
+  FROM txn WHERE is_current AND NOT is_quarantined AND PatientID IS NOT NULL GROUP BY ALL)
+SELECT hospital_source, PatientID, transactions, CAST(round(b, 2) AS DOUBLE) AS billed,
+       CAST(round(p, 2) AS DOUBLE) AS paid, CAST(round(coalesce(b, 0) - coalesce(p, 0), 2) AS DOUBLE) AS balance,
+       CAST(make_timestamp(last * 1000) AS DATE) AS last_service
+FROM g
+"""
+
+ENCOUNTER_VOLUME_BY_TYPE_MONTH_SQL = f"""
+WITH enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL})
+SELECT hospital_source, lower(trim(EncounterType)) AS encounter_type,
+       CAST(date_trunc('month', make_timestamp(EncounterDate * 1000)) AS DATE) AS month,
+       count(*) AS encounters, count(DISTINCT PatientID) AS patients
+FROM enc WHERE is_current AND NOT is_quarantined AND EncounterDate IS NOT NULL
+GROUP BY ALL
+"""
+
+PROVIDER_TOP_PROCEDURES_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+g AS (
+  SELECT hospital_source, ProviderID, ProcedureCode, count(*) AS transactions,
+         sum(CAST(Amount AS DECIMAL(30, 8))) AS s
+  FROM txn WHERE is_current AND NOT is_quarantined AND ProviderID IS NOT NULL AND ProcedureCode IS NOT NULL
+  GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY hospital_source, ProviderID
+                               ORDER BY transactions DESC, ProcedureCode) AS rank
+  FROM g)
+SELECT hospital_source, ProviderID, rank, ProcedureCode, transactions, CAST(round(s, 2) AS DOUBLE) AS billed
+FROM r WHERE rank <= 5
+"""

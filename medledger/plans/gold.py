@@ -530,3 +530,51 @@ SELECT ct.n AS TotalTransactions, CAST(round(billed, 2) AS DOUBLE) AS TotalAmoun
        CASE WHEN cc.n > 0 THEN ((20000 * cc.a + cc.n) // (2 * cc.n)) / 100.0 END AS Claims_Ratio
 FROM ct, cc
 """
+
+DEPARTMENT_PERFORMANCE_SUMMARY_SQL = f"""
+WITH enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL}),
+txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+dept AS ({S.SILVER_DEPARTMENTS_SQL}),
+members AS (SELECT DISTINCT srcDeptID, Name, hospital_source FROM dept WHERE NOT is_quarantined),
+e AS (
+  SELECT hospital_source, DepartmentID, count(DISTINCT srcEncounterID) AS n_enc
+  FROM enc WHERE is_current AND NOT is_quarantined GROUP BY ALL),
+t AS (
+  SELECT hospital_source, DeptID, sum(CAST(Amount AS {_MONEY_SQL})) AS billed,
+         sum(CAST(PaidAmount AS {_MONEY_SQL})) AS paid, count(PaidAmount) AS n_paid,
+         count(DISTINCT PatientID) AS n_patients
+  FROM txn WHERE is_current AND NOT is_quarantined GROUP BY ALL),
+agg AS (
+  SELECT m.srcDeptID, m.Name, sum(e.n_enc) AS n_enc, sum(t.billed) AS billed, sum(t.paid) AS paid,
+         sum(t.n_paid) AS n_paid, sum(t.n_patients) AS n_patients
+  FROM members m
+  LEFT JOIN e ON e.hospital_source = m.hospital_source AND e.DepartmentID = m.srcDeptID
+  LEFT JOIN t ON t.hospital_source = m.hospital_source AND t.DeptID = m.srcDeptID
+  GROUP BY m.srcDeptID, m.Name)
+SELECT srcDeptID, Name, CAST(coalesce(n_enc, 0) AS BIGINT) AS num_encounters,
+       CAST(round(billed, 2) AS DOUBLE) AS TotalBilledAmount, CAST(round(paid, 2) AS DOUBLE) AS RevenueGenerated,
+       CASE WHEN n_paid > 0 THEN CAST(round(paid / n_paid, 2) AS DOUBLE) END AS AverageRevenuePerTransaction,
+       CAST(coalesce(n_patients, 0) AS BIGINT) AS PatientVolume
+FROM agg
+"""
+
+PROVIDER_CHARGE_SUMMARY_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+prov AS ({S.SILVER_PROVIDERS_SQL}),
+dept AS ({S.SILVER_DEPARTMENTS_SQL}),
+p AS (
+  SELECT hospital_source, DeptID, string_split(src_ProviderID, '-')[2] AS wProviderID,
+         FirstName || ', ' || LastName AS providerFullname
+  FROM prov WHERE NOT is_quarantined),
+members AS (
+  SELECT DISTINCT p.wProviderID, p.providerFullname, d.Name AS departmentName, p.hospital_source
+  FROM p JOIN dept d ON NOT d.is_quarantined AND d.hospital_source = p.hospital_source AND d.srcDeptID = p.DeptID
+  WHERE p.wProviderID IS NOT NULL),
+t AS (
+  SELECT hospital_source, ProviderID, sum(CAST(Amount AS {_MONEY_SQL})) AS charged
+  FROM txn WHERE is_current AND NOT is_quarantined GROUP BY ALL)
+SELECT m.wProviderID, m.providerFullname, m.departmentName, CAST(round(sum(t.charged), 2) AS DOUBLE)
+       AS Total_amount_charged
+FROM members m JOIN t ON t.hospital_source = m.hospital_source AND t.ProviderID = m.wProviderID
+GROUP BY ALL
+"""

@@ -1,9 +1,15 @@
 """Reference SQL by query name, for comparing queries with DuckDB over the feed tables."""
 
-from medledger.plans.analytics import CLAIM_TEXT_PARSE_ERRORS_SQL, PATIENT_ID_COLLISIONS_SQL
+from medledger.plans.analytics import (
+    CLAIM_TEXT_PARSE_ERRORS_SQL, ENCOUNTER_VOLUME_BY_TYPE_MONTH_SQL, MONTHLY_REVENUE_BY_DEPARTMENT_SQL,
+    PATIENT_BALANCE_STATEMENTS_SQL, PATIENT_ID_COLLISIONS_SQL, PROVIDER_TOP_PROCEDURES_SQL,
+)
 from medledger.plans.bronze import CLAIMS_TO_BRONZE_SQL, CPT_TO_BRONZE_SQL
 from medledger.plans.ingest import LOAD_WATERMARKS_SQL, MISSING_LOAD_DAYS_SQL
-from medledger.plans.gold import FINANCIAL_METRICS_SQL, PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL, PAYOR_CLAIMS_SUMMARY_SQL
+from medledger.plans.gold import (
+    DEPARTMENT_PERFORMANCE_SUMMARY_SQL, FINANCIAL_METRICS_SQL, PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL,
+    PAYOR_CLAIMS_SUMMARY_SQL, PROVIDER_CHARGE_SUMMARY_SQL,
+)
 from medledger.plans.silver import (
     SILVER_CLAIMS_LOAD_SQL, SILVER_DEPARTMENTS_SQL, SILVER_ENCOUNTERS_HISTORY_SQL, SILVER_PATIENTS_HISTORY_SQL,
     SILVER_PROVIDERS_SQL, SILVER_TRANSACTIONS_HISTORY_SQL,
@@ -25,4 +31,10 @@ ORACLE_SQL = {
     "payor_claims_summary": PAYOR_CLAIMS_SUMMARY_SQL,
     "payor_claims_summary_reference": PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL,
     "financial_metrics": FINANCIAL_METRICS_SQL,
+    "department_performance_summary": DEPARTMENT_PERFORMANCE_SUMMARY_SQL,
+    "provider_charge_summary": PROVIDER_CHARGE_SUMMARY_SQL,
+    "monthly_revenue_by_department": MONTHLY_REVENUE_BY_DEPARTMENT_SQL,
+    "patient_balance_statements": PATIENT_BALANCE_STATEMENTS_SQL,
+    "encounter_volume_by_type_month": ENCOUNTER_VOLUME_BY_TYPE_MONTH_SQL,
+    "provider_top_procedures": PROVIDER_TOP_PROCEDURES_SQL,
 }
