@@ -650,3 +650,85 @@ r AS (
 SELECT hospital_source, ProviderID, rank, ProcedureCode, transactions, CAST(round(s, 2) AS DOUBLE) AS billed
 FROM r WHERE rank <= 5
 """
+
+UNBILLED_ENCOUNTERS_SQL = f"""
+WITH enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL}),
+txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+e AS (SELECT * FROM enc WHERE is_current AND NOT is_quarantined),
+t AS (SELECT * FROM txn WHERE is_current AND NOT is_quarantined),
+c AS (SELECT DISTINCT hospital_source, TransactionID FROM claims WHERE is_current AND NOT is_quarantined),
+per_enc AS (
+  SELECT t.hospital_source, t.EncounterID, count(*) AS transactions, sum(CAST(t.Amount AS DECIMAL(30, 8))) AS b,
+         count(c.TransactionID) AS claimed
+  FROM t LEFT JOIN c ON c.hospital_source = t.hospital_source AND c.TransactionID = t.srcTransactionID
+  GROUP BY ALL)
+SELECT e.hospital_source, e.srcEncounterID, CAST(make_timestamp(e.EncounterDate * 1000) AS DATE) AS EncounterDate,
+       p.transactions, CAST(round(p.b, 2) AS DOUBLE) AS billed
+FROM e JOIN per_enc p ON p.hospital_source = e.hospital_source AND p.EncounterID = e.srcEncounterID
+WHERE p.claimed = 0
+"""
+
+PROVIDER_REFERENCE_GAPS_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+prov AS ({S.SILVER_PROVIDERS_SQL}),
+v AS (
+  SELECT DISTINCT hospital_source, string_split(src_ProviderID, '-')[2] AS id
+  FROM prov WHERE NOT is_quarantined)
+SELECT t.hospital_source, t.ProviderID, count(*) AS transactions
+FROM txn t
+WHERE t.is_current AND NOT t.is_quarantined AND t.ProviderID IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM v WHERE v.hospital_source = t.hospital_source AND v.id = t.ProviderID)
+GROUP BY ALL
+"""
+
+AR_AGING_BUCKETS_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+o AS (
+  SELECT hospital_source,
+         CAST(Amount AS DECIMAL(30, 8)) - coalesce(CAST(PaidAmount AS DECIMAL(30, 8)), 0) AS open,
+         DATE '2024-06-30' - CAST(make_timestamp(ServiceDate * 1000) AS DATE) AS age
+  FROM txn WHERE is_current AND Amount IS NOT NULL AND ServiceDate IS NOT NULL)
+SELECT hospital_source,
+       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90'
+            WHEN age <= 120 THEN '91-120' ELSE '121+' END AS bucket,
+       count(*) AS transactions, CAST(round(sum(open), 2) AS DOUBLE) AS open_balance
+FROM o WHERE open > 0 GROUP BY ALL
+"""
+
+COLLECTION_RATE_BY_PROVIDER_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+g AS (
+  SELECT hospital_source, ProviderID, LineOfBusiness, sum(CAST(Amount AS DECIMAL(30, 8))) AS b,
+         coalesce(sum(CAST(PaidAmount AS DECIMAL(30, 8))), 0) AS r
+  FROM txn WHERE is_current AND ProviderID IS NOT NULL AND Amount > 0 GROUP BY ALL)
+SELECT hospital_source, ProviderID, LineOfBusiness, CAST(round(b, 2) AS DOUBLE) AS billed,
+       CAST(round(r, 2) AS DOUBLE) AS received,
+       CASE WHEN b <> 0 THEN CAST(round(r * 100 / b, 2) AS DOUBLE) END AS collection_rate
+FROM g
+"""
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = f"""
+WITH pat AS ({S.SILVER_PATIENTS_HISTORY_SQL}),
+enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL}),
+txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+p AS (SELECT * FROM pat WHERE is_current AND NOT is_quarantined),
+e AS (SELECT * FROM enc WHERE is_current AND NOT is_quarantined),
+t AS (SELECT * FROM txn WHERE is_current AND NOT is_quarantined),
+c AS (SELECT * FROM claims WHERE is_current AND NOT is_quarantined)
+SELECT 'encounter_patient' AS "check", hospital_source, count(*) AS children,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.hospital_source = e.hospital_source
+                                          AND p.srcPatientID = e.PatientID)) AS orphans
+FROM e GROUP BY hospital_source
+UNION ALL
+SELECT 'transaction_encounter', hospital_source, count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.hospital_source = t.hospital_source
+                                          AND e.srcEncounterID = t.EncounterID))
+FROM t GROUP BY hospital_source
+UNION ALL
+SELECT 'claim_transaction', hospital_source, count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.hospital_source = c.hospital_source
+                                          AND t.srcTransactionID = c.TransactionID))
+FROM c GROUP BY hospital_source
+"""

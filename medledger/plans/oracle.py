@@ -2,7 +2,9 @@
 
 from medledger.plans.analytics import (
     CLAIM_TEXT_PARSE_ERRORS_SQL, ENCOUNTER_VOLUME_BY_TYPE_MONTH_SQL, MONTHLY_REVENUE_BY_DEPARTMENT_SQL,
-    PATIENT_BALANCE_STATEMENTS_SQL, PATIENT_ID_COLLISIONS_SQL, PROVIDER_TOP_PROCEDURES_SQL,
+    PATIENT_BALANCE_STATEMENTS_SQL, PATIENT_ID_COLLISIONS_SQL, PROVIDER_TOP_PROCEDURES_SQL, AR_AGING_BUCKETS_SQL,
+    COLLECTION_RATE_BY_PROVIDER_SQL, PROVIDER_REFERENCE_GAPS_SQL, REFERENTIAL_INTEGRITY_REPORT_SQL,
+    UNBILLED_ENCOUNTERS_SQL,
 )
 from medledger.plans.bronze import CLAIMS_TO_BRONZE_SQL, CPT_TO_BRONZE_SQL
 from medledger.plans.ingest import LOAD_WATERMARKS_SQL, MISSING_LOAD_DAYS_SQL
@@ -37,4 +39,9 @@ ORACLE_SQL = {
     "patient_balance_statements": PATIENT_BALANCE_STATEMENTS_SQL,
     "encounter_volume_by_type_month": ENCOUNTER_VOLUME_BY_TYPE_MONTH_SQL,
     "provider_top_procedures": PROVIDER_TOP_PROCEDURES_SQL,
+    "unbilled_encounters": UNBILLED_ENCOUNTERS_SQL,
+    "provider_reference_gaps": PROVIDER_REFERENCE_GAPS_SQL,
+    "ar_aging_buckets": AR_AGING_BUCKETS_SQL,
+    "collection_rate_by_provider": COLLECTION_RATE_BY_PROVIDER_SQL,
+    "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT_SQL,
 }
