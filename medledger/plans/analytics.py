@@ -732,3 +732,89 @@ SELECT 'claim_transaction', hospital_source, count(*),
                                           AND t.srcTransactionID = c.TransactionID))
 FROM c GROUP BY hospital_source
 """
+
+CLAIM_STATUS_TRANSITIONS_SQL = """
+WITH b AS (
+  SELECT DISTINCT ClaimID, ClaimStatus, ModifiedDate,
+         CASE WHEN contains(source_file, 'hospital1') THEN 'Hospital-A'
+              WHEN contains(source_file, 'hospital2') THEN 'Hospital-B' END AS hospital_source
+  FROM claim_feed),
+c AS (
+  SELECT hospital_source, ClaimID, lower(trim(ClaimStatus)) AS status, ModifiedDate FROM b
+  WHERE ClaimID IS NOT NULL AND hospital_source IS NOT NULL AND ClaimStatus IS NOT NULL AND ModifiedDate IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY hospital_source, ClaimID ORDER BY ModifiedDate, status DESC) AS f,
+            row_number() OVER (PARTITION BY hospital_source, ClaimID ORDER BY ModifiedDate DESC, status DESC) AS l
+  FROM c)
+SELECT hospital_source, ClaimID, max(status) FILTER (WHERE f = 1) AS first_status,
+       max(status) FILTER (WHERE l = 1) AS final_status, count(DISTINCT status) AS versions
+FROM r GROUP BY ALL
+"""
+
+LATE_ARRIVING_ROWS_SQL = """
+WITH u AS (
+  SELECT 'patients' AS feed, 'hosa' AS datasource, batch_ts, ModifiedDate FROM patient_feed_a
+  UNION ALL SELECT 'patients', 'hosb', batch_ts, ModifiedDate FROM patient_feed_b
+  UNION ALL SELECT 'encounters', datasource, batch_ts, ModifiedDate FROM encounter_feed
+  UNION ALL SELECT 'transactions', datasource, batch_ts, ModifiedDate FROM txn_feed),
+b AS (
+  SELECT feed, datasource, batch_ts, lag(batch_ts) OVER (PARTITION BY feed, datasource ORDER BY batch_ts) AS prev
+  FROM (SELECT DISTINCT feed, datasource, batch_ts FROM u) d)
+SELECT u.feed, u.datasource, CAST(timezone('UTC', u.batch_ts) AS DATE) AS batch_day, count(*) AS late_rows
+FROM u JOIN b ON b.feed = u.feed AND b.datasource = u.datasource AND b.batch_ts = u.batch_ts
+WHERE b.prev IS NOT NULL AND u.ModifiedDate < epoch_ms(b.prev)
+GROUP BY ALL
+"""
+
+DENIAL_RATE_BY_PAYOR_MONTH_SQL = f"""
+WITH claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+c AS (
+  SELECT *, TRY_STRPTIME(ClaimDate, '%Y-%m-%d') AS d, lower(trim(ClaimStatus)) AS s FROM claims
+  WHERE is_current AND NOT is_quarantined AND PayorID IS NOT NULL
+    AND regexp_full_match(ClaimDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+per AS (
+  SELECT PayorID, CAST(date_trunc('month', d) AS DATE) AS month, hospital_source, srcClaimID,
+         max(CASE WHEN s IN ('approved', 'denied') THEN 1 ELSE 0 END) AS decided,
+         max(CASE WHEN s = 'denied' THEN 1 ELSE 0 END) AS denied
+  FROM c WHERE d IS NOT NULL GROUP BY ALL),
+g AS (SELECT PayorID, month, sum(decided) AS decided, sum(denied) AS denied FROM per GROUP BY ALL)
+SELECT PayorID, month, CAST(decided AS BIGINT) AS decided, CAST(denied AS BIGINT) AS denied,
+       CASE WHEN decided > 0 THEN ((20000 * denied + decided) // (2 * decided)) / 100.0 END AS denial_rate
+FROM g
+"""
+
+DAYS_TO_PAYMENT_BY_PAYOR_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+t AS (
+  SELECT PayorID, CAST(make_timestamp(PaidDate * 1000) AS DATE) - CAST(make_timestamp(ServiceDate * 1000) AS DATE)
+           AS days
+  FROM txn WHERE is_current AND NOT is_quarantined AND PayorID IS NOT NULL AND ServiceDate IS NOT NULL
+    AND PaidDate IS NOT NULL)
+SELECT PayorID, count(*) AS paid, CAST(round(CAST(sum(days) AS DECIMAL(38, 0)) / count(*), 2) AS DOUBLE) AS mean_days,
+       CAST(quantile_disc(days, 0.5) AS BIGINT) AS median_days, CAST(quantile_disc(days, 0.9) AS BIGINT) AS p90_days
+FROM t GROUP BY ALL
+"""
+
+PAYOR_PROCEDURE_YIELD_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+g AS (
+  SELECT PayorID, ProcedureCode, count(*) AS transactions, sum(CAST(Amount AS DECIMAL(30, 8))) AS b,
+         sum(CAST(PaidAmount AS DECIMAL(30, 8))) AS p
+  FROM txn WHERE is_current AND NOT is_quarantined AND PayorID IS NOT NULL AND ProcedureCode IS NOT NULL
+    AND Amount > 0 AND PaidAmount IS NOT NULL
+  GROUP BY ALL)
+SELECT PayorID, ProcedureCode, transactions, CAST(round(b, 2) AS DOUBLE) AS billed, CAST(round(p, 2) AS DOUBLE) AS paid,
+       CASE WHEN b <> 0 THEN CAST(round(p * 100 / b, 2) AS DOUBLE) END AS yield_pct
+FROM g
+"""
+
+TOP_DENIED_PAYORS_SQL = f"""
+WITH claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+g AS (
+  SELECT PayorID, count(*) AS denied_claims, sum(TRY_CAST(ClaimAmount AS DECIMAL(30, 8))) AS s
+  FROM claims WHERE is_current AND NOT is_quarantined AND PayorID IS NOT NULL
+    AND lower(trim(ClaimStatus)) = 'denied' AND TRY_CAST(ClaimAmount AS DECIMAL(30, 8)) IS NOT NULL
+  GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (ORDER BY s DESC, PayorID) AS rank FROM g)
+SELECT rank, PayorID, denied_claims, CAST(round(s, 2) AS DOUBLE) AS denied_amount FROM r WHERE rank <= 10
+"""

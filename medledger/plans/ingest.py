@@ -234,3 +234,42 @@ FROM pairs p, days d
 WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.datasource = p.datasource AND ok.tablename = p.tablename
                   AND ok.load_day = d.load_day)
 """
+
+ACTIVE_LOAD_PLAN_SQL = """
+WITH a AS (
+  SELECT *, row_number() OVER (PARTITION BY datasource, tablename
+                               ORDER BY loadtype NULLS LAST, watermark NULLS LAST, targetpath NULLS LAST) AS rn
+  FROM load_config WHERE is_active = '1'),
+f AS (
+  SELECT datasource, tablename, watermark,
+         CASE WHEN lower(trim(loadtype)) IN ('full', 'incremental') THEN lower(trim(loadtype)) ELSE 'rejected' END
+           AS mode
+  FROM a WHERE rn = 1),
+w AS (SELECT datasource, tablename, max(loadtimestamp) AS last FROM load_audit WHERE status = 'SUCCESS' GROUP BY ALL)
+SELECT f.datasource, f.tablename, f.mode, CASE WHEN f.mode = 'incremental' THEN f.watermark END AS watermark_column,
+       CASE WHEN f.mode = 'incremental' THEN coalesce(w.last, TIMESTAMPTZ '1900-01-01 00:00:00+00') END AS since
+FROM f LEFT JOIN w ON w.datasource = f.datasource AND w.tablename = f.tablename
+"""
+
+LOAD_AUDIT_RECONCILIATION_SQL = """
+WITH landed AS (
+  SELECT datasource, 'departments' AS tablename, batch_ts FROM dept_feed
+  UNION ALL SELECT datasource, 'providers', batch_ts FROM provider_feed
+  UNION ALL SELECT datasource, 'encounters', batch_ts FROM encounter_feed
+  UNION ALL SELECT datasource, 'transactions', batch_ts FROM txn_feed
+  UNION ALL SELECT 'hosa', 'patients', batch_ts FROM patient_feed_a
+  UNION ALL SELECT 'hosb', 'patients', batch_ts FROM patient_feed_b),
+l AS (
+  SELECT datasource, tablename, CAST(timezone('UTC', batch_ts) AS DATE) AS load_day, count(*) AS landed
+  FROM landed WHERE datasource IN ('hosa', 'hosb') GROUP BY ALL),
+au AS (
+  SELECT datasource, tablename, CAST(timezone('UTC', loadtimestamp) AS DATE) AS load_day,
+         sum(recordcount) AS audited
+  FROM load_audit
+  WHERE status = 'SUCCESS' AND tablename IN ('departments', 'providers', 'encounters', 'transactions', 'patients')
+  GROUP BY ALL)
+SELECT coalesce(au.datasource, l.datasource) AS datasource, coalesce(au.tablename, l.tablename) AS tablename,
+       coalesce(au.load_day, l.load_day) AS load_day, CAST(coalesce(audited, 0) AS BIGINT) AS audited,
+       coalesce(landed, 0) AS landed, CAST(coalesce(audited, 0) - coalesce(landed, 0) AS BIGINT) AS difference
+FROM au FULL JOIN l ON au.datasource = l.datasource AND au.tablename = l.tablename AND au.load_day = l.load_day
+"""

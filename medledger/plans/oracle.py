@@ -4,10 +4,13 @@ from medledger.plans.analytics import (
     CLAIM_TEXT_PARSE_ERRORS_SQL, ENCOUNTER_VOLUME_BY_TYPE_MONTH_SQL, MONTHLY_REVENUE_BY_DEPARTMENT_SQL,
     PATIENT_BALANCE_STATEMENTS_SQL, PATIENT_ID_COLLISIONS_SQL, PROVIDER_TOP_PROCEDURES_SQL, AR_AGING_BUCKETS_SQL,
     COLLECTION_RATE_BY_PROVIDER_SQL, PROVIDER_REFERENCE_GAPS_SQL, REFERENTIAL_INTEGRITY_REPORT_SQL,
-    UNBILLED_ENCOUNTERS_SQL,
+    UNBILLED_ENCOUNTERS_SQL, CLAIM_STATUS_TRANSITIONS_SQL, LATE_ARRIVING_ROWS_SQL, DENIAL_RATE_BY_PAYOR_MONTH_SQL,
+    DAYS_TO_PAYMENT_BY_PAYOR_SQL, PAYOR_PROCEDURE_YIELD_SQL, TOP_DENIED_PAYORS_SQL,
 )
 from medledger.plans.bronze import CLAIMS_TO_BRONZE_SQL, CPT_TO_BRONZE_SQL
-from medledger.plans.ingest import LOAD_WATERMARKS_SQL, MISSING_LOAD_DAYS_SQL
+from medledger.plans.ingest import (
+    ACTIVE_LOAD_PLAN_SQL, LOAD_AUDIT_RECONCILIATION_SQL, LOAD_WATERMARKS_SQL, MISSING_LOAD_DAYS_SQL,
+)
 from medledger.plans.gold import (
     DEPARTMENT_PERFORMANCE_SUMMARY_SQL, FINANCIAL_METRICS_SQL, PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL,
     PAYOR_CLAIMS_SUMMARY_SQL, PROVIDER_CHARGE_SUMMARY_SQL,
@@ -44,4 +47,12 @@ ORACLE_SQL = {
     "ar_aging_buckets": AR_AGING_BUCKETS_SQL,
     "collection_rate_by_provider": COLLECTION_RATE_BY_PROVIDER_SQL,
     "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT_SQL,
+    "active_load_plan": ACTIVE_LOAD_PLAN_SQL,
+    "load_audit_reconciliation": LOAD_AUDIT_RECONCILIATION_SQL,
+    "claim_status_transitions": CLAIM_STATUS_TRANSITIONS_SQL,
+    "late_arriving_rows": LATE_ARRIVING_ROWS_SQL,
+    "denial_rate_by_payor_month": DENIAL_RATE_BY_PAYOR_MONTH_SQL,
+    "days_to_payment_by_payor": DAYS_TO_PAYMENT_BY_PAYOR_SQL,
+    "payor_procedure_yield": PAYOR_PROCEDURE_YIELD_SQL,
+    "top_denied_payors": TOP_DENIED_PAYORS_SQL,
 }
