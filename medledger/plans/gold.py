@@ -578,3 +578,92 @@ SELECT m.wProviderID, m.providerFullname, m.departmentName, CAST(round(sum(t.cha
 FROM members m JOIN t ON t.hospital_source = m.hospital_source AND t.ProviderID = m.wProviderID
 GROUP BY ALL
 """
+
+FINANCIAL_METRICS_REFERENCE_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+pairs AS (SELECT t.srcTransactionID, t.Amount, t.PaidAmount, c.srcClaimID, c.ClaimStatus
+          FROM txn t LEFT JOIN claims c ON c.TransactionID = t.srcTransactionID),
+s AS (
+  SELECT count(DISTINCT srcTransactionID) AS n_txn, sum(CAST(Amount AS {_MONEY_SQL})) AS billed,
+         sum(CAST(PaidAmount AS {_MONEY_SQL})) AS received, count(DISTINCT srcClaimID) AS n_claims,
+         count(DISTINCT srcClaimID) FILTER (WHERE ClaimStatus = 'Approved') AS n_approved
+  FROM pairs)
+SELECT n_txn AS TotalTransactions, CAST(round(billed, 2) AS DOUBLE) AS TotalAmountBilled,
+       CAST(round(received, 2) AS DOUBLE) AS TotalAmountReceived, n_claims AS TotalClaims,
+       n_approved AS Approved_Claims, CAST(round(round(billed, 2) - round(received, 2), 2) AS DOUBLE)
+         AS Outstanding_Balance,
+       CASE WHEN n_claims > 0 THEN ((20000 * n_approved + n_claims) // (2 * n_claims)) / 100.0 END AS Claims_Ratio
+FROM s
+"""
+
+DEPARTMENT_PERFORMANCE_REFERENCE_SQL = f"""
+WITH enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL}),
+txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+dept AS ({S.SILVER_DEPARTMENTS_SQL}),
+g AS (SELECT DISTINCT srcDeptID, Name FROM dept),
+e AS (SELECT DepartmentID, count(DISTINCT srcEncounterID) AS n_enc FROM enc GROUP BY ALL),
+t AS (
+  SELECT DeptID, sum(CAST(Amount AS {_MONEY_SQL})) AS billed, sum(CAST(PaidAmount AS {_MONEY_SQL})) AS paid,
+         count(PaidAmount) AS n_paid, count(DISTINCT PatientID) AS n_patients
+  FROM txn GROUP BY ALL)
+SELECT g.srcDeptID, g.Name, CAST(coalesce(e.n_enc, 0) AS BIGINT) AS num_encounters,
+       CAST(round(t.billed, 2) AS DOUBLE) AS TotalBilledAmount, CAST(round(t.paid, 2) AS DOUBLE) AS RevenueGenerated,
+       CASE WHEN t.n_paid > 0 THEN CAST(round(t.paid / t.n_paid, 2) AS DOUBLE) END AS AverageRevenuePerTransaction,
+       CAST(coalesce(t.n_patients, 0) AS BIGINT) AS PatientVolume
+FROM g LEFT JOIN e ON e.DepartmentID = g.srcDeptID LEFT JOIN t ON t.DeptID = g.srcDeptID
+"""
+
+PROVIDER_CHARGE_SUMMARY_REFERENCE_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+prov AS ({S.SILVER_PROVIDERS_SQL}),
+dept AS ({S.SILVER_DEPARTMENTS_SQL}),
+g AS (
+  SELECT DISTINCT string_split(p.src_ProviderID, '-')[2] AS wProviderID,
+         p.FirstName || ', ' || p.LastName AS providerFullname, d.Name AS departmentName
+  FROM prov p JOIN dept d ON d.srcDeptID = p.DeptID AND d.Name IS NOT NULL
+  WHERE NOT p.is_quarantined),
+t AS (SELECT ProviderID, sum(CAST(Amount AS {_MONEY_SQL})) AS charged FROM txn WHERE NOT is_quarantined GROUP BY ALL)
+SELECT g.wProviderID, g.providerFullname, g.departmentName, CAST(round(t.charged, 2) AS DOUBLE) AS Total_amount_charged
+FROM g JOIN t ON t.ProviderID = g.wProviderID
+"""
+
+PROVIDER_PERFORMANCE_SUMMARY_SQL = f"""
+WITH enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL}),
+txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+prov AS ({S.SILVER_PROVIDERS_SQL}),
+p AS (
+  SELECT string_split(src_ProviderID, '-')[2] AS wProviderID, FirstName || ', ' || LastName AS ProviderFullName,
+         DeptID, Specialization, hospital_source
+  FROM prov WHERE NOT is_quarantined),
+groups AS (SELECT DISTINCT wProviderID, ProviderFullName, DeptID, Specialization FROM p),
+members AS (SELECT DISTINCT * FROM p),
+e AS (SELECT DISTINCT hospital_source, ProviderID, srcEncounterID FROM enc WHERE is_current AND NOT is_quarantined),
+t AS (SELECT * FROM txn WHERE is_current AND NOT is_quarantined),
+c AS (
+  SELECT hospital_source, ProviderID, srcClaimID, max(CASE WHEN lower(ClaimStatus) = 'approved' THEN 1 ELSE 0 END) AS a
+  FROM claims WHERE is_current AND NOT is_quarantined AND hospital_source IS NOT NULL GROUP BY ALL),
+ea AS (
+  SELECT m.wProviderID, m.ProviderFullName, m.DeptID, m.Specialization, count(e.srcEncounterID) AS n
+  FROM members m JOIN e ON e.hospital_source = m.hospital_source AND e.ProviderID = m.wProviderID GROUP BY ALL),
+ta AS (
+  SELECT m.wProviderID, m.ProviderFullName, m.DeptID, m.Specialization,
+         sum(CAST(t.Amount AS {_MONEY_SQL})) AS billed, sum(CAST(t.PaidAmount AS {_MONEY_SQL})) AS paid
+  FROM members m JOIN t ON t.hospital_source = m.hospital_source AND t.ProviderID = m.wProviderID GROUP BY ALL),
+ca AS (
+  SELECT m.wProviderID, m.ProviderFullName, m.DeptID, m.Specialization, count(*) AS n, sum(c.a) AS a
+  FROM members m JOIN c ON c.hospital_source = m.hospital_source AND c.ProviderID = m.wProviderID GROUP BY ALL)
+SELECT g.wProviderID, g.ProviderFullName, g.DeptID, g.Specialization,
+       CAST(coalesce(ea.n, 0) AS BIGINT) AS num_encounters, CAST(round(ta.billed, 2) AS DOUBLE) AS TotalBilledAmount,
+       CAST(round(ta.paid, 2) AS DOUBLE) AS TotalPaidAmount, CAST(coalesce(ca.n, 0) AS BIGINT) AS totalClaims,
+       CAST(coalesce(ca.a, 0) AS BIGINT) AS ApprovedClaims,
+       CASE WHEN coalesce(ca.n, 0) > 0 THEN ((20000 * ca.a + ca.n) // (2 * ca.n)) / 100.0 END AS Claims_Success_Rate
+FROM groups g
+LEFT JOIN ea ON ea.wProviderID IS NOT DISTINCT FROM g.wProviderID AND ea.ProviderFullName IS NOT DISTINCT FROM
+  g.ProviderFullName AND ea.DeptID IS NOT DISTINCT FROM g.DeptID AND ea.Specialization IS NOT DISTINCT FROM g.Specialization
+LEFT JOIN ta ON ta.wProviderID IS NOT DISTINCT FROM g.wProviderID AND ta.ProviderFullName IS NOT DISTINCT FROM
+  g.ProviderFullName AND ta.DeptID IS NOT DISTINCT FROM g.DeptID AND ta.Specialization IS NOT DISTINCT FROM g.Specialization
+LEFT JOIN ca ON ca.wProviderID IS NOT DISTINCT FROM g.wProviderID AND ca.ProviderFullName IS NOT DISTINCT FROM
+  g.ProviderFullName AND ca.DeptID IS NOT DISTINCT FROM g.DeptID AND ca.Specialization IS NOT DISTINCT FROM g.Specialization
+"""

@@ -12,8 +12,9 @@ from medledger.plans.ingest import (
     ACTIVE_LOAD_PLAN_SQL, LOAD_AUDIT_RECONCILIATION_SQL, LOAD_WATERMARKS_SQL, MISSING_LOAD_DAYS_SQL,
 )
 from medledger.plans.gold import (
-    DEPARTMENT_PERFORMANCE_SUMMARY_SQL, FINANCIAL_METRICS_SQL, PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL,
-    PAYOR_CLAIMS_SUMMARY_SQL, PROVIDER_CHARGE_SUMMARY_SQL,
+    DEPARTMENT_PERFORMANCE_REFERENCE_SQL, DEPARTMENT_PERFORMANCE_SUMMARY_SQL, FINANCIAL_METRICS_REFERENCE_SQL,
+    FINANCIAL_METRICS_SQL, PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL, PAYOR_CLAIMS_SUMMARY_SQL,
+    PROVIDER_CHARGE_SUMMARY_REFERENCE_SQL, PROVIDER_CHARGE_SUMMARY_SQL, PROVIDER_PERFORMANCE_SUMMARY_SQL,
 )
 from medledger.plans.silver import (
     SILVER_CLAIMS_LOAD_SQL, SILVER_DEPARTMENTS_SQL, SILVER_ENCOUNTERS_HISTORY_SQL, SILVER_PATIENTS_HISTORY_SQL,
@@ -55,4 +56,8 @@ ORACLE_SQL = {
     "days_to_payment_by_payor": DAYS_TO_PAYMENT_BY_PAYOR_SQL,
     "payor_procedure_yield": PAYOR_PROCEDURE_YIELD_SQL,
     "top_denied_payors": TOP_DENIED_PAYORS_SQL,
+    "financial_metrics_reference": FINANCIAL_METRICS_REFERENCE_SQL,
+    "department_performance_reference": DEPARTMENT_PERFORMANCE_REFERENCE_SQL,
+    "provider_charge_summary_reference": PROVIDER_CHARGE_SUMMARY_REFERENCE_SQL,
+    "provider_performance_summary": PROVIDER_PERFORMANCE_SUMMARY_SQL,
 }
