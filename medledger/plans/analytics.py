@@ -818,3 +818,155 @@ g AS (
 r AS (SELECT *, row_number() OVER (ORDER BY s DESC, PayorID) AS rank FROM g)
 SELECT rank, PayorID, denied_claims, CAST(round(s, 2) AS DOUBLE) AS denied_amount FROM r WHERE rank <= 10
 """
+
+REVENUE_BY_PROCEDURE_CATEGORY_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+cpt AS ({S.SILVER_CPTCODES_LOAD_SQL}),
+codes AS (
+  SELECT TRY_CAST(trim(CPT_Codes) AS BIGINT) AS code, min(Procedure_Code_Category) AS category
+  FROM cpt WHERE is_current AND NOT is_quarantined AND TRY_CAST(trim(CPT_Codes) AS BIGINT) IS NOT NULL GROUP BY 1)
+SELECT c.category, count(*) AS transactions, CAST(round(sum(CAST(t.Amount AS DECIMAL(30, 8))), 2) AS DOUBLE) AS billed,
+       CAST(round(sum(CAST(t.PaidAmount AS DECIMAL(30, 8))), 2) AS DOUBLE) AS received
+FROM txn t LEFT JOIN codes c ON c.code = t.ProcedureCode
+WHERE t.is_current AND NOT t.is_quarantined
+GROUP BY c.category
+"""
+
+UNKNOWN_PROCEDURE_CODES_SQL = f"""
+WITH enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL}),
+txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+cpt AS ({S.SILVER_CPTCODES_LOAD_SQL}),
+known AS (
+  SELECT DISTINCT TRY_CAST(trim(CPT_Codes) AS BIGINT) AS code FROM cpt
+  WHERE is_current AND NOT is_quarantined AND lower(trim(Code_Status)) = 'active'),
+e AS (SELECT ProcedureCode, count(*) AS n FROM enc WHERE is_current AND NOT is_quarantined
+      AND ProcedureCode IS NOT NULL GROUP BY 1),
+t AS (SELECT ProcedureCode, count(*) AS n, sum(CAST(Amount AS DECIMAL(30, 8))) AS b FROM txn
+      WHERE is_current AND NOT is_quarantined AND ProcedureCode IS NOT NULL GROUP BY 1)
+SELECT coalesce(e.ProcedureCode, t.ProcedureCode) AS ProcedureCode, coalesce(e.n, 0) AS encounter_rows,
+       coalesce(t.n, 0) AS transaction_rows, CAST(round(t.b, 2) AS DOUBLE) AS billed
+FROM e FULL JOIN t ON e.ProcedureCode = t.ProcedureCode
+WHERE coalesce(e.ProcedureCode, t.ProcedureCode) NOT IN (SELECT code FROM known WHERE code IS NOT NULL)
+"""
+
+PAYER_MIX_BY_DEPARTMENT_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+g AS (
+  SELECT hospital_source, DeptID, LineOfBusiness, sum(CAST(Amount AS DECIMAL(30, 8))) AS s
+  FROM txn WHERE is_current AND NOT is_quarantined AND DeptID IS NOT NULL AND Amount IS NOT NULL GROUP BY ALL),
+d AS (SELECT *, sum(s) OVER (PARTITION BY hospital_source, DeptID) AS dept FROM g)
+SELECT hospital_source, DeptID, LineOfBusiness, CAST(round(s, 2) AS DOUBLE) AS billed,
+       CASE WHEN dept <> 0 THEN CAST(round(s * 100 / dept, 2) AS DOUBLE) END AS share
+FROM d
+"""
+
+PROVIDER_RANK_IN_DEPARTMENT_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+g AS (
+  SELECT hospital_source, DeptID, ProviderID, sum(CAST(Amount AS DECIMAL(30, 8))) AS s
+  FROM txn WHERE is_current AND NOT is_quarantined AND DeptID IS NOT NULL AND ProviderID IS NOT NULL
+    AND Amount IS NOT NULL
+  GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY hospital_source, DeptID ORDER BY s DESC) AS rank,
+             sum(s) OVER (PARTITION BY hospital_source, DeptID) AS total FROM g)
+SELECT hospital_source, DeptID, ProviderID, CAST(round(s, 2) AS DOUBLE) AS billed, rank,
+       CASE WHEN total <> 0 THEN CAST(round(s * 100 / total, 2) AS DOUBLE) END AS share
+FROM r
+"""
+
+CHARGE_LAG_BY_DEPARTMENT_SQL = f"""
+WITH claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+c AS (
+  SELECT hospital_source, DeptID,
+         CAST(TRY_STRPTIME(ClaimDate, '%Y-%m-%d') AS DATE) - CAST(TRY_STRPTIME(ServiceDate, '%Y-%m-%d') AS DATE) AS lag
+  FROM claims WHERE is_current AND NOT is_quarantined AND DeptID IS NOT NULL
+    AND regexp_full_match(ClaimDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND regexp_full_match(ServiceDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
+SELECT hospital_source, DeptID, count(*) AS claims,
+       CAST(round(CAST(sum(lag) AS DECIMAL(38, 0)) / count(*), 2) AS DOUBLE) AS mean_lag,
+       CAST(max(lag) AS BIGINT) AS max_lag, count(*) FILTER (WHERE lag > 14) AS late_claims
+FROM c WHERE lag IS NOT NULL GROUP BY ALL
+"""
+
+CARE_EPISODES_SQL = f"""
+WITH enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL}),
+e AS (
+  SELECT hospital_source, PatientID, EncounterDate,
+         CASE WHEN lag(EncounterDate) OVER w IS NULL OR EncounterDate - lag(EncounterDate) OVER w > 14 * 86400000
+              THEN 1 ELSE 0 END AS starts
+  FROM enc WHERE is_current AND NOT is_quarantined AND PatientID IS NOT NULL AND EncounterDate IS NOT NULL
+  WINDOW w AS (PARTITION BY hospital_source, PatientID ORDER BY EncounterDate, srcEncounterID)),
+n AS (
+  SELECT *, sum(starts) OVER (PARTITION BY hospital_source, PatientID ORDER BY EncounterDate
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode_no
+  FROM e)
+SELECT hospital_source, PatientID, CAST(episode_no AS BIGINT) AS episode_no,
+       CAST(make_timestamp(min(EncounterDate) * 1000) AS DATE) AS start_date,
+       CAST(make_timestamp(max(EncounterDate) * 1000) AS DATE) AS end_date, count(*) AS encounters
+FROM n GROUP BY ALL
+"""
+
+READMISSIONS_30D_SQL = f"""
+WITH enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL}),
+e AS (
+  SELECT hospital_source, PatientID, srcEncounterID, EncounterDate,
+         lead(srcEncounterID) OVER w AS next_encounter, lead(EncounterDate) OVER w AS next_date
+  FROM enc WHERE is_current AND NOT is_quarantined AND PatientID IS NOT NULL AND EncounterDate IS NOT NULL
+    AND lower(trim(EncounterType)) = 'inpatient'
+  WINDOW w AS (PARTITION BY hospital_source, PatientID ORDER BY EncounterDate, srcEncounterID))
+SELECT hospital_source, PatientID, srcEncounterID, next_encounter,
+       CAST(floor((next_date - EncounterDate) / 86400000) AS BIGINT) AS days_between
+FROM e WHERE next_date IS NOT NULL AND next_date - EncounterDate <= CAST(30 AS BIGINT) * 86400000
+"""
+
+CHARGE_OUTLIERS_BY_PROCEDURE_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+t AS (
+  SELECT hospital_source, srcTransactionID, ProcedureCode, Amount, CAST(Amount AS DECIMAL(30, 8)) AS amt
+  FROM txn WHERE is_current AND NOT is_quarantined AND Amount > 0 AND ProcedureCode IS NOT NULL),
+m AS (SELECT ProcedureCode, count(*) AS n, quantile_disc(amt, 0.5) AS m FROM t GROUP BY 1 HAVING count(*) >= 20),
+d AS (SELECT t.*, m.m, abs(t.amt - m.m) AS dev FROM t JOIN m USING (ProcedureCode)),
+mad AS (SELECT ProcedureCode, quantile_disc(dev, 0.5) AS mad FROM d GROUP BY 1)
+SELECT hospital_source, srcTransactionID, ProcedureCode, Amount, CAST(m AS DOUBLE) AS median_amount,
+       CAST(dev / mad AS DOUBLE) AS score
+FROM d JOIN mad USING (ProcedureCode) WHERE mad > 0 AND dev > 5 * mad
+"""
+
+PATIENTS_AS_OF_SQL = f"""
+WITH pat AS ({S.SILVER_PATIENTS_HISTORY_SQL})
+SELECT * EXCLUDE (inserted_date, modified_date, is_current) FROM pat
+WHERE inserted_date <= TIMESTAMP '2024-04-01 00:00:00'
+  AND (modified_date IS NULL OR modified_date > TIMESTAMP '2024-04-01 00:00:00') AND PatientKey IS NOT NULL
+"""
+
+PATIENT_CHANGE_EVENTS_SQL = f"""
+WITH pat AS ({S.SILVER_PATIENTS_HISTORY_SQL}),
+p AS (
+  SELECT PatientKey, inserted_date, Address, PhoneNumber, lag(Address) OVER w AS pa, lag(PhoneNumber) OVER w AS pp,
+         lag(inserted_date) OVER w AS prev_at
+  FROM pat WHERE PatientKey IS NOT NULL WINDOW w AS (PARTITION BY PatientKey ORDER BY inserted_date))
+SELECT PatientKey, 'Address' AS column_name, pa AS old_value, Address AS new_value, inserted_date AS changed_at
+FROM p WHERE prev_at IS NOT NULL AND Address IS DISTINCT FROM pa
+UNION ALL
+SELECT PatientKey, 'PhoneNumber', pp, PhoneNumber, inserted_date
+FROM p WHERE prev_at IS NOT NULL AND PhoneNumber IS DISTINCT FROM pp
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH u AS (
+  SELECT 'silver_providers' AS table_name, hospital_source, TRUE AS cur, is_quarantined
+  FROM ({S.SILVER_PROVIDERS_SQL}) a
+  UNION ALL SELECT 'silver_departments', hospital_source, TRUE, is_quarantined FROM ({S.SILVER_DEPARTMENTS_SQL}) b
+  UNION ALL SELECT 'silver_patients_history', hospital_source, is_current, is_quarantined
+  FROM ({S.SILVER_PATIENTS_HISTORY_SQL}) c
+  UNION ALL SELECT 'silver_encounters_history', hospital_source, is_current, is_quarantined
+  FROM ({S.SILVER_ENCOUNTERS_HISTORY_SQL}) d
+  UNION ALL SELECT 'silver_transactions_history', hospital_source, is_current, is_quarantined
+  FROM ({S.SILVER_TRANSACTIONS_HISTORY_SQL}) e
+  UNION ALL SELECT 'silver_claims_load', hospital_source, is_current, is_quarantined FROM ({S.SILVER_CLAIMS_LOAD_SQL}) f
+  UNION ALL SELECT 'silver_cptcodes_load', CAST(NULL AS VARCHAR), is_current, is_quarantined
+  FROM ({S.SILVER_CPTCODES_LOAD_SQL}) g)
+SELECT table_name, hospital_source, count(*) AS total_rows, count(*) FILTER (WHERE cur) AS current_rows,
+       count(*) FILTER (WHERE cur AND is_quarantined) AS quarantined_rows
+FROM u GROUP BY ALL
+"""

@@ -667,3 +667,28 @@ LEFT JOIN ta ON ta.wProviderID IS NOT DISTINCT FROM g.wProviderID AND ta.Provide
 LEFT JOIN ca ON ca.wProviderID IS NOT DISTINCT FROM g.wProviderID AND ca.ProviderFullName IS NOT DISTINCT FROM
   g.ProviderFullName AND ca.DeptID IS NOT DISTINCT FROM g.DeptID AND ca.Specialization IS NOT DISTINCT FROM g.Specialization
 """
+
+PATIENT_HISTORY_SQL = f"""
+WITH pat AS ({S.SILVER_PATIENTS_HISTORY_SQL}),
+enc AS ({S.SILVER_ENCOUNTERS_HISTORY_SQL}),
+txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+p AS (SELECT * FROM pat WHERE is_current AND NOT is_quarantined),
+e AS (SELECT * FROM enc WHERE is_current AND NOT is_quarantined),
+t AS (SELECT * FROM txn WHERE is_current AND NOT is_quarantined),
+c AS (SELECT * FROM claims WHERE is_current AND NOT is_quarantined)
+SELECT p.PatientKey, p.FirstName || ', ' || p.LastName AS Patient_Fullname,
+       CAST(make_timestamp(p.DOB * 1000) AS DATE) AS DOB, p.Gender, p.Address, e.srcEncounterID,
+       CAST(make_timestamp(e.InsertedDate * 1000) AS DATE) AS InsertedDate,
+       CAST(make_timestamp(e.EncounterDate * 1000) AS DATE) AS EncounterDate, e.EncounterType, e.ProviderID,
+       t.srcTransactionID, t.Amount AS AmountBilled, CAST(make_timestamp(t.PaidDate * 1000) AS DATE) AS PaidDate,
+       t.PaidAmount, c.srcClaimID,
+       CASE WHEN regexp_full_match(c.ClaimDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN CAST(TRY_STRPTIME(c.ClaimDate, '%Y-%m-%d') AS DATE) END AS ClaimDate,
+       c.ClaimStatus, CAST(TRY_CAST(c.ClaimAmount AS {_MONEY_SQL}) AS DOUBLE) AS ClaimAmount,
+       CAST(TRY_CAST(c.PaidAmount AS {_MONEY_SQL}) AS DOUBLE) AS ClaimPaidAmount
+FROM p
+LEFT JOIN e ON e.hospital_source = p.hospital_source AND e.PatientID = p.srcPatientID
+LEFT JOIN t ON t.hospital_source = e.hospital_source AND t.EncounterID = e.srcEncounterID
+LEFT JOIN c ON c.hospital_source = t.hospital_source AND c.TransactionID = t.srcTransactionID
+"""

@@ -5,7 +5,10 @@ from medledger.plans.analytics import (
     PATIENT_BALANCE_STATEMENTS_SQL, PATIENT_ID_COLLISIONS_SQL, PROVIDER_TOP_PROCEDURES_SQL, AR_AGING_BUCKETS_SQL,
     COLLECTION_RATE_BY_PROVIDER_SQL, PROVIDER_REFERENCE_GAPS_SQL, REFERENTIAL_INTEGRITY_REPORT_SQL,
     UNBILLED_ENCOUNTERS_SQL, CLAIM_STATUS_TRANSITIONS_SQL, LATE_ARRIVING_ROWS_SQL, DENIAL_RATE_BY_PAYOR_MONTH_SQL,
-    DAYS_TO_PAYMENT_BY_PAYOR_SQL, PAYOR_PROCEDURE_YIELD_SQL, TOP_DENIED_PAYORS_SQL,
+    DAYS_TO_PAYMENT_BY_PAYOR_SQL, PAYOR_PROCEDURE_YIELD_SQL, TOP_DENIED_PAYORS_SQL, REVENUE_BY_PROCEDURE_CATEGORY_SQL,
+    UNKNOWN_PROCEDURE_CODES_SQL, PAYER_MIX_BY_DEPARTMENT_SQL, PROVIDER_RANK_IN_DEPARTMENT_SQL,
+    CHARGE_LAG_BY_DEPARTMENT_SQL, CARE_EPISODES_SQL, READMISSIONS_30D_SQL, CHARGE_OUTLIERS_BY_PROCEDURE_SQL,
+    PATIENTS_AS_OF_SQL, PATIENT_CHANGE_EVENTS_SQL, QUARANTINE_SUMMARY_SQL,
 )
 from medledger.plans.bronze import CLAIMS_TO_BRONZE_SQL, CPT_TO_BRONZE_SQL
 from medledger.plans.ingest import (
@@ -15,9 +18,10 @@ from medledger.plans.gold import (
     DEPARTMENT_PERFORMANCE_REFERENCE_SQL, DEPARTMENT_PERFORMANCE_SUMMARY_SQL, FINANCIAL_METRICS_REFERENCE_SQL,
     FINANCIAL_METRICS_SQL, PAYOR_CLAIMS_SUMMARY_REFERENCE_SQL, PAYOR_CLAIMS_SUMMARY_SQL,
     PROVIDER_CHARGE_SUMMARY_REFERENCE_SQL, PROVIDER_CHARGE_SUMMARY_SQL, PROVIDER_PERFORMANCE_SUMMARY_SQL,
+    PATIENT_HISTORY_SQL,
 )
 from medledger.plans.silver import (
-    SILVER_CLAIMS_LOAD_SQL, SILVER_DEPARTMENTS_SQL, SILVER_ENCOUNTERS_HISTORY_SQL, SILVER_PATIENTS_HISTORY_SQL,
+    SILVER_CLAIMS_LOAD_SQL, SILVER_CPTCODES_LOAD_SQL, SILVER_DEPARTMENTS_SQL, SILVER_ENCOUNTERS_HISTORY_SQL, SILVER_PATIENTS_HISTORY_SQL,
     SILVER_PROVIDERS_SQL, SILVER_TRANSACTIONS_HISTORY_SQL,
 )
 
@@ -60,4 +64,17 @@ ORACLE_SQL = {
     "department_performance_reference": DEPARTMENT_PERFORMANCE_REFERENCE_SQL,
     "provider_charge_summary_reference": PROVIDER_CHARGE_SUMMARY_REFERENCE_SQL,
     "provider_performance_summary": PROVIDER_PERFORMANCE_SUMMARY_SQL,
+    "silver_cptcodes_load": SILVER_CPTCODES_LOAD_SQL,
+    "revenue_by_procedure_category": REVENUE_BY_PROCEDURE_CATEGORY_SQL,
+    "unknown_procedure_codes": UNKNOWN_PROCEDURE_CODES_SQL,
+    "payer_mix_by_department": PAYER_MIX_BY_DEPARTMENT_SQL,
+    "provider_rank_in_department": PROVIDER_RANK_IN_DEPARTMENT_SQL,
+    "charge_lag_by_department": CHARGE_LAG_BY_DEPARTMENT_SQL,
+    "care_episodes": CARE_EPISODES_SQL,
+    "readmissions_30d": READMISSIONS_30D_SQL,
+    "charge_outliers_by_procedure": CHARGE_OUTLIERS_BY_PROCEDURE_SQL,
+    "patients_as_of": PATIENTS_AS_OF_SQL,
+    "patient_change_events": PATIENT_CHANGE_EVENTS_SQL,
+    "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "patient_history": PATIENT_HISTORY_SQL,
 }

@@ -281,3 +281,21 @@ FROM pick WHERE rn = 1
 UNION ALL
 SELECT {_CLAIM_COLS}, TIMESTAMP '2024-07-01 05:00:00', CAST(NULL AS TIMESTAMP), TRUE FROM k WHERE ClaimKey IS NULL
 """
+
+SILVER_CPTCODES_LOAD_SQL = """
+WITH k AS (
+  SELECT Procedure_Code_Category, CPT_Codes, Procedure_Code_Descriptions, Code_Status,
+         (CPT_Codes IS NULL OR Code_Status IS NULL) AS is_quarantined
+  FROM cpt_feed),
+pick AS (
+  SELECT *, row_number() OVER (PARTITION BY CPT_Codes ORDER BY Procedure_Code_Descriptions DESC NULLS LAST,
+                               Procedure_Code_Category DESC NULLS LAST, Code_Status DESC NULLS LAST) AS rn
+  FROM k WHERE CPT_Codes IS NOT NULL)
+SELECT Procedure_Code_Category, CPT_Codes, Procedure_Code_Descriptions, Code_Status, is_quarantined,
+       TIMESTAMP '2024-07-01 05:00:00' AS inserted_date, CAST(NULL AS TIMESTAMP) AS modified_date, TRUE AS is_current
+FROM pick WHERE rn = 1
+UNION ALL
+SELECT DISTINCT Procedure_Code_Category, CPT_Codes, Procedure_Code_Descriptions, Code_Status, is_quarantined,
+       TIMESTAMP '2024-07-01 05:00:00', CAST(NULL AS TIMESTAMP), TRUE
+FROM k WHERE CPT_Codes IS NULL
+"""
