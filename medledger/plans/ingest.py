@@ -9,6 +9,7 @@ with ``observe`` during that write instead of a second pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -127,7 +128,7 @@ class ExtractResult:
 
 def extract_to_landing(spark: SparkSession, config: DataFrame, audit: DataFrame,
                        sources: dict[tuple[str, str], DataFrame], landing_root: str, ledger_root: str,
-                       run_ts: str = EXTRACT_RUN) -> ExtractResult:
+                       run_ts: str = EXTRACT_RUN, parallel: int = 4) -> ExtractResult:
     """Run one daily extract of every active source table into landing batches.
 
     For each planned table: reject unknown load types; take every row (full,
@@ -140,10 +141,10 @@ def extract_to_landing(spark: SparkSession, config: DataFrame, audit: DataFrame,
     run = datetime.fromisoformat(run_ts).replace(tzinfo=timezone.utc)
     load_date, batch_id = run.strftime("%Y-%m-%d"), run.strftime("%Y%m%dT%H%M%S")
     plan = active_load_plan(config, audit).collect()
-    audits, events = [], []
-    for p in plan:
+
+    def extract_one(p):
         ds, table = p["datasource"], p["tablename"]
-        events.append((run, "INFO", f"extract of {table} started", table, ds))
+        events = [(run, "INFO", f"extract of {table} started", table, ds)]
         try:
             if p["mode"] == "rejected":
                 raise ValueError(f"load type {p['loadtype']!r} is not full or incremental")
@@ -164,10 +165,17 @@ def extract_to_landing(spark: SparkSession, config: DataFrame, audit: DataFrame,
             max_wm = None
             if p["mode"] == "incremental" and stats.get("wm") is not None:
                 max_wm = datetime.fromtimestamp(int(stats["wm"]) / 1000, tz=timezone.utc)
-            audits.append((ds, table, p["loadtype"], int(stats["n"]), run, "SUCCESS", max_wm))
             events.append((run, "SUCCESS", f"extracted {int(stats['n'])} rows of {table}", table, ds))
+            return (ds, table, p["loadtype"], int(stats["n"]), run, "SUCCESS", max_wm), events
         except Exception as exc:  # a failed table is reported and the run goes on
             events.append((run, "ERROR", f"extract of {table} failed: {exc}"[:500], table, ds))
+            return None, events
+
+    # Tables are independent: their extracts run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        results = list(pool.map(extract_one, plan))
+    audits = [a for a, _ in results if a is not None]
+    events = [e for _, evs in results for e in evs]
     audit_df = spark.createDataFrame(audits, AUDIT_SCHEMA)
     events_df = spark.createDataFrame(events, EVENT_SCHEMA)
     audit_df.write.mode("append").parquet(f"{ledger_root}/load_audit")
