@@ -14,8 +14,8 @@ Rules of a run (one batch, applied at run time ``t``):
   tracked column; the old version is then closed at ``t``;
 * rows with a NULL key are inserted unless an equal row already exists.
 
-Applying many runs one after another is equivalent to a closed form that
-needs a single shuffle by key: the running maximum of the version column
+Applying many runs one after another is equivalent to a closed form: after
+picking each key's winner per run, the running maximum of the version column
 over a key's candidates decides which candidates are "not older", and among
 those a candidate is accepted exactly when its tracked values differ from
 the previous such candidate.  This holds because the version column is
@@ -44,8 +44,14 @@ RUN = "_run"
 SEQ = "_seq"
 
 
-def _order_as_text(spec: EntitySpec):
-    return [F.col(c).cast("string").desc_nulls_last() for c in spec.columns]
+def version_rank(spec: EntitySpec):
+    """Ordering of rows of one key: greatest version, then greatest row as text, NULL lowest.
+
+    Struct ordering compares field by field with NULL first (lowest), so the
+    greatest struct is the winning row; used with ``max_by`` it is picked by
+    an aggregate that combines partial results map-side.
+    """
+    return F.struct(F.col(spec.version_col), *[F.col(c).cast("string") for c in spec.columns])
 
 
 def empty_history(spark, schema: StructType) -> DataFrame:
@@ -86,14 +92,15 @@ def advance_history(spec: EntitySpec, batches: DataFrame, state: DataFrame | Non
         keyed = prior.unionByName(keyed)
         passthrough = state.where(~F.col("is_current") | key.isNull())
 
-    # One shuffle by key; every window below shares its partitioning and sort prefix.
-    w_rows = Window.partitionBy(spec.key).orderBy(
-        F.col(SEQ), F.col(RUN), F.col(spec.version_col).desc_nulls_last(), *_order_as_text(spec)
+    # The winner of each (key, run) is picked by an aggregate with map-side partial aggregation, so a
+    # key repeated on a huge number of rows (a placeholder id, say) shrinks to one row per run before
+    # any per-key work.  Struct ordering puts NULL fields first, i.e. lowest, as the rules require.
+    candidates = keyed.groupBy(spec.key, SEQ, RUN).agg(
+        F.max_by(F.struct(*cols), version_rank(spec)).alias("_row")).select(
+        *[F.col(f"_row.{c}").alias(c) for c in cols], SEQ, RUN
     )
-    candidates = keyed.withColumn("_prev", F.lag(F.struct(SEQ, RUN)).over(w_rows)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.struct(SEQ, RUN))
-    ).drop("_prev")
 
+    # Every window below shares one partitioning by key and one sort.
     w_runs = Window.partitionBy(spec.key).orderBy(F.col(SEQ), F.col(RUN))
     version = F.col(spec.version_col)
     prev_max = F.max(version).over(w_runs.rowsBetween(Window.unboundedPreceding, -1))
@@ -134,8 +141,8 @@ def load_once(spec: EntitySpec, rows: DataFrame, run_ts) -> DataFrame:
     """
     cols = list(spec.columns)
     key = F.col(spec.key)
-    w = Window.partitionBy(spec.key).orderBy(F.col(spec.version_col).desc_nulls_last(), *_order_as_text(spec))
-    best = rows.where(key.isNotNull()).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
+    best = rows.where(key.isNotNull()).groupBy(spec.key).agg(
+        F.max_by(F.struct(*cols), version_rank(spec)).alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     kept = best.unionByName(rows.where(key.isNull()).select(*cols).distinct())
     return kept.select(
         *cols, F.lit(run_ts).cast("timestamp").alias("inserted_date"),

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from medledger.functions.columns import MONEY, date_of_millis, money, round_money
 from medledger.operators import conform as C
-from medledger.operators.history import _order_as_text
+from medledger.operators.history import version_rank
 from medledger.plans.bronze import BRONZE_CLAIM_COLUMNS, claims_to_bronze
 from medledger.plans.gold import payor_claims_summary
 from medledger.plans.pipeline import HistoryStore
@@ -138,9 +138,10 @@ def _best_claim_per_key(rows: DataFrame) -> DataFrame:
     micro-batch changes nothing.
     """
     spec = C.CLAIMS
-    w = Window.partitionBy(spec.key).orderBy(F.col(spec.version_col).desc_nulls_last(), *_order_as_text(spec))
-    keyed = rows.where(F.col(spec.key).isNotNull()).withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return keyed.drop("_rn").unionByName(rows.where(F.col(spec.key).isNull()).distinct())
+    keyed = rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(
+        F.max_by(F.struct(*spec.columns), version_rank(spec)).alias("_row")).select(
+        *[F.col(f"_row.{c}").alias(c) for c in spec.columns])
+    return keyed.unionByName(rows.where(F.col(spec.key).isNull()).distinct())
 
 
 def payor_claims_stream_summary(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:
