@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.functions.columns import (
-    MONEY, date_of_millis, full_name, iso_date, is_status, mean_money, money, money_text, pct_count, pct_money,
+    MONEY, date_of_millis, full_name, iso_date, is_status, mean_money, money, money_text, pct_count,
     round_money, second_token, sum_money,
 )
 from medledger.operators.history import current_rows
@@ -103,14 +103,33 @@ def patient_history(patients: DataFrame, encounters: DataFrame, transactions: Da
         money_text("ClaimAmount").cast("double").alias("ClaimAmount"),
         money_text("PaidAmount").cast("double").alias("ClaimPaidAmount"),
     )
-    out = (
-        p.join(e, (F.col("p_hs") == F.col("e_hs")) & (F.col("srcPatientID") == F.col("e_patient")), "left")
-        .join(t, (F.col("e_hs") == F.col("t_hs")) & (F.col("srcEncounterID") == F.col("t_encounter")), "left")
-        .join(c, (F.col("t_hs") == F.col("c_hs")) & (F.col("srcTransactionID") == F.col("c_txn")), "left")
-    )
+    out = outer_join_by_key(p, ("p_hs", "srcPatientID"), e, ("e_hs", "e_patient"))
+    out = outer_join_by_key(out, ("e_hs", "srcEncounterID"), t, ("t_hs", "t_encounter"))
+    out = outer_join_by_key(out, ("t_hs", "srcTransactionID"), c, ("c_hs", "c_txn"))
     return out.select(*PATIENT_HISTORY_COLUMNS)
 
 
+def outer_join_by_key(parent: DataFrame, parent_keys, child: DataFrame, child_keys) -> DataFrame:
+    """``parent`` left-joined to ``child`` on equal keys, written so a hot child key can be split.
+
+    Adaptive execution splits a skewed partition only on a side it may
+    duplicate: either side of an inner join, but not the right side of a
+    left join.  So the matches come from an inner join, and parents without
+    a child from an anti join against the child's distinct keys (which
+    partial aggregation shrinks to one row per key).
+    """
+    on = None
+    for pk, ck in zip(parent_keys, child_keys):
+        cond = F.col(pk) == F.col(ck)
+        on = cond if on is None else on & cond
+    matched = parent.join(child, on, "inner")
+    keys = child.select(*child_keys).distinct()
+    alone = parent.join(keys, on, "left_anti")
+    for f in child.schema.fields:
+        alone = alone.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return matched.unionByName(alone.select(*matched.columns))
+
+
 def patient_history_reference(patients: DataFrame, encounters: DataFrame, transactions: DataFrame,
                               claims: DataFrame) -> DataFrame:
     """Size of the legacy trail, which joins every child on the raw patient id only.
