@@ -3,7 +3,9 @@
 Every report is a declarative DataFrame plan: filters sit on top of the
 silver scans, aggregates run with map-side partial aggregation, and windows
 only ever run over already-aggregated rows (codes per provider, providers per
-department, LOBs per department) or over one patient's encounters.  Exact
+department, LOBs per department); per-patient sequences (readmissions,
+episodes) use :mod:`medledger.operators.sequence`, which cuts a huge patient
+into pieces.  Exact
 medians and percentiles use ``percentile_disc``, whose buffer is a
 value-to-count map that merges across partitions, so a hot payor or code does
 not pile its rows into one task.
@@ -20,6 +22,7 @@ from medledger.functions.columns import (
 )
 from medledger.operators.conform import PATIENTS
 from medledger.operators.history import as_of, current_rows
+from medledger.operators.sequence import running_count, with_neighbors
 from medledger.plans.bronze import claims_to_bronze
 from medledger.plans import silver as S
 from medledger.plans.silver import Silver
@@ -245,25 +248,25 @@ def provider_rank_in_department(transactions: DataFrame) -> DataFrame:
 def readmissions_30d(encounters: DataFrame, days: int = 30) -> DataFrame:
     e = current_rows(encounters).where(
         F.col("PatientID").isNotNull() & F.col("EncounterDate").isNotNull()
-        & is_status("EncounterType", "inpatient", trim=True))
-    w = Window.partitionBy(HS, "PatientID").orderBy("EncounterDate", "srcEncounterID")
-    e = e.select(HS, "PatientID", "srcEncounterID", "EncounterDate",
-                 F.lead("srcEncounterID").over(w).alias("next_encounter"),
-                 F.lead("EncounterDate").over(w).alias("next_date"))
-    gap = F.col("next_date") - F.col("EncounterDate")
-    return e.where(F.col("next_date").isNotNull() & (gap <= days * MS_PER_DAY)).select(
-        HS, "PatientID", "srcEncounterID", "next_encounter", F.floor(gap / MS_PER_DAY).cast("long").alias("days_between"))
+        & is_status("EncounterType", "inpatient", trim=True)
+    ).select(HS, "PatientID", "srcEncounterID", "EncounterDate")
+    e = with_neighbors(e, [HS, "PatientID"], ["EncounterDate", "srcEncounterID"], ["srcEncounterID", "EncounterDate"])
+    gap = F.col("next_EncounterDate") - F.col("EncounterDate")
+    return e.where(F.col("next_EncounterDate").isNotNull() & (gap <= days * MS_PER_DAY)).select(
+        HS, "PatientID", "srcEncounterID", F.col("next_srcEncounterID").alias("next_encounter"),
+        F.floor(gap / MS_PER_DAY).cast("long").alias("days_between"))
 
 
 def care_episodes(encounters: DataFrame, gap_days: int = 14) -> DataFrame:
-    e = current_rows(encounters).where(F.col("PatientID").isNotNull() & F.col("EncounterDate").isNotNull())
-    w = Window.partitionBy(HS, "PatientID").orderBy("EncounterDate", "srcEncounterID")
-    prev = F.lag("EncounterDate").over(w)
-    e = e.select(HS, "PatientID", "srcEncounterID", "EncounterDate",
-                 F.when(prev.isNull() | (F.col("EncounterDate") - prev > gap_days * MS_PER_DAY), 1).otherwise(0)
-                 .alias("starts"))
-    e = e.withColumn("episode_no", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
-    return e.groupBy(HS, "PatientID", "episode_no").agg(
+    group, order = [HS, "PatientID"], ["EncounterDate", "srcEncounterID"]
+    e = current_rows(encounters).where(F.col("PatientID").isNotNull() & F.col("EncounterDate").isNotNull()).select(
+        HS, "PatientID", "srcEncounterID", "EncounterDate")
+    e = with_neighbors(e, group, order, ["EncounterDate"])
+    prev = F.col("prev_EncounterDate")
+    e = e.withColumn("starts", F.when(prev.isNull() | (F.col("EncounterDate") - prev > gap_days * MS_PER_DAY), 1)
+                     .otherwise(0))
+    e = running_count(e, group, order, "starts", "episode_no")
+    return e.groupBy(HS, "PatientID", F.col("episode_no").cast("long").alias("episode_no")).agg(
         date_of_millis(F.min("EncounterDate")).alias("start_date"),
         date_of_millis(F.max("EncounterDate")).alias("end_date"),
         F.count(F.lit(1)).alias("encounters"))
