@@ -164,11 +164,15 @@ def gold_incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 # Resumable history -----------------------------------------------------------------------------------
 
 class HistoryStore:
-    """Versions of one history table plus a ledger of the last applied batch.
-
-    Every applied step writes a new version folder and then appends a ledger
-    row naming it; the previous versions stay readable.  A restart reads the
-    ledger, skips batches already applied and continues from the last version.
+    """A history table kept as append-only closed versions plus the current set.
+
+    Closed versions never change, so each applied step appends the versions
+    it closed (``closed/step=N``) and writes the new current set
+    (``current/step=N``); only current rows and the new batches are read and
+    shuffled, however long the history grows.  A ledger row naming the step
+    and the last applied batch is appended last and is the commit: readers
+    ignore steps without one, a retried step overwrites its own folders, and
+    a restart skips batches already applied.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: C.EntitySpec):
@@ -186,17 +190,24 @@ class HistoryStore:
 
     def last(self):
         led = self.ledger()
-        if led is None:
-            return None
-        row = led.orderBy(F.col("version").desc()).select("version", "applied_through", "path").first()
-        return row
+        return None if led is None else led.orderBy(F.col("version").desc()).first()
+
+    def current(self) -> DataFrame | None:
+        last = self.last()
+        return None if last is None else read_table(self.spark, f"{self.root}/current/step={last['version']:06d}")
 
     def state(self) -> DataFrame | None:
+        """The whole history: committed closed versions and the current set."""
         last = self.last()
-        return None if last is None else read_table(self.spark, last["path"])
+        if last is None:
+            return None
+        cur = self.current()
+        closed = [f"{self.root}/closed/step={v:06d}" for v in range(1, last["version"] + 1)]
+        parts = self.spark.read.schema(cur.schema).parquet(*closed) if closed else None
+        return cur if parts is None else parts.unionByName(cur)
 
     def apply(self, batches: DataFrame, run_col: str = "batch_ts") -> DataFrame:
-        """Apply the batches not yet applied; returns the new state."""
+        """Apply the batches not yet applied; returns the whole new history."""
         last = self.last()
         pending = batches
         if last is not None:
@@ -205,13 +216,12 @@ class HistoryStore:
         if through is None:
             return self.state()
         version = 1 if last is None else last["version"] + 1
-        path = f"{self.root}/v{version:06d}"
-        nxt = advance_history(self.spec, pending, self.state(), run_col)
-        write_table(nxt, path)
-        entry = self.spark.createDataFrame([(version, through, path)],
-                                           "version long, applied_through timestamp, path string")
+        nxt = advance_history(self.spec, pending, self.current(), run_col).checkpoint()
+        write_table(nxt.where(~F.col("is_current")), f"{self.root}/closed/step={version:06d}")
+        write_table(nxt.where(F.col("is_current")), f"{self.root}/current/step={version:06d}")
+        entry = self.spark.createDataFrame([(version, through)], "version long, applied_through timestamp")
         write_table(entry, self.ledger_path, mode="append")
-        return read_table(self.spark, path)
+        return self.state()
 
 
 def silver_history_restart(spark: SparkSession, root: str, work: str, stop_day: str = RESTART_STOP_DAY,
