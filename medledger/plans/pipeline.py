@@ -89,6 +89,11 @@ def daily_load_to_gold(spark: SparkSession, root: str, out_dir: str, run_ts: str
             F.concat(F.lit("wrote "), F.col("row_count").cast("string"), F.lit(" rows")).alias("event_message"),
             F.col("table_name").alias("event_table"), F.lit(None).cast("string").alias("datasource")))
     write_table(events, f"{out_dir}/ledger/run_events", mode="append")
+    audit = read_table(spark, f"{out_dir}/manifest").select(
+        F.lit("pipeline").alias("datasource"), F.col("table_name").alias("tablename"), F.lit("full").alias("loadtype"),
+        F.col("row_count").alias("recordcount"), F.col("run_ts").alias("loadtimestamp"),
+        F.lit("SUCCESS").alias("status"), F.lit(None).cast("timestamp").alias("max_watermark"))
+    write_table(audit, f"{out_dir}/ledger/load_audit", mode="append")
     return read_table(spark, f"{out_dir}/manifest").select("table_name", "row_count")
 
 
