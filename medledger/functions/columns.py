@@ -114,3 +114,10 @@ def is_status(c: str | Column, status: str, trim: bool = False) -> Column:
     if trim:
         c = F.trim(c)
     return F.coalesce(F.lower(c) == F.lit(status.lower()), F.lit(False))
+
+
+def load_date_parts(ts: str | Column):
+    """Load date of a timestamp as ``ddMMyyyy`` text and as year, month and day numbers."""
+    ts = col(ts)
+    return (F.date_format(ts, "ddMMyyyy").alias("load_date"), F.year(ts).alias("year"),
+            F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"))

@@ -1,5 +1,7 @@
 """Config-driven extraction: load plan, watermarks, landing batches, ledger and run events.
 
+Sources are DataFrames: the landed feed tables here, or JDBC relations from
+:mod:`medledger.sources.jdbc`, whose row filters run in the database.
 The load config lists source tables per hospital with a load type; the load
 ledger (audit) holds one ``SUCCESS`` row per extract.  Only the small
 control tables are looked at on the driver; every extract is one distributed
@@ -20,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from medledger.session import run_dir, use_utc
 from medledger.sources.feeds import read_feed
 from medledger.sources.files import write_landing
+from medledger.sources.jdbc import after_watermark, drop_header_rows
 
 # An extract with no earlier successful load starts from this watermark.
 WATERMARK_FLOOR = "1900-01-01 00:00:00"
@@ -152,10 +155,9 @@ def extract_to_landing(spark: SparkSession, config: DataFrame, audit: DataFrame,
             if src is None:
                 raise LookupError(f"no source table {table} for {ds}")
             if p["mode"] == "full":
-                rows = src.where(F.col("DeptID").isNull() | (F.col("DeptID") != F.lit("DeptID"))) \
-                    if "DeptID" in src.columns else src
+                rows = drop_header_rows(src, "DeptID")
             else:
-                rows = src.where(F.col("ModifiedDate") > F.unix_millis(F.lit(p["since"]).cast("timestamp")))
+                rows = after_watermark(src, p["watermark_column"] or "ModifiedDate", p["since"])
             rows = rows.drop("datasource", "batch_ts")
             obs = Observation(f"extract_{ds}_{table}")
             wm = F.max("ModifiedDate") if "ModifiedDate" in rows.columns else F.lit(None).cast("long")

@@ -102,3 +102,16 @@ def read_landing(spark: SparkSession, root: str, schema: StructType, source: str
     if load_date is not None:
         df = df.where(F.col("load_date") == load_date)
     return df
+
+
+def refresh_table(df: DataFrame, schema: StructType, path: str, fmt: str = "parquet") -> str:
+    """Full refresh of a typed table: columns must match the schema by name, then overwrite.
+
+    ``DataFrame.to`` reorders and casts by name but fills a missing column
+    with NULL, so the names are checked first.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    extra = [c for c in df.columns if c not in {f.name for f in schema.fields}]
+    if missing or extra:
+        raise ValueError(f"columns do not match the table schema: missing {missing}, unexpected {extra}")
+    return write_table(df.to(schema), path, fmt=fmt)
