@@ -36,11 +36,6 @@ def any_null(cols: Iterable[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def differs_null_safe(cols: Iterable[str], left: str, right: str) -> Column:
-    """True when any column differs between two aliased sides, NULL equal to NULL."""
-    return reduce(lambda a, b: a | b, [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
-
-
 def second_token(c: str | Column) -> Column:
     """Second hyphen-separated token (``H1-PROV0007`` -> ``PROV0007``); NULL if none."""
     return F.get(F.split(col(c), "-", -1), 1)
@@ -97,11 +92,6 @@ def date_of_millis(c: str | Column) -> Column:
     return F.to_date(F.timestamp_millis(col(c)))
 
 
-def millis_of(ts: str | Column) -> Column:
-    """Epoch milliseconds of a timestamp."""
-    return F.unix_millis(col(ts).cast("timestamp"))
-
-
 def iso_date(c: str | Column) -> Column:
     """A real calendar date written ``yyyy-MM-dd``, else NULL."""
     c = col(c)

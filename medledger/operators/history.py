@@ -54,19 +54,6 @@ def version_rank(spec: EntitySpec):
     return F.struct(F.col(spec.version_col), *[F.col(c).cast("string") for c in spec.columns])
 
 
-def empty_history(spark, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def history_schema(data_schema: StructType) -> StructType:
-    return StructType(
-        [*data_schema.fields,
-         StructField("inserted_date", TimestampType()),
-         StructField("modified_date", TimestampType()),
-         StructField("is_current", BooleanType())]
-    )
-
-
 def advance_history(spec: EntitySpec, batches: DataFrame, state: DataFrame | None = None,
                     run_col: str = "batch_ts") -> DataFrame:
     """Next history state after applying every run in ``batches`` in run order.
@@ -74,7 +61,7 @@ def advance_history(spec: EntitySpec, batches: DataFrame, state: DataFrame | Non
     ``batches`` holds conformed rows plus ``run_col``, the run time of the
     batch each row came in.  ``state`` is the previous history (or None for
     an empty table); only runs after those already in it should be passed
-    (see :func:`medledger.operators.ledger.pending_runs`).
+    (:class:`medledger.plans.pipeline.HistoryStore` keeps that ledger).
     """
     if spec.version_col not in spec.tracked:
         raise ValueError(f"{spec.name}: the version column must be tracked for the closed form")
