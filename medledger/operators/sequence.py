@@ -14,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medledger.session import shared_dir
+
 PIECE = "_piece"
 
 
 def _pieces(df: DataFrame, group, order, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Checkpointed so every branch below sees the same cut into pieces.
     return df.repartitionByRange(n, *group, *order).withColumn(PIECE, F.spark_partition_id()).checkpoint()

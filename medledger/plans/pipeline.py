@@ -20,7 +20,7 @@ from medledger.plans import bronze as B
 from medledger.plans import gold as G
 from medledger.plans import silver as S
 from medledger.plans.ingest import EVENT_SCHEMA
-from medledger.session import run_dir, use_utc
+from medledger.session import run_dir, shared_dir, use_utc
 from medledger.sources.feeds import read_feed
 from medledger.sources.files import read_table, write_table
 
@@ -221,6 +221,7 @@ class HistoryStore:
         if through is None:
             return self.state()
         version = 1 if last is None else last["version"] + 1
+        shared_dir(self.spark)
         nxt = advance_history(self.spec, pending, self.current(), run_col).checkpoint()
         write_table(nxt.where(~F.col("is_current")), f"{self.root}/closed/step={version:06d}")
         write_table(nxt.where(F.col("is_current")), f"{self.root}/current/step={version:06d}")

@@ -33,6 +33,7 @@ from medledger.plans.bronze import BRONZE_CLAIM_COLUMNS, claims_to_bronze
 from medledger.plans.gold import payor_claims_summary
 from medledger.plans.pipeline import HistoryStore
 from medledger.plans.silver import silver_claims_load
+from medledger.session import shared_dir
 from medledger.sources.files import NULL_MARK, csv_headers, read_table, text_schema, write_table
 
 HS = "hospital_source"
@@ -77,6 +78,7 @@ class VersionedTable:
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
+    shared_dir(stream.sparkSession)
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
