@@ -147,20 +147,39 @@ def _best_claim_per_key(rows: DataFrame) -> DataFrame:
 
 
 def payor_claims_stream_summary(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:
-    """Keep the latest claim versions and the payor summary current as claim files arrive."""
+    """Keep the latest claim versions and the payor summary current as claim files arrive.
+
+    Each micro-batch folds its rows into the latest-claim table for the claim
+    keys it touches only, then recomputes the summary rows of the payors
+    those claims belong to (before or after the change) and keeps every
+    other payor's row as it was.
+    """
     bronze, rejected = f"{out}/bronze_claims", f"{out}/rejected_files"
     latest = VersionedTable(spark, f"{out}/claims_latest")
     summary = VersionedTable(spark, f"{out}/payor_summary")
+    key = C.CLAIMS.key
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         good = _good_claim_rows(spark, batch, rejected).checkpoint()
         append_new_bronze(spark, good, bronze)
         rows = silver_claims_load(claims_to_bronze(good)).select(*C.CLAIMS.columns)
         prev = latest.read()
-        if prev is not None:
-            rows = prev.unionByName(rows)
-        cur = latest.commit(_best_claim_per_key(rows))
-        summary.commit(payor_claims_summary(cur.withColumn("is_current", F.lit(True))))
+        if prev is None:
+            cur = latest.commit(_best_claim_per_key(rows))
+            summary.commit(payor_claims_summary(cur.withColumn("is_current", F.lit(True))))
+            return
+        keyed = rows.where(F.col(key).isNotNull())
+        touched = keyed.select(key).distinct()
+        before = prev.join(touched, key, "left_semi")
+        after = _best_claim_per_key(before.unionByName(keyed))
+        nulls = rows.where(F.col(key).isNull()).alias("n").join(
+            prev.where(F.col(key).isNull()).alias("p"), _same_rows("n", "p", C.CLAIMS.columns), "left_anti")
+        cur = latest.commit(prev.join(touched, key, "left_anti").unionByName(after).unionByName(nulls))
+        payors = before.select("PayorID").unionByName(after.select("PayorID")).unionByName(
+            nulls.select("PayorID")).distinct().withColumnRenamed("PayorID", "_payor")
+        hit = F.col("PayorID").eqNullSafe(F.col("_payor"))
+        fresh = payor_claims_summary(cur.join(payors, hit, "left_semi").withColumn("is_current", F.lit(True)))
+        summary.commit(summary.read().join(payors, hit, "left_anti").unionByName(fresh))
 
     _run(claim_file_stream(spark, folder), checkpoint, handle)
     return summary.read()
