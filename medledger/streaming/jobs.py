@@ -209,11 +209,15 @@ ENCOUNTER_LATEST_COLUMNS = (
 
 
 def latest_encounters(rows: DataFrame) -> DataFrame:
-    """One row per key: greatest version, then later batch, then greatest row as text."""
-    w = Window.partitionBy("EncounterKey").orderBy(
-        F.col("srcModifiedDate").desc_nulls_last(), F.col("batch_ts").desc(),
-        *[F.col(c).cast("string").desc_nulls_last() for c in ENCOUNTER_LATEST_COLUMNS])
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    """One row per key: greatest version, then later batch, then greatest row as text (NULL lowest).
+
+    Picked with a partially aggregated ``max_by``, so a key repeated on many rows is cut down map-side.
+    """
+    rank = F.struct(F.col("srcModifiedDate"), F.col("batch_ts"),
+                    *[F.col(c).cast("string") for c in ENCOUNTER_LATEST_COLUMNS])
+    cols = [*ENCOUNTER_LATEST_COLUMNS, "batch_ts"]
+    return rows.groupBy("EncounterKey").agg(F.max_by(F.struct(*cols), rank).alias("_row")).select(
+        *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def encounter_stream_latest(spark: SparkSession, folder: str, schema: StructType, out: str,
@@ -228,9 +232,12 @@ def encounter_stream_latest(spark: SparkSession, folder: str, schema: StructType
         ).withColumn("EncounterKey", F.concat("srcEncounterID", F.lit("-"), HS)).where(
             F.col("EncounterKey").isNotNull()).select(*ENCOUNTER_LATEST_COLUMNS, "batch_ts")
         prev = table.read()
-        if prev is not None:
-            rows = prev.unionByName(rows)
-        table.commit(latest_encounters(rows))
+        if prev is None:
+            table.commit(latest_encounters(rows))
+            return
+        touched = rows.select("EncounterKey").distinct()
+        changed = latest_encounters(prev.join(touched, "EncounterKey", "left_semi").unionByName(rows))
+        table.commit(prev.join(touched, "EncounterKey", "left_anti").unionByName(changed))
 
     _run(batch_file_stream(spark, folder, schema, files_per_batch=16), checkpoint, handle)
     return table.read().select(*ENCOUNTER_LATEST_COLUMNS)
