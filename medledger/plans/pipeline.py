@@ -211,8 +211,20 @@ class HistoryStore:
         parts = self.spark.read.schema(cur.schema).parquet(*closed) if closed else None
         return cur if parts is None else parts.unionByName(cur)
 
-    def apply(self, batches: DataFrame, run_col: str = "batch_ts") -> DataFrame:
-        """Apply the batches not yet applied; returns the whole new history."""
+    def apply(self, batches: DataFrame, run_col: str = "batch_ts", per_batch: bool = False) -> DataFrame:
+        """Apply the batches not yet applied; returns the whole new history.
+
+        By default all pending batches are one step (one closed-form pass).
+        With ``per_batch`` each batch is its own committed step, so the
+        state after every batch is persisted and a restart can resume from
+        any of them.
+        """
+        if per_batch:
+            last = self.last()
+            pending = batches if last is None else batches.where(F.col(run_col) > F.lit(last["applied_through"]))
+            for (run,) in sorted(pending.select(run_col).distinct().collect()):
+                self.apply(pending.where(F.col(run_col) == F.lit(run)), run_col)
+            return self.state()
         last = self.last()
         pending = batches
         if last is not None:

@@ -178,3 +178,11 @@ def test_reference_merge_closes_without_insert(spark):
         (1, 2, False), (3, 4, False)]
     runs = {r["inserted_date"].day for r in out.where("PatientKey is null").collect()}
     assert runs == {1, 2}
+
+
+def test_store_per_batch_steps_equal_one_step(spark, sf0001, tmp_path):
+    rows = S.patient_batches(spark, sf0001).where(F.to_date("batch_ts") <= F.lit("2024-01-06").cast("date"))
+    stepwise = HistoryStore(spark, str(tmp_path / "steps"), C.PATIENTS)
+    got = rows_of(stepwise.apply(rows, per_batch=True))
+    assert stepwise.last()["version"] == rows.select("batch_ts").distinct().count()
+    assert got == rows_of(advance_history(C.PATIENTS, rows))
