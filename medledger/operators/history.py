@@ -67,25 +67,29 @@ def advance_history(spec: EntitySpec, batches: DataFrame, state: DataFrame | Non
         raise ValueError(f"{spec.name}: the version column must be tracked for the closed form")
     cols = list(spec.columns)
     key = F.col(spec.key)
-    new = batches.select(*cols, F.col(run_col).cast("timestamp").alias(RUN))
-    keyed = new.where(key.isNotNull()).withColumn(SEQ, F.lit(1))
-    null_rows = new.where(key.isNull())
+    new = batches.select(*cols, F.col(run_col).cast("timestamp").alias(RUN)).withColumn(SEQ, F.lit(1))
 
     passthrough = None
     if state is not None:
         prior = state.where(F.col("is_current") & key.isNotNull()).select(
             *cols, F.col("inserted_date").alias(RUN), F.lit(0).alias(SEQ)
         )
-        keyed = prior.unionByName(keyed)
+        new = prior.unionByName(new)
         passthrough = state.where(~F.col("is_current") | key.isNull())
 
-    # The winner of each (key, run) is picked by an aggregate with map-side partial aggregation, so a
-    # key repeated on a huge number of rows (a placeholder id, say) shrinks to one row per run before
-    # any per-key work.  Struct ordering puts NULL fields first, i.e. lowest, as the rules require.
-    candidates = keyed.groupBy(spec.key, SEQ, RUN).agg(
-        F.max_by(F.struct(*cols), version_rank(spec)).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in cols], SEQ, RUN
-    )
+    # One aggregate serves both kinds of rows, from one scan and one shuffle: keyed rows group by
+    # (key, run) and keep the run's winner; rows without a key group by the whole row and keep its
+    # first run.  The winner is picked with max_by, which combines partial results map-side, so a
+    # key repeated on a huge number of rows shrinks to one row per run before any per-key work.
+    # Struct ordering puts NULL fields first, i.e. lowest, as the rules require.
+    grouped = new.groupBy(
+        key.alias("_k"), F.col(SEQ), F.when(key.isNotNull(), F.col(RUN)).alias("_r"),
+        F.when(key.isNull(), F.struct(*cols)).alias("_whole"),
+    ).agg(F.max_by(F.struct(*cols), version_rank(spec)).alias("_row"), F.min(RUN).alias("_first"))
+    candidates = grouped.where(F.col("_k").isNotNull()).select(
+        *[F.col(f"_row.{c}").alias(c) for c in cols], SEQ, F.col("_r").alias(RUN))
+    null_rows = grouped.where(F.col("_k").isNull()).select(
+        *[F.col(f"_row.{c}").alias(c) for c in cols], F.col("_first").alias("inserted_date"))
 
     # Every window below shares one partitioning by key and one sort.
     w_runs = Window.partitionBy(spec.key).orderBy(F.col(SEQ), F.col(RUN))
@@ -104,7 +108,7 @@ def advance_history(spec: EntitySpec, batches: DataFrame, state: DataFrame | Non
         next_run.isNull().alias("is_current"),
     )
 
-    inserted_nulls = null_rows.groupBy(*cols).agg(F.min(RUN).alias("inserted_date"))
+    inserted_nulls = null_rows
     if state is not None:
         existing = state.where(key.isNull()).select(*cols).distinct()
         same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in cols])
