@@ -132,9 +132,10 @@ def load_once(spec: EntitySpec, rows: DataFrame, run_ts) -> DataFrame:
     """
     cols = list(spec.columns)
     key = F.col(spec.key)
-    best = rows.where(key.isNotNull()).groupBy(spec.key).agg(
-        F.max_by(F.struct(*cols), version_rank(spec)).alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-    kept = best.unionByName(rows.where(key.isNull()).select(*cols).distinct())
+    # Keyed rows group by key, rows without a key by the whole row: one scan, one aggregate.
+    kept = rows.groupBy(key.alias("_k"), F.when(key.isNull(), F.struct(*cols)).alias("_whole")).agg(
+        F.max_by(F.struct(*cols), version_rank(spec)).alias("_row")).select(
+        *[F.col(f"_row.{c}").alias(c) for c in cols])
     return kept.select(
         *cols, F.lit(run_ts).cast("timestamp").alias("inserted_date"),
         F.lit(None).cast("timestamp").alias("modified_date"), F.lit(True).alias("is_current"),
