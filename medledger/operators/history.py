@@ -25,8 +25,8 @@ same computation.
 ``reference_merge`` reproduces a merge that closes a changed row without
 inserting its replacement, compares with ``<>`` (so changes to or from NULL
 go unseen) and inserts every distinct batch row of a key without a current
-version.  That rule is a per-key state machine over runs, so it runs as a
-grouped pandas function over each key's versions.
+version.  That rule is a per-key state machine over runs, so it runs in
+pandas over partitions sorted by key, one call per partition.
 """
 
 from __future__ import annotations
@@ -193,6 +193,27 @@ def _reference_group(cols, tracked):
     return run
 
 
+def _reference_partition(cols, tracked, key):
+    per_key = _reference_group(cols, tracked)
+    out_cols = [*cols, *HISTORY_COLUMNS]
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[key].iloc[-1]
+            tail = pdf[key] == last
+            done, carry = pdf[~tail], pdf[tail]
+            if not done.empty:
+                yield pd.concat([per_key(g) for _, g in done.groupby(key, sort=False)], ignore_index=True)[out_cols]
+        if carry is not None and not carry.empty:
+            yield per_key(carry)[out_cols]
+    return run
+
+
 def reference_merge(spec: EntitySpec, batches: DataFrame, state: DataFrame | None = None,
                     run_col: str = "batch_ts") -> DataFrame:
     """History as a merge that closes changed rows without inserting their replacement.
@@ -220,7 +241,10 @@ def reference_merge(spec: EntitySpec, batches: DataFrame, state: DataFrame | Non
         + [StructField("inserted_date", TimestampType()), StructField("modified_date", TimestampType()),
            StructField("is_current", BooleanType())]
     )
-    merged = keyed.groupBy(spec.key).applyInPandas(_reference_group(cols, list(spec.tracked)), out_schema)
+    # Each partition is sorted by key, so a key's rows are contiguous and one pandas call handles a
+    # whole partition instead of one call per key.
+    merged = keyed.repartition(spec.key).sortWithinPartitions(spec.key, SEQ, RUN).mapInPandas(
+        _reference_partition(cols, list(spec.tracked), spec.key), out_schema)
     nulls = new.where(key.isNull()).distinct().select(
         *cols, F.col(RUN).alias("inserted_date"), F.lit(None).cast("timestamp").alias("modified_date"),
         F.lit(True).alias("is_current"),
