@@ -404,6 +404,23 @@ def provider_reference_gaps(providers: DataFrame, transactions: DataFrame) -> Da
     return gaps.groupBy(HS, "ProviderID").agg(F.count(F.lit(1)).alias("transactions"))
 
 
+def transaction_claim_gaps(transactions: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per hospital: current transactions that cite a claim id, how many cite a claim that never
+    arrived as a current claim, and how many cite a claim that points back to another transaction."""
+    t = current_rows(transactions).where(F.col("ClaimID").isNotNull()).select(HS, "srcTransactionID", "ClaimID")
+    c = current_rows(claims).select(F.col(HS).alias("c_hs"), F.col("srcClaimID").alias("c_id"),
+                                    F.col("TransactionID").alias("c_txn"))
+    j = t.join(c, (F.col(HS) == F.col("c_hs")) & (F.col("ClaimID") == F.col("c_id")), "left")
+    per_txn = j.groupBy(HS, "srcTransactionID", "ClaimID").agg(
+        F.max(F.col("c_id").isNotNull().cast("int")).alias("found"),
+        F.max((F.col("c_txn") == F.col("srcTransactionID")).cast("int")).alias("matches"))
+    return per_txn.groupBy(HS).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count(F.when(F.col("found") == 0, 1)).alias("missing_claims"),
+        F.count(F.when((F.col("found") == 1) & (F.coalesce(F.col("matches"), F.lit(0)) == 0), 1))
+        .alias("mismatched_claims"))
+
+
 def late_arriving_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     """Rows whose change time is older than the previous batch of the same feed and source."""
     u = None
@@ -558,6 +575,11 @@ def provider_reference_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return provider_reference_gaps(s.providers, s.transactions)
 
 
+def transaction_claim_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    s = Silver(spark, root)
+    return transaction_claim_gaps(s.transactions, s.claims)
+
+
 def late_arriving_rows_job(spark: SparkSession, root: str) -> DataFrame:
     a = read_feed(spark, root, "patient_feed_a").withColumn("datasource", F.lit("hosa"))
     b = read_feed(spark, root, "patient_feed_b").withColumn("datasource", F.lit("hosb"))
@@ -973,3 +995,19 @@ SELECT table_name, hospital_source, count(*) AS total_rows, count(*) FILTER (WHE
        count(*) FILTER (WHERE cur AND is_quarantined) AS quarantined_rows
 FROM u GROUP BY ALL
 """
+
+TRANSACTION_CLAIM_GAPS_SQL = f"""
+WITH txn AS ({S.SILVER_TRANSACTIONS_HISTORY_SQL}),
+claims AS ({S.SILVER_CLAIMS_LOAD_SQL}),
+t AS (SELECT * FROM txn WHERE is_current AND NOT is_quarantined AND ClaimID IS NOT NULL),
+c AS (SELECT * FROM claims WHERE is_current AND NOT is_quarantined),
+per AS (
+  SELECT t.hospital_source, t.srcTransactionID, t.ClaimID,
+         max(CASE WHEN c.srcClaimID IS NOT NULL THEN 1 ELSE 0 END) AS found,
+         max(CASE WHEN c.TransactionID = t.srcTransactionID THEN 1 ELSE 0 END) AS matches
+  FROM t LEFT JOIN c ON c.hospital_source = t.hospital_source AND c.srcClaimID = t.ClaimID
+  GROUP BY ALL)
+SELECT hospital_source, count(*) AS transactions, count(*) FILTER (WHERE found = 0) AS missing_claims,
+       count(*) FILTER (WHERE found = 1 AND matches = 0) AS mismatched_claims
+FROM per GROUP BY hospital_source
+"""

@@ -8,7 +8,7 @@ from medledger.plans.analytics import (
     DAYS_TO_PAYMENT_BY_PAYOR_SQL, PAYOR_PROCEDURE_YIELD_SQL, TOP_DENIED_PAYORS_SQL, REVENUE_BY_PROCEDURE_CATEGORY_SQL,
     UNKNOWN_PROCEDURE_CODES_SQL, PAYER_MIX_BY_DEPARTMENT_SQL, PROVIDER_RANK_IN_DEPARTMENT_SQL,
     CHARGE_LAG_BY_DEPARTMENT_SQL, CARE_EPISODES_SQL, READMISSIONS_30D_SQL, CHARGE_OUTLIERS_BY_PROCEDURE_SQL,
-    PATIENTS_AS_OF_SQL, PATIENT_CHANGE_EVENTS_SQL, QUARANTINE_SUMMARY_SQL,
+    PATIENTS_AS_OF_SQL, PATIENT_CHANGE_EVENTS_SQL, QUARANTINE_SUMMARY_SQL, TRANSACTION_CLAIM_GAPS_SQL,
 )
 from medledger.plans.bronze import CLAIMS_TO_BRONZE_SQL, CPT_TO_BRONZE_SQL
 from medledger.plans.ingest import (
@@ -77,4 +77,5 @@ ORACLE_SQL = {
     "patient_change_events": PATIENT_CHANGE_EVENTS_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
     "patient_history": PATIENT_HISTORY_SQL,
+    "transaction_claim_gaps": TRANSACTION_CLAIM_GAPS_SQL,
 }

@@ -62,6 +62,7 @@ JOBS = {
     "patient_change_events": analytics.patient_change_events_job,
     "quarantine_summary": analytics.quarantine_summary_job,
     "patient_history": gold.patient_history_job,
+    "transaction_claim_gaps": analytics.transaction_claim_gaps_job,
 }
 
 
