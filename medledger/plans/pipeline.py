@@ -9,9 +9,8 @@ manifest, so a run that stops half way is never seen.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.operators import conform as C
@@ -44,13 +43,19 @@ def daily_load_to_gold(spark: SparkSession, root: str, out_dir: str, run_ts: str
     """
     use_utc(spark)
     run = f"{out_dir.rstrip('/')}/run"
-    written: dict[str, str] = {}
+    written: dict[str, tuple[str, int]] = {}
+
+    def put(name: str, df: DataFrame) -> tuple[str, int]:
+        # The row count is observed during the write, so no second pass reads the table back.
+        obs = Observation(f"rows_{name}")
+        path = write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{run}/{name}")
+        return path, int(obs.get["n"])
 
     def put_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            paths = dict(zip(tables, pool.map(lambda kv: write_table(kv[1], f"{run}/{kv[0]}"), tables.items())))
-        written.update(paths)
-        return {name: read_table(spark, path) for name, path in paths.items()}
+            done = dict(zip(tables, pool.map(lambda kv: put(*kv), tables.items())))
+        written.update(done)
+        return {name: read_table(spark, path) for name, (path, _) in done.items()}
 
     first = put_all({
         "claims_to_bronze": B.claims_to_bronze(read_feed(spark, root, "claim_feed")),
@@ -77,10 +82,8 @@ def daily_load_to_gold(spark: SparkSession, root: str, out_dir: str, run_ts: str
         "payor_claims_summary": G.payor_claims_summary(claims),
     })
 
-    counts = [read_table(spark, p).select(F.lit(n).alias("table_name"), F.lit(p).alias("path"))
-              .groupBy("table_name", "path").agg(F.count(F.lit(1)).alias("row_count"))
-              for n, p in written.items()]
-    manifest = reduce(DataFrame.unionByName, counts)
+    manifest = spark.createDataFrame([(n, p, c) for n, (p, c) in written.items()],
+                                     "table_name string, path string, row_count long")
     write_table(manifest.withColumn("run_ts", F.lit(run_ts).cast("timestamp")), f"{out_dir}/manifest")
 
     events = spark.createDataFrame([], EVENT_SCHEMA).unionByName(
