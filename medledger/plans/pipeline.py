@@ -172,15 +172,16 @@ def gold_incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 # Resumable history -----------------------------------------------------------------------------------
 
 class HistoryStore:
-    """A history table kept as append-only closed versions plus the current set.
-
-    Closed versions never change, so each applied step appends the versions
-    it closed (``closed/step=N``) and writes the new current set
-    (``current/step=N``); only current rows and the new batches are read and
-    shuffled, however long the history grows.  A ledger row naming the step
-    and the last applied batch is appended last and is the commit: readers
-    ignore steps without one, a retried step overwrites its own folders, and
-    a restart skips batches already applied.
+    """A history table kept as append-only steps, each split into closed and current rows.
+
+    Each applied step writes the next state's rows once, partitioned by
+    ``is_current`` (``steps/step=N/is_current=...``).  Closed versions never
+    change, so the whole history is the closed rows of every committed step
+    plus the current rows of the last one; a step reads and shuffles only
+    current rows and the new batches, however long the history grows.  A
+    ledger row naming the step and the last applied batch is appended last
+    and is the commit: readers ignore steps without one, a retried step
+    overwrites its own folder, and a restart skips batches already applied.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: C.EntitySpec):
@@ -200,19 +201,24 @@ class HistoryStore:
         led = self.ledger()
         return None if led is None else led.orderBy(F.col("version").desc()).first()
 
+    def _rows(self, last, current_only: bool) -> DataFrame:
+        # Partition values read back as text; is_current is cast back to a boolean.
+        steps = read_table(self.spark, f"{self.root}/steps").withColumn(
+            "is_current", F.col("is_current").cast("boolean"))
+        step = F.col("step").cast("long")
+        cond = (step == F.lit(last["version"])) & F.col("is_current")
+        if not current_only:
+            cond = cond | ((step <= F.lit(last["version"])) & ~F.col("is_current"))
+        return steps.where(cond).select(*self.spec.columns, *C.HISTORY_COLUMNS)
+
     def current(self) -> DataFrame | None:
         last = self.last()
-        return None if last is None else read_table(self.spark, f"{self.root}/current/step={last['version']:06d}")
+        return None if last is None else self._rows(last, current_only=True)
 
     def state(self) -> DataFrame | None:
         """The whole history: committed closed versions and the current set."""
         last = self.last()
-        if last is None:
-            return None
-        cur = self.current()
-        closed = [f"{self.root}/closed/step={v:06d}" for v in range(1, last["version"] + 1)]
-        parts = self.spark.read.schema(cur.schema).parquet(*closed) if closed else None
-        return cur if parts is None else parts.unionByName(cur)
+        return None if last is None else self._rows(last, current_only=False)
 
     def apply(self, batches: DataFrame, run_col: str = "batch_ts", per_batch: bool = False) -> DataFrame:
         """Apply the batches not yet applied; returns the whole new history.
@@ -236,10 +242,8 @@ class HistoryStore:
         if through is None:
             return self.state()
         version = 1 if last is None else last["version"] + 1
-        shared_dir(self.spark)
-        nxt = advance_history(self.spec, pending, self.current(), run_col).checkpoint()
-        write_table(nxt.where(~F.col("is_current")), f"{self.root}/closed/step={version:06d}")
-        write_table(nxt.where(F.col("is_current")), f"{self.root}/current/step={version:06d}")
+        nxt = advance_history(self.spec, pending, self.current(), run_col)
+        write_table(nxt, f"{self.root}/steps/step={version}", partition_by=["is_current"])
         entry = self.spark.createDataFrame([(version, through)], "version long, applied_through timestamp")
         write_table(entry, self.ledger_path, mode="append")
         return self.state()
