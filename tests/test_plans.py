@@ -46,3 +46,19 @@ def test_ledger_report_reads_only_needed_columns(spark, sf0001):
 def test_reports_run_without_python(spark, sf0001, job):
     plan = plan_of(job(spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_history_store_reads_only_the_last_current_partition(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from medledger.operators import conform as C
+    from medledger.plans.pipeline import HistoryStore
+
+    rows = silver.patient_batches(spark, sf0001)
+    store = HistoryStore(spark, str(tmp_path / "patients"), C.PATIENTS)
+    day = F.to_date("batch_ts")
+    store.apply(rows.where(day <= F.lit("2024-02-01").cast("date")))
+    store.apply(rows.where(day > F.lit("2024-02-01").cast("date")))
+    scan = [ln for ln in plan_of(store.current()).splitlines() if "FileScan" in ln][0]
+    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "step" in filters and "is_current" in filters
