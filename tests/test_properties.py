@@ -62,3 +62,21 @@ def test_weighted_parity_mart_equals_literal_join(spark, encs, txns, clms):
         billed = float(round(sum(amounts), 2)) if amounts else None
         want[wpid] = (len({x for x in es if x}), billed, len({x for x in cs if x}))
     assert got == want
+
+
+person = st.tuples(st.sampled_from(["hos_a", "hos_b"]), st.integers(0, 9), st.sampled_from(["s1", "s2", "s3", None]),
+                   st.sampled_from([1, 2, None]), st.sampled_from(["Ann", " ann", "Bo", None]))
+
+
+@SETTINGS
+@given(st.lists(person, min_size=1, max_size=12, unique_by=lambda p: (p[0], p[1])))
+def test_random_person_index_matches_union_find(spark, people):
+    from medledger.plans.identity import patient_identity_resolution
+    from tests.test_identity import union_find_persons
+
+    rows = [dict(PatientKey=f"P{i}-{hs}", srcPatientID=f"P{i}", FirstName=fn, LastName="Lee", SSN=ssn, DOB=dob,
+                 hospital_source=hs, is_quarantined=False) for hs, i, ssn, dob, fn in people]
+    patients = hist(spark, C.PATIENTS, rows)
+    got = {f"{r.hospital_source}:{r.srcPatientID}": (r.person_id, r.members)
+           for r in patient_identity_resolution(patients).collect()}
+    assert got == union_find_persons(rows)
