@@ -29,18 +29,20 @@ payday-loans.test www.cheap-loans.test crypto-double.test free-money.test www.wi
 
 #: Invented hosts of ordinary sites.
 WANTED = """
-casino-royal.test www.casino-win.test m.online-casino.test poker-room.test slots-win.test free-bets.test
-www.sports-bets.test best-betting.test lotto-win.test www.jackpot-win.test cheap-pills.test www.pills-online.test
-cheap-meds.test viagra-shop.test www.diet-pills.test adult-x.test m.adult-video.test xxx-cams.test
-www.sex-dates.test porn-tube.test ads-track.test m.ads-server.test click-track.test banner-ads.test
-www.track-ads.test spam-farm.test www.link-farm.test seo-spam.test free-spam.test content-farm.test
-payday-loans.test www.cheap-loans.test crypto-double.test free-money.test www.win-prize.test
+www.city-library.test blog.gardening.test news.weather.test m.theatre.test www.northern-post.test history.museum.test
+www.brother-baker.test school.physics.test docs.tools.test thermal.test m.thinking.test www.station.test
+blog.nation.test thirteen.test www.recipes.test blog.mountain.test m.weekly.test www.reader.test orchestra.test
+together.test m.another.test www.either.test blog.lettering.test www.wanderer.test throne.test blog.hither.test
+m.thread.test www.thunder.test blog.fiction.test healthy.test www.heather.test m.hands.test action.test
+www.oneness.test blog.shoulder.test
 """.split()
 
 #: Paths that either kind has.
 PATHS = ("", "/", "/en/12", "/fr/55.html", "/de/7/", "/es/450")
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 16
+#: Probability from which an address is blocked; hosts without clear signs lie around a half and pass.
+BLOCK_AT = 0.8
 
 
 def grams(host: str, path: str) -> np.ndarray:
@@ -106,7 +108,7 @@ def judge(pages: DataFrame, labelled: list[tuple[str, str, int]] | None = None)
         verdict = verdict.when(fits, says) if verdict is not None else F.when(fits, says)
     scored = rows.mapInArrow(work, rows.withColumn("unwanted", F.lit(None).cast("double")).schema)
     return scored.select("page_id", "host", "path", rule.alias("rule"), verdict.otherwise(
-        F.when(F.col("unwanted") >= 0.5, "block").otherwise("allow")).alias("verdict"), "unwanted")
+        F.when(F.col("unwanted") >= BLOCK_AT, "block").otherwise("allow")).alias("verdict"), "unwanted")
 
 
 def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
