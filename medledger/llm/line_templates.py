@@ -31,18 +31,18 @@ LEAF = ["tokens", "leaf"]
 
 def tidy(line: Column) -> Column:
     """Single spaces between tokens, and ``FIELD`` for each token with a digit."""
-    spaced = F.when(line.rlike(r"[\t\x0B\f\r]|  |^ | $"), F.trim(F.regexp_replace(line, r"[ \t\x0B\f\r]+", " "))).otherwise(line)
-    return F.when(spaced.rlike("[0-9]"), F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(spaced)
+    spaced = F.trim(F.regexp_replace(line, r"[ \t\x0B\f\r]+", " "))
+    odd = line.contains("  ") | line.startswith(" ") | line.endswith(" ") | line.rlike(r"[0-9\t\x0B\f\r]")
+    return F.when(odd, F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(line)
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """One row a line of at least ``MIN_TOKENS`` tokens, with its place in the tree."""
+    """One row a line, with its place in the tree."""
+    # Tidied inside the generator, each line is matched once and not again for every column made of it.
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                       F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-    rows = rows.withColumn("line", tidy(F.col("line")))
-    rows = rows.withColumn("tokens", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-    return rows.where(F.col("tokens") >= MIN_TOKENS).withColumns({
-        "leaf": F.xxhash64(F.substring_index("line", " ", LEADING)), "wording": F.xxhash64("line")})
+                       F.posexplode(F.transform(F.split("text", "\n", -1), tidy)).alias("place", "line"))
+    return rows.withColumns({
+        "tokens": F.size(F.split("line", " ")), "leaf": F.xxhash64(F.substring_index("line", " ", LEADING)), "wording": F.xxhash64("line")})
 
 
 def templates(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def recurring(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = run_dir(spark, "line-places")
     lines(docs).drop("line").write.parquet(path)
-    known = spark.read.parquet(path)
+    known = spark.read.parquet(path).where(F.col("tokens") >= MIN_TOKENS)
     placed = known.join(templates(lines(docs), known), [*LEAF, "wording"], "left").withColumn(
         "template", F.coalesce("template", "wording"))
     first = (placed.groupBy("tokens", "template").agg(F.min(F.struct(*DOC)).alias("first"), F.max(F.struct(*DOC)).alias("last"))
