@@ -203,6 +203,7 @@ def archive_job(spark: SparkSession, folder: str) -> DataFrame:
     place = run_dir(spark, "warc")
     write_archives(pages, f"{place}/crawl")
     normalise(spark, f"{place}/crawl", f"{place}/records").write.parquet(f"{place}/archives")
-    back = read_archives(spark.read.parquet(f"{place}/archives").repartition("archive"))
+    archives = spark.read.parquet(f"{place}/archives")
+    back = read_archives(archives.repartition(max(1, archives.count())))
     return back.select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                        F.col("refers_to").cast(kind).alias("refers_to"))
