@@ -75,16 +75,26 @@ def pct_count(n: str, d: str) -> Column:
     )
 
 
+def rounded_ratio(n: Column, d: Column, scale: int) -> Column:
+    """``n / d * scale`` rounded half up to 2 places.
+
+    The quotient comes from an exact remainder: decimal division keeps few
+    places, and rounding its result would round twice.
+    """
+    top, bottom = F.abs(n) * (200 * scale) + F.abs(d), F.abs(d) * 2
+    return ((top - top % bottom) / bottom).cast("double") * F.signum(n) * F.signum(d) / 100
+
+
 def pct_money(n: str | Column, d: str | Column) -> Column:
     """Decimal ``n / d * 100`` rounded half up to 2 places; NULL when d is 0 or NULL."""
     n, d = col(n), col(d)
-    return F.when(d != 0, F.round(n * 100 / d, 2).cast("double"))
+    return F.when(d != 0, rounded_ratio(n, d, 100))
 
 
 def mean_money(total: str | Column, count: str | Column) -> Column:
     """Exact mean of a decimal sum over a count, rounded half up to 2 places."""
     total, count = col(total), col(count)
-    return F.when(count > 0, F.round(total / count, 2).cast("double"))
+    return F.when(count > 0, rounded_ratio(total, count, 1))
 
 
 def date_of_millis(c: str | Column) -> Column:

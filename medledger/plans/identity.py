@@ -3,11 +3,9 @@
 Records are linked through shared blocking keys (a non-NULL SSN, or the same
 birth date with equal normalised first and last names).  Instead of pairing
 the records of a key with each other, every record is connected to its keys
-(a bipartite graph, one edge per record and key), and the smallest record
-label is propagated record -> key -> record until nothing changes.  Each
-round is two grouped minimums with map-side partial aggregation, so a key
-shared by a huge number of records costs no more than its edges.  The label
-table is checkpointed every round to keep the plan short.
+(a bipartite graph, one edge per record and key), and connected components
+are found in that graph, so a key shared by a huge number of records costs no
+more than its edges.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medledger.operators.components import connected_components
 from medledger.plans.silver import Silver
 from medledger.session import run_dir, shared_dir
 from medledger.sources.files import read_table, write_table
@@ -36,19 +35,14 @@ def identity_edges(patients: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node label of each node's component, by min-label propagation."""
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        block_min = edges.join(labels, "node").groupBy("block").agg(F.min("label").alias("bl"))
-        node_min = edges.join(block_min, "block").groupBy("node").agg(F.min("bl").alias("nl"))
-        nxt = labels.join(node_min, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")).checkpoint()
-        changed = nxt.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1)
-        labels = nxt
-        if changed.count() == 0:
-            break
-    return labels
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, label): the smallest record of each record's component.
+
+    Records and keys are the nodes of one graph.  Keys are JSON text, which
+    sorts after every record, so a component is always named by a record.
+    """
+    found = connected_components(edges.select("node", "block")).withColumnRenamed("component", "label")
+    return nodes.select("node").join(found, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
 def patient_identity_resolution(patients: DataFrame, out_path: str | None = None) -> DataFrame:

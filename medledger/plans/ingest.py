@@ -170,7 +170,7 @@ def extract_to_landing(spark: SparkSession, config: DataFrame, audit: DataFrame,
             events.append((run, "SUCCESS", f"extracted {int(stats['n'])} rows of {table}", table, ds))
             return (ds, table, p["loadtype"], int(stats["n"]), run, "SUCCESS", max_wm), events
         except Exception as exc:  # a failed table is reported and the run goes on
-            events.append((run, "ERROR", f"extract of {table} failed: {exc}"[:500], table, ds))
+            events.append((run, "ERROR", f"extract of {table} failed: {exc}", table, ds))
             return None, events
 
     # Tables are independent: their extracts run as concurrent Spark jobs.

@@ -26,6 +26,7 @@ from medledger.functions.columns import date_of_millis, iso_date, is_status, mon
 from medledger.operators.history import current_rows
 from medledger.plans.silver import Silver
 from medledger.session import run_dir, shared_dir
+from medledger.sources.files import read_table, write_table
 
 HS = "hospital_source"
 HELD_OUT_DIGIT = "0"
@@ -78,8 +79,8 @@ def claim_denial_model(spark: SparkSession, claims: DataFrame, model_dir: str) -
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
     model = Pipeline(stages=[*stages, assemble, lr]).fit(train)
     save_model(spark, model, [*DENIAL_CATEGORICAL, *DENIAL_NUMERIC], model_dir)
-    scored = model.transform(test)
-    return scored.select(HS, "srcClaimID", vector_to_array("probability")[1].alias("p_denied"))
+    scored = model.transform(test).select(HS, "srcClaimID", vector_to_array("probability")[1].alias("p_denied"))
+    return read_table(spark, write_table(scored, f"{model_dir}/scores"))
 
 
 # Payment ratio -----------------------------------------------------------------------------------
@@ -109,7 +110,8 @@ def payment_ratio_model(spark: SparkSession, transactions: DataFrame, model_dir:
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.001)
     model = Pipeline(stages=[*stages, assemble, lr]).fit(train)
     save_model(spark, model, [*RATIO_CATEGORICAL, *RATIO_NUMERIC], model_dir)
-    return model.transform(test).select(HS, "srcTransactionID", F.col("prediction").alias("predicted_ratio"))
+    scored = model.transform(test).select(HS, "srcTransactionID", F.col("prediction").alias("predicted_ratio"))
+    return read_table(spark, write_table(scored, f"{model_dir}/scores"))
 
 
 # Utilisation segments ----------------------------------------------------------------------------

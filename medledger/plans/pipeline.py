@@ -21,7 +21,7 @@ from medledger.plans import silver as S
 from medledger.plans.ingest import EVENT_SCHEMA
 from medledger.session import run_dir, shared_dir, use_utc
 from medledger.sources.feeds import read_feed
-from medledger.sources.files import read_table, write_table
+from medledger.sources.files import read_if_there, read_table, write_table
 
 DAILY_RUN = "2024-07-01 05:00:00"
 # The incremental refresh starts from the state of this day and applies the next one.
@@ -192,10 +192,7 @@ class HistoryStore:
         return f"{self.root}/_ledger"
 
     def ledger(self) -> DataFrame | None:
-        try:
-            return read_table(self.spark, self.ledger_path)
-        except Exception:  # no ledger yet: nothing applied
-            return None
+        return read_if_there(self.spark, self.ledger_path)
 
     def last(self):
         led = self.ledger()

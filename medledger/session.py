@@ -31,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
             path = tempfile.mkdtemp(prefix="medledger-ckpt-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir() or path

@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -115,3 +116,13 @@ def refresh_table(df: DataFrame, schema: StructType, path: str, fmt: str = "parq
     if missing or extra:
         raise ValueError(f"columns do not match the table schema: missing {missing}, unexpected {extra}")
     return write_table(df.to(schema), path, fmt=fmt)
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table, or None where none was written yet; any other failure is raised."""
+    try:
+        return read_table(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -22,6 +22,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,17 +36,13 @@ from medledger.plans.gold import payor_claims_summary
 from medledger.plans.pipeline import HistoryStore
 from medledger.plans.silver import silver_claims_load
 from medledger.session import shared_dir
-from medledger.sources.files import NULL_MARK, csv_headers, read_table, text_schema, write_table
+from medledger.sources.files import NULL_MARK, csv_headers, read_if_there, read_table, text_schema, write_table
 
 HS = "hospital_source"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # not written yet
-        return False
+    return read_if_there(spark, path) is not None
 
 
 class VersionedTable:
@@ -188,18 +186,43 @@ def payor_claims_stream_summary(spark: SparkSession, folder: str, out: str, chec
 # Transaction and encounter batches -----------------------------------------------------------------
 
 def batch_file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return rows.select(*schema.fieldNames())  # without the folder's partition columns
 
 
-def txn_stream_history_upsert(spark: SparkSession, folder: str, schema: StructType, out: str,
-                              checkpoint: str) -> DataFrame:
-    store = HistoryStore(spark, f"{out}/transactions_history", C.TRANSACTIONS)
+def _land(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame | None:
+    """Everything that ever arrived on a stream, after adding what is there now.
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        store.apply(C.conform_transactions(batch))
+    A daily batch may come in many files and over several triggers, so jobs
+    that need whole batches read them from here once the triggers are done.
+    A repeated trigger overwrites its own part.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/trigger={batch_id}")
+
+    _run(stream, checkpoint, handle)
+    landed = read_if_there(stream.sparkSession, folder)
+    return landed if landed is None else landed.drop("trigger")
 
-    _run(batch_file_stream(spark, folder, schema, files_per_batch=16), checkpoint, handle)
-    return store.state()
+
+def txn_stream_history_upsert(spark: SparkSession, folder: str, schema: StructType, out: str, checkpoint: str,
+                              files_per_batch: int = 16) -> DataFrame:
+    """Transaction history kept up to date from arriving batches.
+
+    The hospitals deliver on their own, so each has a history store of its own:
+    a late file of one is never taken for a batch that the other has applied.
+    """
+    landed = _land(batch_file_stream(spark, folder, schema, files_per_batch), f"{out}/transactions_landed", checkpoint)
+    states = []
+    for hospital in ("hos_a", "hos_b"):
+        store = HistoryStore(spark, f"{out}/transactions_history/{hospital}", C.TRANSACTIONS)
+        if landed is not None:
+            store.apply(C.conform_transactions(landed).where(F.col(HS) == hospital))
+        states.append(store.state())
+    states = [s for s in states if s is not None]
+    if not states:
+        return spark.createDataFrame([], C.conform_transactions(spark.createDataFrame([], schema)).schema)
+    return reduce(DataFrame.unionByName, states)
 
 
 ENCOUNTER_LATEST_COLUMNS = (
@@ -259,34 +282,36 @@ def daily_billed_stream_windows(spark: SparkSession, folder: str, schema: Struct
     """
     seen, marks = f"{out}/seen_ids", f"{out}/watermark"
     limit = lateness_days * 86_400_000
+    step_key = ["batch_ts", HS]
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select("batch_ts", C.hospital_of().alias(HS), "TransactionID", "ServiceDate", "ModifiedDate",
+    def fold(landed: DataFrame) -> None:
+        rows = landed.select("batch_ts", C.hospital_of().alias(HS), "TransactionID", "ServiceDate", "ModifiedDate",
                             "Amount")
-        prev, commit_no, totals = None, 0, None
-        if _exists(spark, marks):
-            done = read_table(spark, marks)
-            rows = rows.join(done.select("batch_ts"), "batch_ts", "left_anti")
+        commit_no, totals = 0, None
+        done = read_if_there(spark, marks)
+        if done is not None:
+            rows = rows.join(done.select(*step_key), step_key, "left_anti")
             last = done.orderBy(F.col("commit_no").desc()).first()
-            prev, commit_no, totals = done.agg(F.max("max_service")).first()[0], last["commit_no"], last["totals"]
+            commit_no, totals = last["commit_no"], last["totals"]
         rows = rows.checkpoint()
-        steps = rows.groupBy("batch_ts").agg(F.max("ServiceDate").alias("max_service"))
+        steps = rows.groupBy(*step_key).agg(F.max("ServiceDate").alias("max_service"))
         if steps.isEmpty():
             return
-        earlier = Window.orderBy("batch_ts").rowsBetween(Window.unboundedPreceding, -1)
-        steps = steps.withColumn("wm", F.max("max_service").over(earlier))
-        if prev is not None:
-            steps = steps.withColumn("wm", F.greatest(F.coalesce("wm", F.lit(prev)), F.lit(prev)))
+        steps = steps.withColumn("new", F.lit(True))
+        if done is not None:
+            steps = steps.unionByName(done.select(*step_key, "max_service", F.lit(False).alias("new")))
+        earlier = Window.orderBy(F.unix_micros("batch_ts")).rangeBetween(Window.unboundedPreceding, -1)
+        steps = steps.withColumn("wm", F.max("max_service").over(earlier)).where("new").drop("new").checkpoint()
         valid = rows.where(F.col("TransactionID").isNotNull() & F.col(HS).isNotNull()
                            & F.col("ServiceDate").isNotNull())
         w = Window.partitionBy(HS, "TransactionID").orderBy(
             F.col("batch_ts"), F.col("ModifiedDate").desc_nulls_last(), F.col("Amount").desc_nulls_last())
         first = valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        if _exists(spark, seen):
+        if done is not None:
             # ids of committed steps only: rows left by an attempt that failed before its commit do not count
-            known = read_table(spark, seen).join(done.select("batch_ts"), "batch_ts", "left_semi")
+            known = read_table(spark, seen).join(done.select(*step_key), step_key, "left_semi")
             first = first.join(known.select(HS, "TransactionID"), [HS, "TransactionID"], "left_anti")
-        first = first.join(steps.select("batch_ts", "wm"), "batch_ts").checkpoint()
+        first = first.join(steps.select(*step_key, "wm"), step_key).checkpoint()
         kept = first.where(F.col("wm").isNull() | (F.col("ServiceDate") >= F.col("wm") - F.lit(limit)))
         day = kept.groupBy(HS, date_of_millis("ServiceDate").alias("service_day")).agg(
             F.count(F.lit(1)).alias("transactions"), F.sum(money("Amount")).alias("billed"))
@@ -298,10 +323,12 @@ def daily_billed_stream_windows(spark: SparkSession, folder: str, schema: Struct
         new_totals = write_table(day, f"{out}/day_totals/c{commit_no:06d}")
         first.select("batch_ts", HS, "TransactionID").write.mode("append").parquet(seen)
         # The watermark rows are the commit: they name the totals version and mark the steps as done.
-        steps.select("batch_ts", "max_service", F.lit(commit_no).cast("long").alias("commit_no"),
+        steps.select(*step_key, "max_service", F.lit(commit_no).cast("long").alias("commit_no"),
                      F.lit(new_totals).alias("totals")).write.mode("append").parquet(marks)
 
-    _run(batch_file_stream(spark, folder, schema, files_per_batch), checkpoint, handle)
+    landed = _land(batch_file_stream(spark, folder, schema, files_per_batch), f"{out}/landed", checkpoint)
+    if landed is not None:
+        fold(landed)
     done = read_table(spark, marks)
     wm = done.agg(F.max("max_service")).first()[0]
     t = read_table(spark, done.orderBy(F.col("commit_no").desc()).first()["totals"])

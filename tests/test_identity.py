@@ -48,3 +48,13 @@ def test_person_index_matches_union_find(spark, sf001):
            for r in patient_identity_resolution(patients).collect()}
     assert got == want
     assert any(m > 1 for _, m in got.values())
+
+
+def test_long_chain_of_records_is_one_person(spark):
+    # Invented edges: record k shares a key with record k + 1.
+    from medledger.plans.identity import connected_labels
+
+    nodes = spark.createDataFrame([(f"hos_a:{k:04d}",) for k in range(300)], "node string")
+    edges = spark.createDataFrame([(f"hos_a:{k + d:04d}", f'{{"k":{k}}}') for k in range(299) for d in (0, 1)],
+                                  "node string, block string")
+    assert {r.label for r in connected_labels(nodes, edges).collect()} == {"hos_a:0000"}
