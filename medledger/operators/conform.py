@@ -38,6 +38,8 @@ class EntitySpec:
     required: tuple[str, ...]
     tracked: tuple[str, ...]
     version_col: str
+    #: Whether a lower value of the version column marks an older row.
+    ordered: bool = True
 
 
 PATIENTS = EntitySpec(
@@ -126,6 +128,7 @@ CPTCODES = EntitySpec(
     required=("CPT_Codes", "Code_Status"),
     tracked=("Procedure_Code_Category", "Procedure_Code_Descriptions", "Code_Status", "is_quarantined"),
     version_col="Procedure_Code_Descriptions",
+    ordered=False,
 )
 
 

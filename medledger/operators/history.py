@@ -61,7 +61,7 @@ def advance_history(spec: EntitySpec, batches: DataFrame, state: DataFrame | Non
     ``batches`` holds conformed rows plus ``run_col``, the run time of the
     batch each row came in.  ``state`` is the previous history (or None for
     an empty table); only runs after those already in it should be passed
-    (:class:`medledger.plans.pipeline.HistoryStore` keeps that ledger).
+    (:class:`medledger.plans.store.HistoryStore` keeps that ledger).
     """
     if spec.version_col not in spec.tracked:
         raise ValueError(f"{spec.name}: the version column must be tracked for the closed form")
@@ -108,11 +108,7 @@ def advance_history(spec: EntitySpec, batches: DataFrame, state: DataFrame | Non
         next_run.isNull().alias("is_current"),
     )
 
-    inserted_nulls = null_rows
-    if state is not None:
-        existing = state.where(key.isNull()).select(*cols).distinct()
-        same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in cols])
-        inserted_nulls = inserted_nulls.alias("n").join(existing.alias("e"), same, "left_anti")
+    inserted_nulls = null_rows if state is None else unseen(null_rows, state.where(key.isNull()), cols)
     inserted_nulls = inserted_nulls.select(
         *cols, "inserted_date", F.lit(None).cast("timestamp").alias("modified_date"), F.lit(True).alias("is_current")
     )
@@ -123,6 +119,12 @@ def advance_history(spec: EntitySpec, batches: DataFrame, state: DataFrame | Non
     return out
 
 
+def unseen(rows: DataFrame, known: DataFrame, cols: list[str]) -> DataFrame:
+    """The rows that no known row equals, NULL-safely, in ``cols``."""
+    same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in cols])
+    return rows.alias("n").join(known.select(*cols).distinct().alias("e"), same, "left_anti")
+
+
 def load_once(spec: EntitySpec, rows: DataFrame, run_ts) -> DataFrame:
     """First load of an empty history in one run: one current row per non-NULL key.
 
@@ -142,6 +144,37 @@ def load_once(spec: EntitySpec, rows: DataFrame, run_ts) -> DataFrame:
     )
 
 
+def merge_delivery(spec: EntitySpec, rows: DataFrame, state: DataFrame | None, run_ts) -> DataFrame:
+    """Next history state after one delivery of a file feed, applied at ``run_ts``.
+
+    Per key the delivery's greatest row becomes the current version if the key
+    has none, or if it differs from the current one in a tracked column and is
+    not older.  Where the entity's versions have no order, the later delivery
+    wins.  Keys missing from the delivery stay current.
+    """
+    fresh = load_once(spec, rows, run_ts)
+    if state is None:
+        return fresh
+    cols = list(spec.columns)
+    key, whole = F.col(spec.key), F.struct(*cols, *HISTORY_COLUMNS)
+    stored = state.where(F.col("is_current") & key.isNotNull()).select(key.alias("_k"), whole.alias("old"))
+    given = fresh.where(key.isNotNull()).select(key.alias("_k"), whole.alias("new"))
+    old, new = F.col("old"), F.col("new")
+    replaces = reduce(lambda a, b: a | b, [~old[c].eqNullSafe(new[c]) for c in spec.tracked])
+    if spec.ordered:
+        replaces &= old[spec.version_col].isNull() | F.coalesce(
+            new[spec.version_col] >= old[spec.version_col], F.lit(False))
+    accepted = new.isNotNull() & (old.isNull() | replaces)
+    kept = F.struct(
+        *[old[c].alias(c) for c in (*cols, "inserted_date")],
+        F.when(accepted, F.lit(run_ts).cast("timestamp")).alias("modified_date"), (~accepted).alias("is_current"))
+    versions = stored.join(given, "_k", "full").select(F.explode(F.array_compact(F.array(
+        F.when(old.isNotNull(), kept), F.when(accepted, new)))).alias("row")).select("row.*")
+    return (state.where(~F.col("is_current") | key.isNull()).select(*cols, *HISTORY_COLUMNS)
+            .unionByName(versions)
+            .unionByName(unseen(fresh.where(key.isNull()), state.where(key.isNull()), cols)))
+
+
 def current_rows(history: DataFrame, valid_only: bool = True) -> DataFrame:
     """Open versions; by default without quarantined rows."""
     cond = F.col("is_current")

@@ -26,6 +26,8 @@ from medledger.functions.columns import (
 from medledger.operators.history import current_rows
 from medledger.plans import silver as S
 from medledger.plans.silver import Silver
+from medledger.session import run_dir
+from medledger.sources.files import read_table, write_table
 
 HS = "hospital_source"
 
@@ -155,7 +157,7 @@ def patient_history_reference(patients: DataFrame, encounters: DataFrame, transa
     )
     counts = [F.coalesce(F.col(f"{n}_rows"), F.lit(0)).alias(f"{n}_rows") for n in ("encounter", "transaction", "claim")]
     out = out.select("PatientKey", "srcPatientID", HS, "inserted_date", "is_current", *counts)
-    one = F.lit(1)
+    one = F.lit(1).cast("decimal(19,0)")  # the product of three row counts can pass 64 bits
     return out.withColumn(
         "trail_rows",
         F.greatest(F.col("encounter_rows"), one) * F.greatest(F.col("transaction_rows"), one)
@@ -238,7 +240,7 @@ def provider_performance_reference(providers: DataFrame, encounters: DataFrame,
         F.sum(F.when(F.col("srcClaimID").isNotNull(), F.col("approved"))).alias("n_approved"),
     )
     m = F.col("wProviderID")
-    one = F.lit(1)
+    one = F.lit(1).cast("decimal(19,0)")  # products of row counts can pass 64 bits
     weight = F.greatest(F.coalesce(F.col("e_rows"), one), one) * F.greatest(F.coalesce(F.col("c_rows"), one), one)
     out = (
         groups.join(enc, m == F.col("e_pid"), "left").join(txn, m == F.col("t_pid"), "left")
@@ -427,9 +429,15 @@ def payor_claims_summary_reference(claims: DataFrame) -> DataFrame:
 
 # Jobs over a feed folder -------------------------------------------------------------------------
 
-def provider_charge_summary_job(spark: SparkSession, root: str) -> DataFrame:
+def _written(report: DataFrame, mart: str | None) -> DataFrame:
+    """Overwrite the mart at that path (by default a new one) and return what was written."""
+    spark = report.sparkSession
+    return read_table(spark, write_table(report, mart or run_dir(spark, "mart")))
+
+
+def provider_charge_summary_job(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     s = Silver(spark, root)
-    return provider_charge_summary(s.providers, s.departments, s.transactions)
+    return _written(provider_charge_summary(s.providers, s.departments, s.transactions), mart)
 
 
 def provider_charge_summary_reference_job(spark: SparkSession, root: str) -> DataFrame:
@@ -437,9 +445,9 @@ def provider_charge_summary_reference_job(spark: SparkSession, root: str) -> Dat
     return provider_charge_summary_reference(s.providers, s.departments, s.transactions)
 
 
-def patient_history_job(spark: SparkSession, root: str) -> DataFrame:
+def patient_history_job(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     s = Silver(spark, root)
-    return patient_history(s.patients, s.encounters, s.transactions, s.claims)
+    return _written(patient_history(s.patients, s.encounters, s.transactions, s.claims), mart)
 
 
 def patient_history_reference_job(spark: SparkSession, root: str) -> DataFrame:
@@ -447,9 +455,9 @@ def patient_history_reference_job(spark: SparkSession, root: str) -> DataFrame:
     return patient_history_reference(s.patients, s.encounters, s.transactions, s.claims)
 
 
-def provider_performance_summary_job(spark: SparkSession, root: str) -> DataFrame:
+def provider_performance_summary_job(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     s = Silver(spark, root)
-    return provider_performance_summary(s.providers, s.encounters, s.transactions, s.claims)
+    return _written(provider_performance_summary(s.providers, s.encounters, s.transactions, s.claims), mart)
 
 
 def provider_performance_reference_job(spark: SparkSession, root: str) -> DataFrame:
@@ -457,9 +465,9 @@ def provider_performance_reference_job(spark: SparkSession, root: str) -> DataFr
     return provider_performance_reference(s.providers, s.encounters, s.transactions, s.claims)
 
 
-def department_performance_summary_job(spark: SparkSession, root: str) -> DataFrame:
+def department_performance_summary_job(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     s = Silver(spark, root)
-    return department_performance_summary(s.departments, s.encounters, s.transactions)
+    return _written(department_performance_summary(s.departments, s.encounters, s.transactions), mart)
 
 
 def department_performance_reference_job(spark: SparkSession, root: str) -> DataFrame:
@@ -467,9 +475,9 @@ def department_performance_reference_job(spark: SparkSession, root: str) -> Data
     return department_performance_reference(s.departments, s.encounters, s.transactions)
 
 
-def financial_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+def financial_metrics_job(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
     s = Silver(spark, root)
-    return financial_metrics(s.transactions, s.claims)
+    return _written(financial_metrics(s.transactions, s.claims), mart)
 
 
 def financial_metrics_reference_job(spark: SparkSession, root: str) -> DataFrame:
@@ -477,8 +485,8 @@ def financial_metrics_reference_job(spark: SparkSession, root: str) -> DataFrame
     return financial_metrics_reference(s.transactions, s.claims)
 
 
-def payor_claims_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return payor_claims_summary(Silver(spark, root).claims)
+def payor_claims_summary_job(spark: SparkSession, root: str, mart: str | None = None) -> DataFrame:
+    return _written(payor_claims_summary(Silver(spark, root).claims), mart)
 
 
 def payor_claims_summary_reference_job(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ manifest, so a run that stops half way is never seen.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,9 +20,10 @@ from medledger.plans import bronze as B
 from medledger.plans import gold as G
 from medledger.plans import silver as S
 from medledger.plans.ingest import EVENT_SCHEMA
-from medledger.session import run_dir, shared_dir, use_utc
+from medledger.plans.store import HISTORIES, HistoryStore, Release
+from medledger.session import run_dir, use_utc
 from medledger.sources.feeds import read_feed
-from medledger.sources.files import read_if_there, read_table, write_table
+from medledger.sources.files import read_table, write_table
 
 DAILY_RUN = "2024-07-01 05:00:00"
 # The incremental refresh starts from the state of this day and applies the next one.
@@ -32,32 +34,64 @@ RESTART_STOP_DAY = "2024-03-31"
 RESTART_FROM_DAY = "2024-03-25"
 
 
-def daily_load_to_gold(spark: SparkSession, root: str, out_dir: str, run_ts: str = DAILY_RUN,
-                       parallel_writes: int = 4) -> DataFrame:
-    """One daily run from feeds and files through silver to all six gold marts.
+def write_all(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
+              parallel: int = 4) -> tuple[dict[str, DataFrame], list[tuple[str, str, None, int]]]:
+    """Write tables that do not depend on each other as concurrent jobs.
 
-    Tables of one layer do not depend on each other, so their writes are
-    submitted as concurrent Spark jobs (``parallel_writes`` at a time); each
-    layer reads the previous one back from its written files.  Returns the
-    manifest: one row per written table with its row count.
+    Returns them read back, and (name, path, no version, rows) of each for a manifest.
     """
-    use_utc(spark)
-    run = f"{out_dir.rstrip('/')}/run"
-    written: dict[str, tuple[str, int]] = {}
-
-    def put(name: str, df: DataFrame) -> tuple[str, int]:
+    def put(item: tuple[str, DataFrame]) -> tuple[str, str, None, int]:
+        name, df = item
         # The row count is observed during the write, so no second pass reads the table back.
         obs = Observation(f"rows_{name}")
-        path = write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{run}/{name}")
-        return path, int(obs.get["n"])
+        path = write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{folder}/{name}")
+        return name, path, None, int(obs.get["n"])
 
-    def put_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            done = dict(zip(tables, pool.map(lambda kv: put(*kv), tables.items())))
-        written.update(done)
-        return {name: read_table(spark, path) for name, (path, _) in done.items()}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        done = list(pool.map(put, tables.items()))
+    return {name: read_table(spark, path) for name, path, *_ in done}, done
 
-    first = put_all({
+
+def gold_marts(silver: Callable[[str], DataFrame], claims: str) -> dict[str, DataFrame]:
+    """The six marts over silver tables given by name."""
+    providers, departments = silver("silver_providers"), silver("silver_departments")
+    patients, encounters = silver("silver_patients_history"), silver("silver_encounters_history")
+    transactions, claim_rows = silver("silver_transactions_history"), silver(claims)
+    return {
+        "provider_charge_summary": G.provider_charge_summary(providers, departments, transactions),
+        "patient_history": G.patient_history(patients, encounters, transactions, claim_rows),
+        "provider_performance_summary": G.provider_performance_summary(providers, encounters, transactions, claim_rows),
+        "department_performance_summary": G.department_performance_summary(departments, encounters, transactions),
+        "financial_metrics": G.financial_metrics(transactions, claim_rows),
+        "payor_claims_summary": G.payor_claims_summary(claim_rows),
+    }
+
+
+def record_run(manifest: DataFrame, out_dir: str) -> None:
+    """Append a published run to the load ledger and the run events."""
+    events = manifest.select(
+        F.col("run_ts").alias("event_time"), F.lit("SUCCESS").alias("event_type"),
+        F.concat(F.lit("wrote "), F.col("row_count").cast("string"), F.lit(" rows")).alias("event_message"),
+        F.col("table_name").alias("event_table"), F.lit(None).cast("string").alias("datasource"))
+    write_table(events.select(*EVENT_SCHEMA.names), f"{out_dir}/ledger/run_events", mode="append")
+    audit = manifest.select(
+        F.lit("pipeline").alias("datasource"), F.col("table_name").alias("tablename"), F.lit("full").alias("loadtype"),
+        F.col("row_count").alias("recordcount"), F.col("run_ts").alias("loadtimestamp"),
+        F.lit("SUCCESS").alias("status"), F.lit(None).cast("timestamp").alias("max_watermark"))
+    write_table(audit, f"{out_dir}/ledger/load_audit", mode="append")
+
+
+def daily_load_to_gold(spark: SparkSession, root: str, out_dir: str, run_ts: str = DAILY_RUN) -> DataFrame:
+    """One run from feeds and files through silver to all six gold marts.
+
+    Each layer reads the previous one back from its written files, and the run
+    is published as a whole.  Returns one row per written table with its row
+    count.
+    """
+    use_utc(spark)
+    release = Release(spark, out_dir)
+    folder = release.new_folder()
+    tables, first = write_all(spark, folder, {
         "claims_to_bronze": B.claims_to_bronze(read_feed(spark, root, "claim_feed")),
         "cpt_to_bronze": B.cpt_to_bronze(read_feed(spark, root, "cpt_feed")),
         "silver_providers": S.silver_providers(read_feed(spark, root, "provider_feed")),
@@ -66,44 +100,97 @@ def daily_load_to_gold(spark: SparkSession, root: str, out_dir: str, run_ts: str
         "silver_encounters_history": advance_history(C.ENCOUNTERS, S.encounter_batches(spark, root)),
         "silver_transactions_history": advance_history(C.TRANSACTIONS, S.transaction_batches(spark, root)),
     })
-    second = put_all({
-        "silver_claims_load": S.silver_claims_load(first["claims_to_bronze"], run_ts),
-        "silver_cptcodes_load": S.silver_cptcodes_load(first["cpt_to_bronze"], run_ts),
-    })
-    providers, departments = first["silver_providers"], first["silver_departments"]
-    patients, encounters = first["silver_patients_history"], first["silver_encounters_history"]
-    transactions, claims = first["silver_transactions_history"], second["silver_claims_load"]
-    put_all({
-        "provider_charge_summary": G.provider_charge_summary(providers, departments, transactions),
-        "patient_history": G.patient_history(patients, encounters, transactions, claims),
-        "provider_performance_summary": G.provider_performance_summary(providers, encounters, transactions, claims),
-        "department_performance_summary": G.department_performance_summary(departments, encounters, transactions),
-        "financial_metrics": G.financial_metrics(transactions, claims),
-        "payor_claims_summary": G.payor_claims_summary(claims),
+    loads, second = write_all(spark, folder, {
+        "silver_claims_load": S.silver_claims_load(tables["claims_to_bronze"], run_ts),
+        "silver_cptcodes_load": S.silver_cptcodes_load(tables["cpt_to_bronze"], run_ts),
     })
-
-    manifest = spark.createDataFrame([(n, p, c) for n, (p, c) in written.items()],
-                                     "table_name string, path string, row_count long")
-    write_table(manifest.withColumn("run_ts", F.lit(run_ts).cast("timestamp")), f"{out_dir}/manifest")
-
-    events = spark.createDataFrame([], EVENT_SCHEMA).unionByName(
-        read_table(spark, f"{out_dir}/manifest").select(
-            F.col("run_ts").alias("event_time"), F.lit("SUCCESS").alias("event_type"),
-            F.concat(F.lit("wrote "), F.col("row_count").cast("string"), F.lit(" rows")).alias("event_message"),
-            F.col("table_name").alias("event_table"), F.lit(None).cast("string").alias("datasource")))
-    write_table(events, f"{out_dir}/ledger/run_events", mode="append")
-    audit = read_table(spark, f"{out_dir}/manifest").select(
-        F.lit("pipeline").alias("datasource"), F.col("table_name").alias("tablename"), F.lit("full").alias("loadtype"),
-        F.col("row_count").alias("recordcount"), F.col("run_ts").alias("loadtimestamp"),
-        F.lit("SUCCESS").alias("status"), F.lit(None).cast("timestamp").alias("max_watermark"))
-    write_table(audit, f"{out_dir}/ledger/load_audit", mode="append")
-    return read_table(spark, f"{out_dir}/manifest").select("table_name", "row_count")
+    _, third = write_all(spark, folder, gold_marts((tables | loads).__getitem__, "silver_claims_load"))
+    manifest = release.publish([*first, *second, *third], run_ts)
+    record_run(manifest, out_dir)
+    return manifest.select("table_name", "row_count")
 
 
 def daily_load_to_gold_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_load_to_gold(spark, root, run_dir(spark, "daily"))
 
 
+# Daily run on stored silver ----------------------------------------------------------------------------
+
+BATCH_FEEDS = {
+    "silver_patients_history": S.patient_batches,
+    "silver_encounters_history": S.encounter_batches,
+    "silver_transactions_history": S.transaction_batches,
+}
+FILE_FEEDS = {"claims_history_merge": S.claim_delivery, "cptcodes_history_merge": S.code_delivery}
+
+
+def update_histories(spark: SparkSession, out_dir: str, batches: dict[str, DataFrame], deliveries: dict[str, DataFrame],
+                     run_ts: str) -> list[tuple[str, str, int, int]]:
+    """Apply new batches and merge file deliveries into the stored histories, as concurrent jobs.
+
+    Returns (name, path, version, rows) of each for a manifest.
+    """
+    def update(name: str) -> tuple[str, str, int, int]:
+        store = HistoryStore(spark, f"{out_dir}/histories/{name}", HISTORIES[name])
+        state = store.apply(batches[name]) if name in batches else store.merge(deliveries[name], run_ts)
+        return name, store.root, store.last()["version"], state.count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return list(pool.map(update, [*batches, *deliveries]))
+
+
+def seed_silver(spark: SparkSession, root: str, out_dir: str, before: str, run_ts: str = DAILY_RUN) -> None:
+    """Store and publish the histories of all batches before a time, and of the first file deliveries."""
+    use_utc(spark)
+    early = F.col("batch_ts") < F.lit(before).cast("timestamp")
+    Release(spark, out_dir).publish(update_histories(
+        spark, out_dir, {name: read(spark, root).where(early) for name, read in BATCH_FEEDS.items()},
+        {name: read(spark, root) for name, read in FILE_FEEDS.items()}, run_ts), run_ts)
+
+
+def run_on_stored_silver(spark: SparkSession, root: str, out_dir: str, run_ts: str = S.NEXT_DELIVERY_RUN) -> DataFrame:
+    """Merge what is new into the stored silver, rebuild the gold marts from it, and publish all together.
+
+    Batches already applied are skipped by the histories' ledgers.  Returns one
+    row per table with its rows; for histories also the stored versions before
+    the run, those added, and those closed.
+    """
+    use_utc(spark)
+    release = Release(spark, out_dir)
+    before = release.tables()
+    histories = update_histories(
+        spark, out_dir, {name: read(spark, root) for name, read in BATCH_FEEDS.items()},
+        {name: read(spark, root, feed) for (name, read), feed in zip(
+            FILE_FEEDS.items(), ("claim_update_feed", "cpt_update_feed"), strict=True)}, run_ts)
+    states = {name: HistoryStore(spark, path, HISTORIES[name]).state(version) for name, path, version, _ in histories}
+    folder = release.new_folder()
+    snapshots, first = write_all(spark, folder, {
+        "silver_providers": S.silver_providers(read_feed(spark, root, "provider_feed")),
+        "silver_departments": S.silver_departments(read_feed(spark, root, "dept_feed")),
+    })
+    _, second = write_all(spark, folder, gold_marts((states | snapshots).__getitem__, "claims_history_merge"))
+
+    def closed(name: str, version: int) -> int:
+        return HistoryStore(spark, f"{out_dir}/histories/{name}", HISTORIES[name]).state(version).where("not is_current").count()
+
+    report = []
+    for name, _, version, rows in histories:
+        old = before.get(name)
+        was, gone = (old.row_count, closed(name, old.version)) if old else (0, 0)
+        report.append((name, was, rows - was, closed(name, version) - gone, rows))
+    report += [(name, None, None, None, rows) for name, _, _, rows in first + second]
+    manifest = release.publish([*histories, *first, *second], run_ts)
+    record_run(manifest, out_dir)
+    return spark.createDataFrame(report, "table_name string, rows_before long, inserted long, closed long, rows_after long")
+
+
+def daily_run_on_stored_silver_job(spark: SparkSession, root: str) -> DataFrame:
+    """The run of the last landed day on the silver stored until the day before."""
+    out_dir = run_dir(spark, "stored-silver")
+    seed_silver(spark, root, out_dir, REFRESH_DAY)
+    return run_on_stored_silver(spark, root, out_dir)
+
+
 # Incremental department refresh ----------------------------------------------------------------------
 
 def _changed_pairs(history: DataFrame, dept_col: str, run) -> DataFrame:
@@ -171,81 +258,6 @@ def gold_incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Resumable history -----------------------------------------------------------------------------------
 
-class HistoryStore:
-    """A history table kept as append-only steps, each split into closed and current rows.
-
-    Each applied step writes the next state's rows once, partitioned by
-    ``is_current`` (``steps/step=N/is_current=...``).  Closed versions never
-    change, so the whole history is the closed rows of every committed step
-    plus the current rows of the last one; a step reads and shuffles only
-    current rows and the new batches, however long the history grows.  A
-    ledger row naming the step and the last applied batch is appended last
-    and is the commit: readers ignore steps without one, a retried step
-    overwrites its own folder, and a restart skips batches already applied.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, spec: C.EntitySpec):
-        self.spark, self.root, self.spec = spark, root.rstrip("/"), spec
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/_ledger"
-
-    def ledger(self) -> DataFrame | None:
-        return read_if_there(self.spark, self.ledger_path)
-
-    def last(self):
-        led = self.ledger()
-        return None if led is None else led.orderBy(F.col("version").desc()).first()
-
-    def _rows(self, last, current_only: bool) -> DataFrame:
-        # Partition values read back as text; is_current is cast back to a boolean.
-        steps = read_table(self.spark, f"{self.root}/steps").withColumn(
-            "is_current", F.col("is_current").cast("boolean"))
-        step = F.col("step").cast("long")
-        cond = (step == F.lit(last["version"])) & F.col("is_current")
-        if not current_only:
-            cond = cond | ((step <= F.lit(last["version"])) & ~F.col("is_current"))
-        return steps.where(cond).select(*self.spec.columns, *C.HISTORY_COLUMNS)
-
-    def current(self) -> DataFrame | None:
-        last = self.last()
-        return None if last is None else self._rows(last, current_only=True)
-
-    def state(self) -> DataFrame | None:
-        """The whole history: committed closed versions and the current set."""
-        last = self.last()
-        return None if last is None else self._rows(last, current_only=False)
-
-    def apply(self, batches: DataFrame, run_col: str = "batch_ts", per_batch: bool = False) -> DataFrame:
-        """Apply the batches not yet applied; returns the whole new history.
-
-        By default all pending batches are one step (one closed-form pass).
-        With ``per_batch`` each batch is its own committed step, so the
-        state after every batch is persisted and a restart can resume from
-        any of them.
-        """
-        if per_batch:
-            last = self.last()
-            pending = batches if last is None else batches.where(F.col(run_col) > F.lit(last["applied_through"]))
-            for (run,) in sorted(pending.select(run_col).distinct().collect()):
-                self.apply(pending.where(F.col(run_col) == F.lit(run)), run_col)
-            return self.state()
-        last = self.last()
-        pending = batches
-        if last is not None:
-            pending = batches.where(F.col(run_col) > F.lit(last["applied_through"]))
-        through = pending.agg(F.max(run_col)).first()[0]
-        if through is None:
-            return self.state()
-        version = 1 if last is None else last["version"] + 1
-        nxt = advance_history(self.spec, pending, self.current(), run_col)
-        write_table(nxt, f"{self.root}/steps/step={version}", partition_by=["is_current"])
-        entry = self.spark.createDataFrame([(version, through)], "version long, applied_through timestamp")
-        write_table(entry, self.ledger_path, mode="append")
-        return self.state()
-
-
 def silver_history_restart(spark: SparkSession, root: str, work: str, stop_day: str = RESTART_STOP_DAY,
                            from_day: str = RESTART_FROM_DAY) -> DataFrame:
     """Replay patient batches up to ``stop_day``, then restart from ``from_day`` to the end."""

@@ -5,28 +5,45 @@ Patients, encounters and transactions keep type-2 history: the backfill
 replays every landed batch in ``batch_ts`` order as one Spark job (see
 :mod:`medledger.operators.history`), and a daily run applies the new day's
 batches to yesterday's state with the same function.  Claims and procedure
-codes load from their files in one run.
+codes load from their files: a first load, then one merge per delivery.
+
+The load jobs write their tables and return what was written; without a
+``store`` path they take a new folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from medledger.functions.columns import any_null, source_key
 from medledger.operators import conform as C
 from medledger.operators.history import advance_history, load_once, reference_merge
 from medledger.plans.bronze import cpt_to_bronze, tagged_claims
+from medledger.plans.store import HistoryStore, Release
+from medledger.session import run_dir
 from medledger.sources.feeds import read_feed
+from medledger.sources.files import read_table, refresh_table
 
 # Run time of the one-run loads of the claim and code files.
 FILE_LOAD_RUN = "2024-07-01 05:00:00"
+# Run time of the merge of the next delivery of both.
+NEXT_DELIVERY_RUN = "2024-08-01 05:00:00"
+# Session setting that names the folder of a published silver release for reports to read.
+RELEASE_SETTING = "spark.medledger.silver"
 
 PROVIDER_COLUMNS = (
     "NPI", "Specialization", "DeptID", "LastName", "FirstName", "src_ProviderID", "hospital_source", "ProviderID",
     "is_quarantined",
 )
 DEPARTMENT_COLUMNS = ("srcDeptID", "Name", "hospital_source", "DeptID", "is_quarantined")
+PROVIDER_SCHEMA = (
+    "NPI long, Specialization string, DeptID string, LastName string, FirstName string, src_ProviderID string, "
+    "hospital_source string, ProviderID string, is_quarantined boolean")
+DEPARTMENT_SCHEMA = "srcDeptID string, Name string, hospital_source string, DeptID string, is_quarantined boolean"
 
 
 def not_header_row(column: str = "DeptID"):
@@ -79,36 +96,70 @@ def silver_cptcodes_load(bronze_cpt: DataFrame, run_ts=FILE_LOAD_RUN) -> DataFra
     return load_once(C.CPTCODES, C.conform_cptcodes(bronze_cpt), run_ts)
 
 
+def claim_delivery(spark: SparkSession, root: str, feed: str = "claim_feed") -> DataFrame:
+    """Conformed claims of one delivery.
+
+    Exact repeats need no pass of their own: the pick per key ignores them.
+    """
+    return C.conform_claims(tagged_claims(read_feed(spark, root, feed)))
+
+
+def code_delivery(spark: SparkSession, root: str, feed: str = "cpt_feed") -> DataFrame:
+    return C.conform_cptcodes(cpt_to_bronze(read_feed(spark, root, feed)))
+
+
 # Jobs over a feed folder -------------------------------------------------------------------------
 
-def silver_providers_job(spark: SparkSession, root: str) -> DataFrame:
-    return silver_providers(read_feed(spark, root, "provider_feed"))
+def _refreshed(spark: SparkSession, df: DataFrame, schema: str, path: str) -> DataFrame:
+    return read_table(spark, refresh_table(df, StructType.fromDDL(schema), path))
+
 
+def silver_providers_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _refreshed(spark, silver_providers(read_feed(spark, root, "provider_feed")), PROVIDER_SCHEMA,
+                      store or run_dir(spark, "silver-providers"))
 
-def silver_departments_job(spark: SparkSession, root: str) -> DataFrame:
-    return silver_departments(read_feed(spark, root, "dept_feed"))
 
+def silver_departments_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _refreshed(spark, silver_departments(read_feed(spark, root, "dept_feed")), DEPARTMENT_SCHEMA,
+                      store or run_dir(spark, "silver-departments"))
 
-def silver_patients_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return advance_history(C.PATIENTS, patient_batches(spark, root))
 
+def _history(spark: SparkSession, spec: C.EntitySpec, store: str | None) -> HistoryStore:
+    return HistoryStore(spark, store or run_dir(spark, f"{spec.name}-history"), spec)
 
-def silver_encounters_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return advance_history(C.ENCOUNTERS, encounter_batches(spark, root))
 
+def silver_patients_history_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _history(spark, C.PATIENTS, store).apply(patient_batches(spark, root))
 
-def silver_transactions_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return advance_history(C.TRANSACTIONS, transaction_batches(spark, root))
 
+def silver_encounters_history_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _history(spark, C.ENCOUNTERS, store).apply(encounter_batches(spark, root))
 
-def silver_claims_load_job(spark: SparkSession, root: str) -> DataFrame:
-    # Tagged file rows go straight to the per-key pick; bronze's exact-repeat removal
-    # would change nothing there, so only rows without a key are de-duplicated.
-    return silver_claims_load(tagged_claims(read_feed(spark, root, "claim_feed")))
 
+def silver_transactions_history_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _history(spark, C.TRANSACTIONS, store).apply(transaction_batches(spark, root))
 
-def silver_cptcodes_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return silver_cptcodes_load(cpt_to_bronze(read_feed(spark, root, "cpt_feed")))
+
+def silver_claims_load_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _history(spark, C.CLAIMS, store).merge(claim_delivery(spark, root), FILE_LOAD_RUN)
+
+
+def silver_cptcodes_load_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _history(spark, C.CPTCODES, store).merge(code_delivery(spark, root), FILE_LOAD_RUN)
+
+
+def claims_history_merge_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Claims history after the next month's files: changed versions closed, their successors added."""
+    history = _history(spark, C.CLAIMS, store)
+    history.merge(claim_delivery(spark, root), FILE_LOAD_RUN)
+    return history.merge(claim_delivery(spark, root, "claim_update_feed"), NEXT_DELIVERY_RUN)
+
+
+def cptcodes_history_merge_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Code history after the next release of the file; replaced descriptions and statuses stay as closed rows."""
+    history = _history(spark, C.CPTCODES, store)
+    history.merge(code_delivery(spark, root), FILE_LOAD_RUN)
+    return history.merge(code_delivery(spark, root, "cpt_update_feed"), NEXT_DELIVERY_RUN)
 
 
 def silver_history_reference_merge_job(spark: SparkSession, root: str) -> DataFrame:
@@ -117,44 +168,56 @@ def silver_history_reference_merge_job(spark: SparkSession, root: str) -> DataFr
 
 
 class Silver:
-    """The silver tables of one feed folder, built lazily and shared by the marts."""
+    """The silver tables that reports read.
+
+    They come from the published release in ``release`` (by default the folder
+    that the session setting ``spark.medledger.silver`` names).  Without one
+    they are built from the feed folder, lazily and once for all marts.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, release: str | None = None):
         self.spark, self.root = spark, root
+        folder = release or spark.conf.get(RELEASE_SETTING, None)
+        self._release = Release(spark, folder) if folder else None
         self._cache: dict[str, DataFrame] = {}
 
-    def _get(self, name, build):
+    def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = build()
+            self._cache[name] = self._release.read(name) if self._release else build()
         return self._cache[name]
 
     @property
     def providers(self) -> DataFrame:
-        return self._get("providers", lambda: silver_providers_job(self.spark, self.root))
+        return self._get("silver_providers", lambda: silver_providers(read_feed(self.spark, self.root, "provider_feed")))
 
     @property
     def departments(self) -> DataFrame:
-        return self._get("departments", lambda: silver_departments_job(self.spark, self.root))
+        return self._get("silver_departments", lambda: silver_departments(read_feed(self.spark, self.root, "dept_feed")))
 
     @property
     def patients(self) -> DataFrame:
-        return self._get("patients", lambda: silver_patients_history_job(self.spark, self.root))
+        return self._get("silver_patients_history",
+                         lambda: advance_history(C.PATIENTS, patient_batches(self.spark, self.root)))
 
     @property
     def encounters(self) -> DataFrame:
-        return self._get("encounters", lambda: silver_encounters_history_job(self.spark, self.root))
+        return self._get("silver_encounters_history",
+                         lambda: advance_history(C.ENCOUNTERS, encounter_batches(self.spark, self.root)))
 
     @property
     def transactions(self) -> DataFrame:
-        return self._get("transactions", lambda: silver_transactions_history_job(self.spark, self.root))
+        return self._get("silver_transactions_history",
+                         lambda: advance_history(C.TRANSACTIONS, transaction_batches(self.spark, self.root)))
 
     @property
     def claims(self) -> DataFrame:
-        return self._get("claims", lambda: silver_claims_load_job(self.spark, self.root))
+        return self._get("claims_history_merge",
+                         lambda: load_once(C.CLAIMS, claim_delivery(self.spark, self.root), FILE_LOAD_RUN))
 
     @property
     def cptcodes(self) -> DataFrame:
-        return self._get("cptcodes", lambda: silver_cptcodes_load_job(self.spark, self.root))
+        return self._get("cptcodes_history_merge",
+                         lambda: load_once(C.CPTCODES, code_delivery(self.spark, self.root), FILE_LOAD_RUN))
 
 
 # Reference SQL (DuckDB, feed tables as views) stating what the snapshot loads return.

@@ -9,7 +9,7 @@ commits each micro-batch in a way that makes a replayed micro-batch a no-op:
 * payor summary: the latest version per claim is kept as a table, and the
   summary is rebuilt from it after each micro-batch;
 * transaction history: each batch advances the type-2 history through a
-  :class:`~medledger.plans.pipeline.HistoryStore`, whose ledger skips
+  :class:`~medledger.plans.store.HistoryStore`, whose ledger skips
   batches already applied;
 * encounter latest version: type-1 upsert by key into a new table version;
 * daily billed windows: first arrivals only, with a 30-day lateness limit;
@@ -33,7 +33,7 @@ from medledger.operators import conform as C
 from medledger.operators.history import version_rank
 from medledger.plans.bronze import BRONZE_CLAIM_COLUMNS, claims_to_bronze
 from medledger.plans.gold import payor_claims_summary
-from medledger.plans.pipeline import HistoryStore
+from medledger.plans.store import HistoryStore
 from medledger.plans.silver import silver_claims_load
 from medledger.session import shared_dir
 from medledger.sources.files import NULL_MARK, csv_headers, read_if_there, read_table, text_schema, write_table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from medledger.operators import conform as C
 from medledger.operators.history import advance_history, as_of, reference_merge
 from medledger.plans import silver as S
-from medledger.plans.pipeline import HistoryStore
+from medledger.plans.store import HistoryStore
 from tests.conftest import rows_of
 
 

@@ -52,7 +52,7 @@ def test_history_store_reads_only_the_last_current_partition(spark, sf0001, tmp_
     from pyspark.sql import functions as F
 
     from medledger.operators import conform as C
-    from medledger.plans.pipeline import HistoryStore
+    from medledger.plans.store import HistoryStore
 
     rows = silver.patient_batches(spark, sf0001)
     store = HistoryStore(spark, str(tmp_path / "patients"), C.PATIENTS)
