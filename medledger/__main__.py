@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from medledger.session import local_session
 
-MODULES = ("bronze", "silver", "gold", "analytics", "ingest", "pipeline", "models", "identity")
+MODULES = ("bronze", "silver", "gold", "analytics", "ingest", "pipeline", "models", "identity", "remittances", "research")
 
 
 def find_job(name: str):

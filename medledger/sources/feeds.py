@@ -22,6 +22,9 @@ FEED_TABLES = (
     "encounter_feed",
     "txn_feed",
     "claim_feed",
+    "claim_update_feed",
+    "cpt_update_feed",
+    "remit_feed",
 )
 
 
