@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from medledger.operators.conform import CLAIM_COLUMNS, CLAIM_FILE_TAGS, CPT_COLUMNS
 from medledger.sources.feeds import read_feed
+from medledger.sources.files import read_csv_folder, read_table, write_table
 
 BRONZE_CLAIM_COLUMNS = (*CLAIM_COLUMNS, "hospital_source")
 
@@ -52,6 +53,26 @@ def cpt_to_bronze_job(spark: SparkSession, feed_root: str) -> DataFrame:
     return cpt_to_bronze(read_feed(spark, feed_root, "cpt_feed"))
 
 
+# Jobs over folders of CSV files ------------------------------------------------------------------
+
+def claim_files_to_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Replace the bronze claims table with the rows of every claims file in a folder.
+
+    Files whose header names or order differ are left out and listed, with
+    their header, in the table ``<table>_rejected``.
+    """
+    rows, rejected = read_csv_folder(spark, folder, CLAIM_COLUMNS)
+    write_table(rejected, f"{table}_rejected")
+    return read_table(spark, write_table(claims_to_bronze(rows), table))
+
+
+def cpt_files_to_bronze(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Replace the bronze procedure-code table with the rows of the code file."""
+    rows, rejected = read_csv_folder(spark, folder, CPT_FILE_HEADER)
+    write_table(rejected, f"{table}_rejected")
+    return read_table(spark, write_table(cpt_to_bronze(rows.drop("source_file")), table))
+
+
 # Reference SQL (DuckDB, feed tables as views) stating what the bronze loads return.
 CLAIMS_TO_BRONZE_SQL = """
 SELECT DISTINCT ClaimID, TransactionID, PatientID, EncounterID, ProviderID, DeptID, ServiceDate, ClaimDate,

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from medledger.session import run_dir, use_utc
 from medledger.sources.feeds import read_feed
-from medledger.sources.files import write_landing
+from medledger.sources.files import dates_as_millis, write_landing
 from medledger.sources.jdbc import after_watermark, drop_header_rows
 
 # An extract with no earlier successful load starts from this watermark.
@@ -158,9 +158,10 @@ def extract_to_landing(spark: SparkSession, config: DataFrame, audit: DataFrame,
                 rows = drop_header_rows(src, "DeptID")
             else:
                 rows = after_watermark(src, p["watermark_column"] or "ModifiedDate", p["since"])
-            rows = rows.drop("datasource", "batch_ts")
+            rows = dates_as_millis(rows.drop("datasource", "batch_ts"))
             obs = Observation(f"extract_{ds}_{table}")
-            wm = F.max("ModifiedDate") if "ModifiedDate" in rows.columns else F.lit(None).cast("long")
+            changed = p["watermark_column"] or "ModifiedDate"
+            wm = F.max(F.col(changed).try_cast("long")) if changed in rows.columns else F.lit(None).cast("long")
             observed = rows.observe(obs, F.count(F.lit(1)).alias("n"), wm.alias("wm"))
             write_landing(observed, landing_root, ds, table, load_date, batch_id)
             stats = obs.get
@@ -180,8 +181,9 @@ def extract_to_landing(spark: SparkSession, config: DataFrame, audit: DataFrame,
     events = [e for _, evs in results for e in evs]
     audit_df = spark.createDataFrame(audits, AUDIT_SCHEMA)
     events_df = spark.createDataFrame(events, EVENT_SCHEMA)
-    audit_df.write.mode("append").parquet(f"{ledger_root}/load_audit")
-    events_df.write.mode("append").parquet(f"{ledger_root}/run_events")
+    # A run has a place of its own in the ledger: running it again replaces its rows.
+    audit_df.write.mode("overwrite").parquet(f"{ledger_root}/load_audit/batch={batch_id}")
+    events_df.write.mode("overwrite").parquet(f"{ledger_root}/run_events/batch={batch_id}")
     return ExtractResult(audit_df, events_df, landing_root)
 
 

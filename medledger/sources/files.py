@@ -11,29 +11,50 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 # An unquoted empty field is NULL and a quoted empty field ("") is empty text: the reader's
 # NULL marker is set to a character that never appears in the files, so "" is not taken for NULL.
 NULL_MARK = "\u0000"
+# How a run's time names its landing batch.
+BATCH_ID = "yyyyMMdd'T'HHmmss"
 
 
 def text_schema(columns) -> StructType:
     return StructType([StructField(c, StringType()) for c in columns])
 
 
-def csv_headers(spark: SparkSession, path: str) -> DataFrame:
-    """First line of every file under ``path``: (file_path, header)."""
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("pos"),
-    )
-    return lines.where(F.col("block_start") == 0).groupBy("file_path").agg(F.min_by("value", "pos").alias("header"))
+def csv_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """First line of every file under ``path``: (file_path, header).
+
+    Tasks open the files through ``pyarrow.fs`` and read no further than that line.
+    """
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = []
+            for file in batch.column("file_path").to_pylist():
+                store, inner = fs.FileSystem.from_uri(file)
+                with io.TextIOWrapper(io.BufferedReader(store.open_input_stream(inner)), encoding="utf-8") as text:
+                    lines.append(text.readline().rstrip("\n"))
+            yield pa.RecordBatch.from_arrays([batch.column("file_path"), pa.array(lines, pa.string())], ["file_path", "header"])
+
+    # Only paths are selected, so Spark lists the files and leaves their contents alone.
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+              .select(F.col("_metadata.file_path").alias("file_path")))
+    return listed.mapInArrow(first_lines, "file_path string, header string")
+
+
+def has_header(names: Iterable[str]) -> Column:
+    """Whether a header line holds these names in this order, quoted or not."""
+    return F.regexp_replace("header", r"[\r\"]", "") == F.lit(",".join(names))
 
 
 def read_csv_folder(spark: SparkSession, path: str, columns, header_names=None) -> tuple[DataFrame, DataFrame]:
@@ -43,21 +64,16 @@ def read_csv_folder(spark: SparkSession, path: str, columns, header_names=None)
     ``header_names`` (default ``columns``) in order, with the file path in
     ``source_file``; and one row per rejected file with its header.
     """
-    header_names = list(header_names or columns)
     headers = csv_headers(spark, path)
-    expected = ",".join(header_names)
-    ok = F.regexp_replace(F.col("header"), r"[\r\"]", "") == F.lit(expected)
-    good = [r.file_path for r in headers.where(ok).select("file_path").collect()]
-    rejected = headers.where(~ok)
-    if not good:
-        return spark.createDataFrame([], text_schema([*columns, "source_file"])), rejected
+    ok = has_header(header_names or columns)
     rows = (
         spark.read.option("header", True).option("escape", '"').option("nullValue", NULL_MARK)
-        .option("mode", "PERMISSIVE")
-        .schema(text_schema(columns)).csv(good)
+        .option("mode", "PERMISSIVE").option("recursiveFileLookup", True)
+        .schema(text_schema(columns)).csv(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
-    return rows, rejected
+    good = headers.where(ok).select(F.col("file_path").alias("source_file"))
+    return rows.join(good, "source_file", "left_semi").select(*columns, "source_file"), headers.where(~ok)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
@@ -74,34 +90,50 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def dates_as_millis(df: DataFrame) -> DataFrame:
+    """Date and timestamp columns as epoch milliseconds, the form that landing batches keep them in."""
+    return df.select(*[F.unix_millis(F.col(f.name).cast("timestamp")).alias(f.name)
+                       if isinstance(f.dataType, (DateType, TimestampType)) else F.col(f.name) for f in df.schema])
+
+
 def write_landing(df: DataFrame, root: str, source: str, table: str, load_date: str, batch_id: str) -> str:
     """Write one extract as an immutable JSON-lines batch.
 
-    NULL fields are written out explicitly.  The batch folder is keyed by
-    load date and batch id, so a rerun with the same batch id replaces its
-    own batch and never adds a copy.
+    NULL fields are written out explicitly, dates and timestamps as epoch
+    milliseconds.  The batch folder is keyed by load date and batch id, so a
+    rerun with the same batch id replaces its own batch and never adds a copy.
     """
     path = f"{root.rstrip('/')}/source={source}/table={table}/load_date={load_date}/batch={batch_id}"
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    dates_as_millis(df).write.mode("overwrite").option("ignoreNullFields", False).json(path)
     return path
 
 
 def read_landing(spark: SparkSession, root: str, schema: StructType, source: str | None = None,
-                 table: str | None = None, load_date: str | None = None) -> DataFrame:
+                 table: str | None = None, load_date: str | None = None, audit: DataFrame | None = None) -> DataFrame:
     """Read landing batches with a declared schema; filters on the partition
     columns prune every other hospital, table and day.
 
-    Values that do not fit the declared type read as NULL.
+    Values that do not fit the declared type read as NULL.  With ``audit``, the
+    load ledger, only batches of successful extracts are seen.
     """
-    full = StructType([*schema.fields, StructField("source", StringType()), StructField("table", StringType()),
+    dates = [f for f in schema if isinstance(f.dataType, (DateType, TimestampType))]
+    stored = [StructField(f.name, LongType()) if f in dates else f for f in schema]
+    full = StructType([*stored, StructField("source", StringType()), StructField("table", StringType()),
                        StructField("load_date", StringType()), StructField("batch", StringType())])
     df = spark.read.schema(full).option("mode", "PERMISSIVE").json(root)
+    if dates:
+        df = df.withColumns({f.name: F.timestamp_millis(f.name).cast(f.dataType) for f in dates})
     if source is not None:
         df = df.where(F.col("source") == source)
     if table is not None:
         df = df.where(F.col("table") == table)
     if load_date is not None:
         df = df.where(F.col("load_date") == load_date)
+    if audit is not None:
+        done = audit.where(F.col("status") == "SUCCESS").select(
+            F.col("datasource").alias("source"), F.col("tablename").alias("table"),
+            F.date_format("loadtimestamp", BATCH_ID).alias("batch"))
+        df = df.join(done, ["source", "table", "batch"], "left_semi").select(full.names)
     return df
 
 

@@ -36,7 +36,7 @@ from medledger.plans.gold import payor_claims_summary
 from medledger.plans.store import HistoryStore
 from medledger.plans.silver import silver_claims_load
 from medledger.session import shared_dir
-from medledger.sources.files import NULL_MARK, csv_headers, read_if_there, read_table, text_schema, write_table
+from medledger.sources.files import NULL_MARK, csv_headers, has_header, read_if_there, read_table, text_schema, write_table
 
 HS = "hospital_source"
 
@@ -94,7 +94,7 @@ def _same_rows(left: str, right: str, cols) -> object:
 
 def claim_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
     return (spark.readStream.option("header", True).option("escape", '"').option("nullValue", NULL_MARK)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
             .schema(text_schema(C.CLAIM_COLUMNS)).csv(folder)
             .withColumn("source_file", F.col("_metadata.file_path")))
 
@@ -104,7 +104,7 @@ def _good_claim_rows(spark: SparkSession, batch: DataFrame, rejected_path: str)
     if not files:
         return batch.limit(0)
     headers = csv_headers(spark, files)
-    ok = F.regexp_replace("header", r"[\r\"]", "") == F.lit(",".join(C.CLAIM_COLUMNS))
+    ok = has_header(C.CLAIM_COLUMNS)
     headers.where(~ok).write.mode("append").parquet(rejected_path)
     good = headers.where(ok).select(F.col("file_path").alias("good_file"))
     return batch.join(good, F.col("source_file") == F.col("good_file"), "left_semi")

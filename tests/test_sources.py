@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from medledger.functions.columns import load_date_parts
+from medledger.operators.conform import CLAIM_COLUMNS
+from medledger.plans.bronze import claim_files_to_bronze
 from medledger.sources.files import read_csv_folder, read_landing, refresh_table, write_landing
 from medledger.sources.jdbc import after_watermark, drop_header_rows
 
@@ -38,6 +40,30 @@ def test_landing_round_trip_prunes_other_days(spark, tmp_path):
     assert any('"EncounterDate":null' in ln for ln in lines)
 
 
+def test_landed_dates_keep_their_values_and_unaudited_batches_stay_hidden(spark, tmp_path):
+    df = spark.sql("select 'a' id, date'1969-12-31' day, timestamp'2024-03-01 04:05:06.789' at union all select 'b', null, null")
+    for batch in ("20240315T050000", "20240316T050000"):
+        write_landing(df, str(tmp_path), "hosa", "visits", f"{batch[:4]}-{batch[4:6]}-{batch[6:8]}", batch)
+    audit = spark.sql("select 'hosa' datasource, 'visits' tablename, timestamp'2024-03-15 05:00:00' loadtimestamp, 'SUCCESS' status")
+    seen = read_landing(spark, str(tmp_path), df.schema, audit=audit)
+    assert sorted(seen.select(df.columns).collect()) == sorted(df.collect())
+    assert read_landing(spark, str(tmp_path), df.schema).count() == 4
+
+
+def test_claim_files_replace_the_bronze_table(spark, tmp_path):
+    # made-up claim files: one good, one with its columns in another order
+    folder = tmp_path / "claims"
+    folder.mkdir()
+    line = ",".join(f'"{k}"' for k in range(len(CLAIM_COLUMNS)))
+    (folder / "hospital1_a.csv").write_text(f"{','.join(CLAIM_COLUMNS)}\n{line}\n{line}\n")
+    (folder / "hospital2_b.csv").write_text(f"{','.join(reversed(CLAIM_COLUMNS))}\n{line}\n")
+    for _ in range(2):
+        table = claim_files_to_bronze(spark, str(folder), f"{tmp_path}/bronze")
+        assert [(r.ClaimID, r.ModifiedDate, r.hospital_source) for r in table.collect()] == [("0", "17", "Hospital-A")]
+    rejected = spark.read.parquet(f"{tmp_path}/bronze_rejected").collect()
+    assert [os.path.basename(r.file_path) for r in rejected] == ["hospital2_b.csv"]
+
+
 def test_refresh_table_checks_names(spark, tmp_path):
     schema = StructType([StructField("a", LongType()), StructField("b", StringType())])
     df = spark.createDataFrame([("x", 1)], "b string, a int")
