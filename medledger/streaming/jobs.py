@@ -353,6 +353,11 @@ def patient_stream(spark: SparkSession, folder_a: str, schema_a: StructType, fol
 
 def patient_stream_quarantine_split(spark: SparkSession, folder_a: str, schema_a: StructType, folder_b: str,
                                     schema_b: StructType, out: str, checkpoint: str) -> DataFrame:
+    """Quarantine patient rows that lack a required value; the others go on to the patient history.
+
+    Each hospital has a history of its own under ``patients_history``, so a late
+    file of one is never taken for a batch that the other has applied.
+    """
     rows = patient_stream(spark, folder_a, schema_a, folder_b, schema_b)
     reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in PATIENT_REQUIRED])
     missing = None
@@ -366,4 +371,10 @@ def patient_stream_quarantine_split(spark: SparkSession, folder_a: str, schema_a
           .trigger(availableNow=True).start(f"{out}/patients_valid"))
     q1.awaitTermination()
     q2.awaitTermination()
+    landed = read_if_there(spark, f"{out}/patients_valid")
+    if landed is not None:
+        patients = C.finish(landed.withColumnsRenamed({"PatientID": "srcPatientID", "ModifiedDate": "srcModifiedDate"}),
+                            C.PATIENTS, ("batch_ts",))
+        for hospital in ("hos_a", "hos_b"):
+            HistoryStore(spark, f"{out}/patients_history/{hospital}", C.PATIENTS).apply(patients.where(F.col(HS) == hospital))
     return read_table(spark, f"{out}/patient_quarantine")

@@ -5,7 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from medledger.operators import conform as C
+from medledger.operators.history import advance_history
 from medledger.plans import silver
+from medledger.plans.silver import patient_batches
+from medledger.plans.store import HistoryStore
 from medledger.sources.feeds import read_feed
 from medledger.streaming import jobs
 
@@ -44,3 +48,18 @@ def test_billed_days_do_not_depend_on_files_per_trigger(spark, feed, tmp_path):
         for n in (3, 100)]
     assert got[0] == got[1] and got[0]
     assert os.path.isdir(f"{tmp_path}/out3/landed")
+
+
+def test_good_patient_rows_reach_the_history(spark, sf0001, tmp_path):
+    schemas = []
+    for feed in ("patient_feed_a", "patient_feed_b"):
+        rows = read_feed(spark, sf0001, feed)
+        schemas += [f"{tmp_path}/{feed}", rows.schema]
+        rows.repartition(3).write.parquet(f"{tmp_path}/{feed}")
+    for _ in range(2):  # the second start finds nothing new
+        jobs.patient_stream_quarantine_split(spark, *schemas, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        got = []
+        for hospital in ("hos_a", "hos_b"):
+            got += rows_of(HistoryStore(spark, f"{tmp_path}/out/patients_history/{hospital}", C.PATIENTS).state())
+        good = patient_batches(spark, sf0001).where(~F.col("is_quarantined"))
+        assert sorted(got, key=repr) == rows_of(advance_history(C.PATIENTS, good))
