@@ -39,12 +39,16 @@ def _categorical(cols):
     return idx + [enc], [f"{c}__v" for c in cols]
 
 
-def save_model(spark: SparkSession, model: PipelineModel, features, path: str) -> str:
-    """Save a fitted pipeline and, beside it, the list of input features it expects."""
+def save_model(spark: SparkSession, model: PipelineModel, features, path: str) -> PipelineModel:
+    """Save a fitted pipeline and, beside it, the list of input features it expects; the saved model, read back.
+
+    A freshly fitted model holds a training summary with the session in it, which
+    can't be sent to tasks once the session has observed metrics.  A saved one doesn't.
+    """
     model.write().overwrite().save(f"{path}/model")
     spark.createDataFrame([(f,) for f in features], "feature string").coalesce(1).write.mode("overwrite").parquet(
         f"{path}/features")
-    return path
+    return PipelineModel.load(f"{path}/model")
 
 
 # Claim denial ------------------------------------------------------------------------------------
@@ -78,7 +82,7 @@ def claim_denial_model(spark: SparkSession, claims: DataFrame, model_dir: str) -
     assemble = VectorAssembler(inputCols=[*vecs, *DENIAL_NUMERIC], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
     model = Pipeline(stages=[*stages, assemble, lr]).fit(train)
-    save_model(spark, model, [*DENIAL_CATEGORICAL, *DENIAL_NUMERIC], model_dir)
+    model = save_model(spark, model, [*DENIAL_CATEGORICAL, *DENIAL_NUMERIC], model_dir)
     scored = model.transform(test).select(HS, "srcClaimID", vector_to_array("probability")[1].alias("p_denied"))
     return read_table(spark, write_table(scored, f"{model_dir}/scores"))
 
@@ -109,7 +113,7 @@ def payment_ratio_model(spark: SparkSession, transactions: DataFrame, model_dir:
     assemble = VectorAssembler(inputCols=[*vecs, *RATIO_NUMERIC], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.001)
     model = Pipeline(stages=[*stages, assemble, lr]).fit(train)
-    save_model(spark, model, [*RATIO_CATEGORICAL, *RATIO_NUMERIC], model_dir)
+    model = save_model(spark, model, [*RATIO_CATEGORICAL, *RATIO_NUMERIC], model_dir)
     scored = model.transform(test).select(HS, "srcTransactionID", F.col("prediction").alias("predicted_ratio"))
     return read_table(spark, write_table(scored, f"{model_dir}/scores"))
 
