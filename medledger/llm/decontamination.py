@@ -40,7 +40,8 @@ def automaton(block: Broadcast) -> ahocorasick.Automaton | None:
     """The windows of a block of items; each names its length and the items that hold it."""
     windows: dict[str, set[str]] = {}
     for item, text in block.value:
-        words = normalised(text.encode()).split()
+        # Only the spaces part words: str.split() would also cut at bytes inside letters such as "à" and "х".
+        words = [w for w in normalised(text.encode()).split(" ") if w]
         for at in range(max(1, len(words) - WINDOW + 1) if words else 0):
             windows.setdefault(f" {' '.join(words[at:at + WINDOW])} ", set()).add(item)
     built = ahocorasick.Automaton()
