@@ -2,11 +2,12 @@
 
 Lines form a tree of fixed depth: first their number of tokens, then their
 leading tokens; tokens with a digit count as one variable field from the start.
-In a leaf, a token that no other line has in its place is a variable field too,
-so "Page 3 of Smith" and "Page 9 of Jones" share the template "Page <*> of <*>".
-A line with too many such fields is no variant of anything and stands for
-itself.  Where a template occurs in several documents, its lines stay in the
-first document and are dropped from the others.
+In a leaf, a template is a line with some tokens left open, a quarter of them
+at most, and lines that agree in all others share it: "Page 3 of Smith" and
+"Page 9 of Jones" both fit "Page <*> of <*>".  Each line fits several templates,
+one for each choice of open tokens, so further lines never part two that share
+one.  A line is dropped where a line of an earlier document shares a template
+with it.
 
 Everything runs as DataFrame operations.
 """
@@ -22,8 +23,8 @@ from medledger.session import run_dir
 LEADING = 3
 #: Shorter lines are too common by chance and always stay.
 MIN_TOKENS = 4
-#: Share of a line's tokens that may be variable fields.
-MAX_VARIABLE = 0.25
+#: One token in so many may be left open.
+OPEN_SHARE = 4
 FIELD = "<*>"
 DOC = ["doc_id", "text_hash"]
 LEAF = ["tokens", "leaf"]
@@ -45,26 +46,60 @@ def lines(docs: DataFrame) -> DataFrame:
         "tokens": F.size(F.split("line", " ")), "leaf": F.xxhash64(F.substring_index("line", " ", LEADING)), "wording": F.xxhash64("line")})
 
 
-def templates(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """(tokens, leaf, wording, template) of the wordings that have variable fields.
+def _xor(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
+
+
+def _varied_places(wordings: DataFrame) -> DataFrame:
+    """(tokens, leaf, varied): the places with several tokens in a leaf, those with the most first."""
+    tokens = wordings.where(F.col("tokens") >= 3 * OPEN_SHARE).select(*LEAF, F.posexplode("hashes").alias("at", "hash"))
+    counts = tokens.distinct().groupBy(*LEAF, "at").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = counts.groupBy(*LEAF).agg(F.sort_array(F.collect_list(F.struct(-F.col("n"), "at"))).alias("varied"))
+    return ranked.withColumn("varied", F.col("varied.at"))
+
+
+def templates(wordings: DataFrame) -> DataFrame:
+    """(tokens, leaf, wording, first, template): a row for each template that a wording fits.
+
+    A line's tokens behind the leading ones are cut into stretches, and any two
+    stretches may be open; a stretch is an eighth of the line, or one token in a
+    shorter line.  For fields that are scattered more widely, the most varied places of
+    the leaf are open, three of them and more.  A template is the combined hash
+    of the tokens that are not open, each hashed with its place.
+    """
+    hashed = wordings.withColumn("hashes", F.transform(F.split("line", " "), lambda token, at: F.xxhash64(token, at))).drop("line")
+    limit = F.floor(F.col("tokens") / OPEN_SHARE).cast("int")
+    size = F.greatest(F.lit(1), F.floor(limit / 2).cast("int"))
+    stretches = F.transform(F.sequence(F.lit(LEADING + 1), F.col("tokens"), size), lambda at: _xor(F.slice("hashes", at, size)))
+    rows = hashed.join(_varied_places(hashed), LEAF, "left").select(
+        *LEAF, "wording", "first", "hashes", limit.alias("limit"), stretches.alias("stretches"), _xor(F.col("hashes")).alias("whole"),
+        F.coalesce("varied", F.array().cast("array<int>")).alias("varied"))
+    one = F.transform("stretches", lambda a: F.col("whole").bitwiseXOR(a))
+    two = F.flatten(F.transform("stretches", lambda a, at: F.transform(
+        F.slice("stretches", at + 2, F.size("stretches")), lambda b: F.col("whole").bitwiseXOR(a).bitwiseXOR(b))))
+    more = F.aggregate(F.slice("varied", 1, F.col("limit")), F.array("whole"), lambda done, at: F.concat(
+        done, F.array(F.element_at(done, -1).bitwiseXOR(F.get("hashes", at)))))
+    fits = F.when(F.col("limit") < 2, one).otherwise(F.concat(two, F.slice(more, 4, F.size("hashes"))))
+    return rows.select(*LEAF, "wording", "first", F.explode(fits).alias("template"))
+
+
+def related(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """(tokens, leaf, wording, earlier): the first document with a line that shares a template.
 
     ``texts`` are lines with their text, ``known`` the same lines without it.
+    Only wordings that share one with a line of an earlier document are listed.
     """
+    spark = texts.sparkSession
     varied = known.groupBy(*LEAF).agg(F.min("wording").alias("a"), F.max("wording").alias("b")).where("a <> b")
-    wordings = (texts.select(*LEAF, "wording", "line").join(varied.select(*LEAF), LEAF, "left_semi")
-                .groupBy(*LEAF, "wording").agg(F.first("line").alias("line")))
-    path = run_dir(texts.sparkSession, "line-wordings")
+    wordings = (texts.join(varied.select(*LEAF), LEAF, "left_semi").groupBy(*LEAF, "wording")
+                .agg(F.first("line").alias("line"), F.min(F.struct(*DOC)).alias("first")))
+    path = run_dir(spark, "line-wordings")
     wordings.write.parquet(path)
-    tokens = texts.sparkSession.read.parquet(path).select(
-        *LEAF, "wording", F.posexplode(F.split("line", " ")).alias("at", "token"))
-    alone = (tokens.groupBy(*LEAF, "at", "token").agg(F.count("*").alias("n"), F.min("wording").alias("wording"))
-             .where((F.col("n") == 1) & (F.col("token") != FIELD)))
-    fields = (alone.groupBy(*LEAF, "wording").agg(F.sort_array(F.collect_list("at")).alias("fields"))
-              .where(F.size("fields") <= MAX_VARIABLE * F.col("tokens")))
-    worded = texts.sparkSession.read.parquet(path).join(fields, [*LEAF, "wording"])
-    return worded.select(*LEAF, "wording", F.xxhash64(F.array_join(F.transform(
-        F.split("line", " "), lambda token, at: F.when(F.array_contains("fields", at), FIELD).otherwise(token)), " ")
-    ).alias("template"))
+    fits = templates(spark.read.parquet(path))
+    shared = (fits.groupBy("tokens", "template").agg(F.min("first").alias("earlier"), F.max("first").alias("last"))
+              .where(~F.col("earlier").eqNullSafe(F.col("last"))).drop("last"))
+    return (fits.join(shared, ["tokens", "template"]).where(~F.col("first").eqNullSafe(F.col("earlier")))
+            .groupBy(*LEAF, "wording").agg(F.min("earlier").alias("earlier")))
 
 
 def recurring(docs: DataFrame) -> DataFrame:
@@ -73,11 +108,11 @@ def recurring(docs: DataFrame) -> DataFrame:
     path = run_dir(spark, "line-places")
     lines(docs).drop("line").write.parquet(path)
     known = spark.read.parquet(path).where(F.col("tokens") >= MIN_TOKENS)
-    placed = known.join(templates(lines(docs), known), [*LEAF, "wording"], "left").withColumn(
-        "template", F.coalesce("template", "wording"))
-    first = (placed.groupBy("tokens", "template").agg(F.min(F.struct(*DOC)).alias("first"), F.max(F.struct(*DOC)).alias("last"))
-             .where(~F.col("first").eqNullSafe(F.col("last"))).drop("last"))
-    gone = placed.join(first, ["tokens", "template"]).where(~F.struct(*DOC).eqNullSafe(F.col("first")))
+    worded = known.groupBy(*LEAF, "wording").agg(F.min(F.struct(*DOC)).alias("first"), F.max(F.struct(*DOC)).alias("last"))
+    first = (worded.join(related(lines(docs), known), [*LEAF, "wording"], "left")
+             .withColumn("first", F.coalesce("earlier", "first")).where(~F.col("first").eqNullSafe(F.col("last")))
+             .select(*LEAF, "wording", "first"))
+    gone = known.join(first, [*LEAF, "wording"]).where(~F.struct(*DOC).eqNullSafe(F.col("first")))
     return gone.groupBy(*DOC).agg(F.collect_set("place").alias("dropped"))
 
 
