@@ -7,7 +7,9 @@ at most, and lines that agree in all others share it: "Page 3 of Smith" and
 "Page 9 of Jones" both fit "Page <*> of <*>".  Each line fits several templates,
 one for each choice of open tokens, so further lines never part two that share
 one.  A line is dropped where a line of an earlier document shares a template
-with it.
+with it.  Lines of few tokens, such as "All rights reserved." or a paragraph in a
+script without spaces, have no fields and recur only word for word; empty lines
+always stay.
 
 Everything runs as DataFrame operations.
 """
@@ -19,10 +21,8 @@ from pyspark.sql import functions as F
 
 from medledger.session import run_dir
 
-#: Tokens that lead to a leaf, after the token count.
+#: Tokens that lead to a leaf, after the token count.  A line without more of them has no fields.
 LEADING = 3
-#: Shorter lines are too common by chance and always stay.
-MIN_TOKENS = 4
 #: One token in so many may be left open.
 OPEN_SHARE = 4
 FIELD = "<*>"
@@ -31,17 +31,23 @@ LEAF = ["tokens", "leaf"]
 
 
 def tidy(line: Column) -> Column:
-    """Single spaces between tokens, and ``FIELD`` for each token with a digit."""
-    spaced = F.trim(F.regexp_replace(line, r"[ \t\x0B\f\r]+", " "))
-    odd = line.contains("  ") | line.startswith(" ") | line.endswith(" ") | line.rlike(r"[0-9\t\x0B\f\r]")
-    return F.when(odd, F.regexp_replace(spaced, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(line)
+    """Single spaces between tokens."""
+    odd = line.contains("  ") | line.startswith(" ") | line.endswith(" ") | line.rlike(r"[\t\x0B\f\r]")
+    return F.when(odd, F.trim(F.regexp_replace(line, r"[ \t\x0B\f\r]+", " "))).otherwise(line)
+
+
+def with_fields(line: Column) -> Column:
+    """``FIELD`` for each token with a digit, in a tidy line that is long enough to have fields."""
+    digits = line.rlike("[0-9]") & (F.substring_index(line, " ", LEADING) != line)
+    return F.when(digits, F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(line)
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """One row a line, with its place in the tree."""
+    """One row a line that isn't empty, with its place in the tree."""
     # Tidied inside the generator, each line is matched once and not again for every column made of it.
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                       F.posexplode(F.transform(F.split("text", "\n", -1), tidy)).alias("place", "line"))
+                       F.posexplode(F.transform(F.transform(F.split("text", "\n", -1), tidy), with_fields)).alias("place", "line")
+                       ).where("line <> ''")
     return rows.withColumns({
         "tokens": F.size(F.split("line", " ")), "leaf": F.xxhash64(F.substring_index("line", " ", LEADING)), "wording": F.xxhash64("line")})
 
@@ -107,7 +113,7 @@ def recurring(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = run_dir(spark, "line-places")
     lines(docs).drop("line").write.parquet(path)
-    known = spark.read.parquet(path).where(F.col("tokens") >= MIN_TOKENS)
+    known = spark.read.parquet(path)
     worded = known.groupBy(*LEAF, "wording").agg(F.min(F.struct(*DOC)).alias("first"), F.max(F.struct(*DOC)).alias("last"))
     first = (worded.join(related(lines(docs), known), [*LEAF, "wording"], "left")
              .withColumn("first", F.coalesce("earlier", "first")).where(~F.col("first").eqNullSafe(F.col("last")))
