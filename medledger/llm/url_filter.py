@@ -1,12 +1,15 @@
-"""Block or allow web addresses: rules first, then a classifier of hosts and paths.
+"""Block or allow web addresses: rules first, then a classifier of hosts.
 
 The classifier is a logistic regression on hashed character n-grams, trained on
-a small table of labelled addresses.
+a small table of labelled words.  It judges each word of a host by
+itself, and an address is as unwanted as its worst word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -17,59 +20,74 @@ from pyspark.sql import functions as F
 #: (host, path, verdict): a rule fits its host and all subdomains where the path starts with its own.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
-#: Invented hosts of kinds that are unwanted in a text corpus: gambling, pills, adult, ads, spam, loans.
+#: Words of addresses that are unwanted in a text corpus: gambling, pills, adult, advertising, spam, quick money.
 UNWANTED = """
-casino-royal.test www.casino-win.test m.online-casino.test poker-room.test slots-win.test free-bets.test
-www.sports-bets.test best-betting.test lotto-win.test www.jackpot-win.test cheap-pills.test www.pills-online.test
-cheap-meds.test viagra-shop.test www.diet-pills.test adult-x.test m.adult-video.test xxx-cams.test
-www.sex-dates.test porn-tube.test ads-track.test m.ads-server.test click-track.test banner-ads.test
-www.track-ads.test spam-farm.test www.link-farm.test seo-spam.test free-spam.test content-farm.test
-payday-loans.test www.cheap-loans.test crypto-double.test free-money.test www.win-prize.test
+casino casinos grandcasino casinobonus livecasino poker pokerstars videopoker roulette blackjack baccarat jackpot
+megajackpot slots slotmachines onlineslots betting sportsbetting bet bets betnow bookmaker wager lottery lotto bingo
+gambling viagra buyviagra cialis levitra pills dietpills pillsonline steroids weightlosspills noprescription
+cheapmeds painkillersonline adult adultdating adultvideos porn pornstars freeporn xxx xxxmovies sex sexchat sexcam
+livesex nude nudes escorts erotic camgirls hentai hookup ads adserver adserver adclick advert adverts popads popunder
+bannerads tracker adtracker clicktracker trackingpixel affiliateoffers spam spammer spamlinks linkfarm linkfarm
+backlinks buybacklinks seolinks clickbait payday paydayloans quickloans easyloans loansnow fastcash forexprofits
+cryptodoubler bitcoindoubler getrich freemoney freeprizes prizewinner claimprize replicawatches cheapreplicas
 """.split()
 
-#: Invented hosts of ordinary sites.
+#: Words of ordinary addresses, some of them close to unwanted ones in spelling.
 WANTED = """
-www.city-library.test blog.gardening.test news.weather.test m.theatre.test www.northern-post.test history.museum.test
-www.brother-baker.test school.physics.test docs.tools.test thermal.test m.thinking.test www.station.test
-blog.nation.test thirteen.test www.recipes.test blog.mountain.test m.weekly.test www.reader.test orchestra.test
-together.test m.another.test www.either.test blog.lettering.test www.wanderer.test throne.test blog.hither.test
-m.thread.test www.thunder.test blog.fiction.test healthy.test www.heather.test m.hands.test action.test
-www.oneness.test blog.shoulder.test
+www m blog en de fr es it com org net edu gov co uk html htm php index home about contact page archive 1 7 12 55 2019 2024 450
+news wiki articles article docs help forum shop products category tag search images library museum gallery university school
+college history science physics biology chemistry medicine hospital health clinic pharmacology weather climate recipes cooking
+kitchen garden gardening travel hotels railway airport music orchestra theatre cinema football cricket tennis chess sports
+parliament council government law justice economy business finance bank insurance market farm farming farmersmarket
+cityguide localnews dailypost books reading poetry literature language dictionary alphabet better essex middlesex sextant
+address adventure adverb advice adultslearning trackside racetrack clock clickhere pillow pillars winter window spider
+freedom freesoftware online onlinecourses cashflow linkeddata software tools programming linux astronomy mountains rivers
+cheap free fast quick easy best buy now live video movies chat bonus prizes money cash loans offers links traffic watches
 """.split()
 
-#: Paths that either kind has.
-PATHS = ("", "/", "/en/12", "/fr/55.html", "/de/7/", "/es/450")
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 16
 #: Probability from which an address is blocked; hosts without clear signs lie around a half and pass.
 BLOCK_AT = 0.8
 
 
-def grams(host: str, path: str) -> np.ndarray:
-    """Buckets of the character n-grams of a host and of a path."""
-    parts = (f"h^{host}$", f"p^{path}$")
-    return np.unique([crc32(f"{part[0]}{part[at:at + size]}".encode()) % BUCKETS
-                      for part in parts for size in SIZES for at in range(1, len(part) - size + 1)]).astype(np.int64)
+def words(host: str, path: str) -> list[str]:
+    """The runs of letters and digits in an address, in lower case."""
+    return re.findall(r"[^\W_]+", f"{host}/{path.lower()}")
 
 
-def fit(labelled: list[tuple[str, str, int]], rounds: int = 600) -> np.ndarray:
-    """Weights of the buckets, the bias last, from (host, path, 1 if unwanted)."""
-    rows = [grams(host, path) for host, path, _ in labelled]
-    want = np.array([label for *_, label in labelled], float)
+def grams(word: str) -> np.ndarray:
+    """Buckets of the character n-grams of a word."""
+    text = f"^{word}$"
+    return np.unique([crc32(text[at:at + size].encode()) % BUCKETS
+                      for size in SIZES for at in range(len(text) - size + 1)]).astype(np.int64)
+
+
+def fit(labelled: list[tuple[str, int]], rounds: int = 600) -> np.ndarray:
+    """Weights of the buckets, the bias last, from (word, 1 if unwanted); both kinds weigh the same."""
+    rows = [grams(word) for word, _ in labelled]
+    want = np.array([label for _, label in labelled], float)
+    share = np.where(want == 1, 0.5 / max(1, want.sum()), 0.5 / max(1, (1 - want).sum()))
     at, bucket = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
     scale = 1 / np.sqrt([max(1, len(r)) for r in rows])
     weights, bias = np.zeros(BUCKETS), 0.0
     for _ in range(rounds):
         score = np.bincount(at, weights[bucket], len(rows)) * scale + bias
-        missed = want - 1 / (1 + np.exp(-score))
-        weights += 4 * (np.bincount(bucket, (missed * scale)[at], BUCKETS) / len(rows) - 1e-4 * weights)
-        bias += missed.mean()
+        missed = (want - 1 / (1 + np.exp(-score))) * share
+        weights += 4 * (np.bincount(bucket, (missed * scale)[at], BUCKETS) - 1e-4 * weights)
+        bias += missed.sum()
     return np.append(weights, bias)
 
 
-def labelled_addresses() -> list[tuple[str, str, int]]:
-    """The training table: every host with every path, so that only hosts tell the kinds apart."""
-    return [(host, path, label) for label, hosts in ((1, UNWANTED), (0, WANTED)) for host in hosts for path in PATHS]
+def score(word: str, weights: np.ndarray) -> float:
+    """Log odds that a word is unwanted."""
+    at = grams(word)
+    return float(weights[at].sum() / np.sqrt(max(1, len(at))) + weights[-1])
+
+
+def labelled_words() -> list[tuple[str, int]]:
+    """The training table."""
+    return [(word, label) for label, table in ((1, UNWANTED), (0, WANTED)) for word in table]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -80,20 +98,19 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def judge(pages: DataFrame, labelled: list[tuple[str, str, int]] | None = None) -> DataFrame:
+def judge(pages: DataFrame, labelled: list[tuple[str, int]] | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict, unwanted) of every row; the longest fitting rule wins.
 
     ``unwanted`` is the classifier's probability, which decides where no rule
     fits.  An address without a host is allowed.
     """
-    weights = fit(labelled or labelled_addresses())
+    weights = fit(labelled or labelled_words())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(1 << 16)(lambda word: score(word, weights))
         for batch in batches:
-            found = []
-            for host, path in zip(*(batch.column(c).to_pylist() for c in ("host", "path")), strict=True):
-                at = grams(host, path)
-                found.append(weights[at].sum() / np.sqrt(max(1, len(at))) + weights[-1] if host else -np.inf)
+            found = [max(map(known, words(host, "")), default=-np.inf) if host else -np.inf
+                     for host in batch.column("host").to_pylist()]
             with np.errstate(over="ignore"):
                 chance = 1 / (1 + np.exp(-np.array(found, float)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance)], [*batch.schema.names, "unwanted"])
