@@ -1,8 +1,9 @@
-"""Block or allow web addresses: rules first, then a classifier of hosts.
+"""Block or allow web addresses: rules first, then a classifier of hosts and paths.
 
 The classifier is a logistic regression on hashed character n-grams, trained on
-a small table of labelled words.  It judges each word of a host by
-itself, and an address is as unwanted as its worst word.
+a small table of labelled words.  It judges each word of a host and of a path by
+itself, and an address is as unwanted as its worst word, so a long path can't
+hide an unwanted host nor an ordinary host an unwanted path.
 """
 
 from __future__ import annotations
@@ -109,8 +110,8 @@ def judge(pages: DataFrame, labelled: list[tuple[str, int]] | None = None) -> Da
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lru_cache(1 << 16)(lambda word: score(word, weights))
         for batch in batches:
-            found = [max(map(known, words(host, "")), default=-np.inf) if host else -np.inf
-                     for host in batch.column("host").to_pylist()]
+            found = [max(map(known, words(host, path)), default=-np.inf) if host else -np.inf
+                     for host, path in zip(*(batch.column(c).to_pylist() for c in ("host", "path")), strict=True)]
             with np.errstate(over="ignore"):
                 chance = 1 / (1 + np.exp(-np.array(found, float)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance)], [*batch.schema.names, "unwanted"])
