@@ -8,7 +8,8 @@ commits each micro-batch in a way that makes a replayed micro-batch a no-op:
   the append, and files whose header differs are set aside;
 * payor summary: the latest version per claim is kept as a table, and the
   summary is rebuilt from it after each micro-batch;
-* transaction history: each batch advances the type-2 history through a
+* transaction history: each daily batch, once whole, advances the type-2
+  history in a commit of its own through a
   :class:`~medledger.plans.store.HistoryStore`, whose ledger skips
   batches already applied;
 * encounter latest version: type-1 upsert by key into a new table version;
@@ -22,6 +23,7 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -205,9 +207,20 @@ def _land(stream: DataFrame, folder: str, checkpoint: str) -> DataFrame | None:
     return landed if landed is None else landed.drop("trigger")
 
 
+def whole_batches(landed: DataFrame, complete_through: datetime | None) -> DataFrame:
+    """Rows of the daily batches that get no further files.
+
+    A batch is whole once each hospital in ``landed`` has a later one, or if the
+    caller knows that everything up to ``complete_through`` has arrived.
+    """
+    newest = landed.where(F.col(HS).isNotNull()).groupBy(HS).agg(F.max("batch_ts").alias("ts")).agg(F.min("ts")).first()[0]
+    limits = [F.lit(t).cast("timestamp") for t in (newest, complete_through)]
+    return landed.where((F.col("batch_ts") < limits[0]) | (F.col("batch_ts") <= limits[1]))
+
+
 def txn_stream_history_upsert(spark: SparkSession, folder: str, schema: StructType, out: str, checkpoint: str,
-                              files_per_batch: int = 16) -> DataFrame:
-    """Transaction history kept up to date from arriving batches.
+                              files_per_batch: int = 16, complete_through: datetime | None = None) -> DataFrame:
+    """Transaction history kept up to date from arriving batches, one commit for each whole batch.
 
     The hospitals deliver on their own, so each has a history store of its own:
     a late file of one is never taken for a batch that the other has applied.
@@ -217,7 +230,8 @@ def txn_stream_history_upsert(spark: SparkSession, folder: str, schema: StructTy
     for hospital in ("hos_a", "hos_b"):
         store = HistoryStore(spark, f"{out}/transactions_history/{hospital}", C.TRANSACTIONS)
         if landed is not None:
-            store.apply(C.conform_transactions(landed).where(F.col(HS) == hospital))
+            rows = C.conform_transactions(landed).where(F.col(HS) == hospital)
+            store.apply(whole_batches(rows, complete_through), per_batch=True)
         states.append(store.state())
     states = [s for s in states if s is not None]
     if not states:
@@ -267,10 +281,11 @@ def encounter_stream_latest(spark: SparkSession, folder: str, schema: StructType
 
 
 def daily_billed_stream_windows(spark: SparkSession, folder: str, schema: StructType, out: str, checkpoint: str,
-                                lateness_days: int = 30, files_per_batch: int = 16) -> DataFrame:
+                                lateness_days: int = 30, files_per_batch: int = 16,
+                                complete_through: datetime | None = None) -> DataFrame:
     """Daily billed totals by service day from first arrivals, dropping rows later than the lateness limit.
 
-    Each landed batch (one ``batch_ts``) is a step: a new (hospital,
+    Each whole batch (one ``batch_ts``) is a step: a new (hospital,
     transaction) counts once, with its row of greatest ModifiedDate then
     Amount, unless its service time is below the step's watermark (greatest
     service time of all earlier batches minus the limit).  A micro-batch may
@@ -328,8 +343,10 @@ def daily_billed_stream_windows(spark: SparkSession, folder: str, schema: Struct
 
     landed = _land(batch_file_stream(spark, folder, schema, files_per_batch), f"{out}/landed", checkpoint)
     if landed is not None:
-        fold(landed)
-    done = read_table(spark, marks)
+        fold(whole_batches(landed.withColumn(HS, C.hospital_of()), complete_through))
+    done = read_if_there(spark, marks)
+    if done is None:
+        return spark.createDataFrame([], f"{HS} string, service_day date, transactions long, billed double, closed boolean")
     wm = done.agg(F.max("max_service")).first()[0]
     t = read_table(spark, done.orderBy(F.col("commit_no").desc()).first()["totals"])
     closed = F.unix_millis(F.date_add("service_day", 1).cast("timestamp")) <= F.lit(wm - limit)
@@ -352,7 +369,8 @@ def patient_stream(spark: SparkSession, folder_a: str, schema_a: StructType, fol
 
 
 def patient_stream_quarantine_split(spark: SparkSession, folder_a: str, schema_a: StructType, folder_b: str,
-                                    schema_b: StructType, out: str, checkpoint: str) -> DataFrame:
+                                    schema_b: StructType, out: str, checkpoint: str,
+                                    complete_through: datetime | None = None) -> DataFrame:
     """Quarantine patient rows that lack a required value; the others go on to the patient history.
 
     Each hospital has a history of its own under ``patients_history``, so a late
@@ -376,5 +394,6 @@ def patient_stream_quarantine_split(spark: SparkSession, folder_a: str, schema_a
         patients = C.finish(landed.withColumnsRenamed({"PatientID": "srcPatientID", "ModifiedDate": "srcModifiedDate"}),
                             C.PATIENTS, ("batch_ts",))
         for hospital in ("hos_a", "hos_b"):
-            HistoryStore(spark, f"{out}/patients_history/{hospital}", C.PATIENTS).apply(patients.where(F.col(HS) == hospital))
+            HistoryStore(spark, f"{out}/patients_history/{hospital}", C.PATIENTS).apply(
+                whole_batches(patients.where(F.col(HS) == hospital), complete_through), per_batch=True)
     return read_table(spark, f"{out}/patient_quarantine")
