@@ -20,8 +20,8 @@ from medledger.llm.batches import slices
 from medledger.llm.labels import sample_labels
 from medledger.llm.text_stats import LINE_FEATURES, TextStats
 
-#: Labelled documents of either class that the field is fitted on, and lines taken of each.
-SAMPLE, SAMPLE_LINES = 1500, 40
+#: Labelled documents of either class that the field is fitted on, and lines in one run of a longer document.
+SAMPLE, RUN_LINES = 1500, 40
 CONTENT_SHARE = 0.5
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 
@@ -84,15 +84,16 @@ def viterbi(lean: np.ndarray, step: np.ndarray) -> np.ndarray:
 
 
 def line_chains(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Training chains: the lines of a good document and of a bad one, end to end in turn.
+    """Training chains: a run of lines of a good document and one of a bad one, end to end in turn.
 
+    All lines of the chosen documents take part; long documents are cut into several runs.
     Every line takes its document's label, and the joints show the field how labels change.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             stats = TextStats(part)
             rows = stats.line_features()
-            found = [rows[a:b][rows[a:b, 0] > 0][:SAMPLE_LINES].ravel()
+            found = [rows[a:b][rows[a:b, 0] > 0].ravel()
                      for a, b in zip(stats.line_offsets[:-1], stats.line_offsets[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(found, pa.list_(pa.float64()))],
                                              ["label", "lines"])
@@ -101,8 +102,8 @@ def line_chains(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, np
     rows = chosen.select("label", "text").mapInArrow(work, "label int, lines array<double>").collect()
     by_label: tuple[list, list] = [], []
     for label, lines in rows:
-        if lines:
-            by_label[label].append(np.array(lines).reshape(-1, len(LINE_FEATURES)))
+        whole = np.array(lines).reshape(-1, len(LINE_FEATURES))
+        by_label[label].extend(whole[at:at + RUN_LINES] for at in range(0, len(whole), RUN_LINES))
     bad, good = (sorted(x, key=lambda a: a.tobytes()) for x in by_label)
     if not bad or not good:
         return []
