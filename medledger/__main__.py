@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 from medledger.session import local_session
 
-MODULES = ("bronze", "silver", "gold", "analytics", "ingest", "pipeline", "models", "identity", "remittances", "research")
+MODULES = ("bronze", "silver", "gold", "analytics", "ingest", "pipeline", "models", "identity", "remittances", "research",
+           "upkeep")
 
 
 def find_job(name: str):

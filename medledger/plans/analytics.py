@@ -592,7 +592,7 @@ def late_arriving_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patients_as_of_job(spark: SparkSession, root: str, when: str = PATIENTS_AS_OF) -> DataFrame:
-    return as_of(PATIENTS, Silver(spark, root).patients, when)
+    return as_of(PATIENTS, Silver(spark, root).patients_since(when), when)
 
 
 # Reference SQL (DuckDB, feed tables as views) stating what some reports return.

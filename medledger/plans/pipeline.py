@@ -20,7 +20,7 @@ from medledger.plans import bronze as B
 from medledger.plans import gold as G
 from medledger.plans import silver as S
 from medledger.plans.ingest import EVENT_SCHEMA
-from medledger.plans.store import HISTORIES, HistoryStore, Release
+from medledger.plans.store import HISTORIES, History, HistoryStore, Release, Table, WHOLE_FILE
 from medledger.session import run_dir, use_utc
 from medledger.sources.feeds import read_feed
 from medledger.sources.files import read_table, write_table
@@ -35,21 +35,21 @@ RESTART_FROM_DAY = "2024-03-25"
 
 
 def write_all(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
-              parallel: int = 4) -> tuple[dict[str, DataFrame], list[tuple[str, str, None, int]]]:
+              parallel: int = 4) -> tuple[dict[str, DataFrame], list[Table]]:
     """Write tables that do not depend on each other as concurrent jobs.
 
-    Returns them read back, and (name, path, no version, rows) of each for a manifest.
+    Returns them read back, and what a release needs to know of each.
     """
-    def put(item: tuple[str, DataFrame]) -> tuple[str, str, None, int]:
+    def put(item: tuple[str, DataFrame]) -> Table:
         name, df = item
         # The row count is observed during the write, so no second pass reads the table back.
         obs = Observation(f"rows_{name}")
         path = write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{folder}/{name}")
-        return name, path, None, int(obs.get["n"])
+        return Table(name, path, {WHOLE_FILE: [int(obs.get["n"]), 0]})
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         done = list(pool.map(put, tables.items()))
-    return {name: read_table(spark, path) for name, path, *_ in done}, done
+    return {t.name: read_table(spark, t.path) for t in done}, done
 
 
 def gold_marts(silver: Callable[[str], DataFrame], claims: str) -> dict[str, DataFrame]:
@@ -67,18 +67,19 @@ def gold_marts(silver: Callable[[str], DataFrame], claims: str) -> dict[str, Dat
     }
 
 
-def record_run(manifest: DataFrame, out_dir: str) -> None:
-    """Append a published run to the load ledger and the run events."""
+def record_run(manifest: DataFrame, out_dir: str, done: str = "wrote") -> None:
+    """Add a published run to the load ledger and the run events, each run in a place of its own."""
+    run = manifest.first()["run"]
     events = manifest.select(
         F.col("run_ts").alias("event_time"), F.lit("SUCCESS").alias("event_type"),
-        F.concat(F.lit("wrote "), F.col("row_count").cast("string"), F.lit(" rows")).alias("event_message"),
+        F.concat(F.lit(f"{done} "), F.col("row_count").cast("string"), F.lit(" rows")).alias("event_message"),
         F.col("table_name").alias("event_table"), F.lit(None).cast("string").alias("datasource"))
-    write_table(events.select(*EVENT_SCHEMA.names), f"{out_dir}/ledger/run_events", mode="append")
+    write_table(events.select(*EVENT_SCHEMA.names), f"{out_dir}/ledger/run_events/run={run}")
     audit = manifest.select(
         F.lit("pipeline").alias("datasource"), F.col("table_name").alias("tablename"), F.lit("full").alias("loadtype"),
         F.col("row_count").alias("recordcount"), F.col("run_ts").alias("loadtimestamp"),
         F.lit("SUCCESS").alias("status"), F.lit(None).cast("timestamp").alias("max_watermark"))
-    write_table(audit, f"{out_dir}/ledger/load_audit", mode="append")
+    write_table(audit, f"{out_dir}/ledger/load_audit/run={run}")
 
 
 def daily_load_to_gold(spark: SparkSession, root: str, out_dir: str, run_ts: str = DAILY_RUN) -> DataFrame:
@@ -124,63 +125,62 @@ BATCH_FEEDS = {
 FILE_FEEDS = {"claims_history_merge": S.claim_delivery, "cptcodes_history_merge": S.code_delivery}
 
 
-def update_histories(spark: SparkSession, out_dir: str, batches: dict[str, DataFrame], deliveries: dict[str, DataFrame],
-                     run_ts: str) -> list[tuple[str, str, int, int]]:
-    """Apply new batches and merge file deliveries into the stored histories, as concurrent jobs.
+def update_histories(spark: SparkSession, out_dir: str, before: dict[str, Table], batches: dict[str, DataFrame],
+                     deliveries: dict[str, DataFrame], run_ts: str) -> list[Table]:
+    """Apply new batches and merge file deliveries into the published histories, as concurrent jobs.
 
-    Returns (name, path, version, rows) of each for a manifest.
+    Nothing is published yet: that is done for all tables together.
     """
-    def update(name: str) -> tuple[str, str, int, int]:
-        store = HistoryStore(spark, f"{out_dir}/histories/{name}", HISTORIES[name])
-        state = store.apply(batches[name]) if name in batches else store.merge(deliveries[name], run_ts)
-        return name, store.root, store.last()["version"], state.count()
+    def update(name: str) -> Table:
+        history = History(spark, f"{out_dir}/histories/{name}", HISTORIES[name])
+        head = before[name].head if name in before else {}
+        if name in batches:
+            head = next(reversed(history.advance(head, batches[name])), head)
+        else:
+            head = history.deliver(head, deliveries[name], run_ts)
+        return Table(name, history.root, history.counts(head) if head else {}, head)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return list(pool.map(update, [*batches, *deliveries]))
+        return [t for t in pool.map(update, [*batches, *deliveries]) if t.head]
 
 
-def seed_silver(spark: SparkSession, root: str, out_dir: str, before: str, run_ts: str = DAILY_RUN) -> None:
+def seed_silver(spark: SparkSession, root: str, out_dir: str, before: str, run_ts: str = DAILY_RUN,
+                files: bool = True) -> None:
     """Store and publish the histories of all batches before a time, and of the first file deliveries."""
     use_utc(spark)
     early = F.col("batch_ts") < F.lit(before).cast("timestamp")
     Release(spark, out_dir).publish(update_histories(
-        spark, out_dir, {name: read(spark, root).where(early) for name, read in BATCH_FEEDS.items()},
-        {name: read(spark, root) for name, read in FILE_FEEDS.items()}, run_ts), run_ts)
+        spark, out_dir, {}, {name: read(spark, root).where(early) for name, read in BATCH_FEEDS.items()},
+        {name: read(spark, root) for name, read in FILE_FEEDS.items()} if files else {}, run_ts), run_ts)
 
 
 def run_on_stored_silver(spark: SparkSession, root: str, out_dir: str, run_ts: str = S.NEXT_DELIVERY_RUN) -> DataFrame:
     """Merge what is new into the stored silver, rebuild the gold marts from it, and publish all together.
 
-    Batches already applied are skipped by the histories' ledgers.  Returns one
-    row per table with its rows; for histories also the stored versions before
-    the run, those added, and those closed.
+    Batches already applied are skipped.  Returns one row per table with its
+    rows; for histories also the stored versions before the run, those added,
+    and those closed.
     """
     use_utc(spark)
     release = Release(spark, out_dir)
     before = release.tables()
     histories = update_histories(
-        spark, out_dir, {name: read(spark, root) for name, read in BATCH_FEEDS.items()},
+        spark, out_dir, before, {name: read(spark, root) for name, read in BATCH_FEEDS.items()},
         {name: read(spark, root, feed) for (name, read), feed in zip(
             FILE_FEEDS.items(), ("claim_update_feed", "cpt_update_feed"), strict=True)}, run_ts)
-    states = {name: HistoryStore(spark, path, HISTORIES[name]).state(version) for name, path, version, _ in histories}
+    states = {t.name: History(spark, t.path, HISTORIES[t.name]).rows(t.head) for t in histories}
     folder = release.new_folder()
     snapshots, first = write_all(spark, folder, {
         "silver_providers": S.silver_providers(read_feed(spark, root, "provider_feed")),
         "silver_departments": S.silver_departments(read_feed(spark, root, "dept_feed")),
     })
     _, second = write_all(spark, folder, gold_marts((states | snapshots).__getitem__, "claims_history_merge"))
-
-    def closed(name: str, version: int) -> int:
-        return HistoryStore(spark, f"{out_dir}/histories/{name}", HISTORIES[name]).state(version).where("not is_current").count()
-
     report = []
-    for name, _, version, rows in histories:
-        old = before.get(name)
-        was, gone = (old.row_count, closed(name, old.version)) if old else (0, 0)
-        report.append((name, was, rows - was, closed(name, version) - gone, rows))
-    report += [(name, None, None, None, rows) for name, _, _, rows in first + second]
-    manifest = release.publish([*histories, *first, *second], run_ts)
-    record_run(manifest, out_dir)
+    for t in histories:
+        was, gone = (before[t.name].row_count, before[t.name].closed_count) if t.name in before else (0, 0)
+        report.append((t.name, was, t.row_count - was, t.closed_count - gone, t.row_count))
+    report += [(t.name, None, None, None, t.row_count) for t in first + second]
+    record_run(release.publish([*histories, *first, *second], run_ts, before), out_dir)
     return spark.createDataFrame(report, "table_name string, rows_before long, inserted long, closed long, rows_after long")
 
 
@@ -264,8 +264,7 @@ def silver_history_restart(spark: SparkSession, root: str, work: str, stop_day:
     use_utc(spark)
     rows = S.patient_batches(spark, root)
     day = F.to_date("batch_ts")
-    store = HistoryStore(spark, work, C.PATIENTS)
-    store.apply(rows.where(day <= F.lit(stop_day).cast("date")))
+    HistoryStore(spark, work, C.PATIENTS).apply(rows.where(day <= F.lit(stop_day).cast("date")))
     restarted = HistoryStore(spark, work, C.PATIENTS)
     return restarted.apply(rows.where(day >= F.lit(from_day).cast("date")))
 

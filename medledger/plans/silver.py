@@ -199,6 +199,10 @@ class Silver:
         return self._get("silver_patients_history",
                          lambda: advance_history(C.PATIENTS, patient_batches(self.spark, self.root)))
 
+    def patients_since(self, when: str) -> DataFrame:
+        """Patient versions without most of those closed before a time, for views of a past day."""
+        return self._release.read("silver_patients_history", since=when) if self._release else self.patients
+
     @property
     def encounters(self) -> DataFrame:
         return self._get("silver_encounters_history",

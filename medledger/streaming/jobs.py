@@ -23,8 +23,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ from medledger.plans.gold import payor_claims_summary
 from medledger.plans.store import HistoryStore
 from medledger.plans.silver import silver_claims_load
 from medledger.session import shared_dir
+from medledger.sources.commits import CommitLog, Overtaken
 from medledger.sources.files import NULL_MARK, csv_headers, has_header, read_if_there, read_table, text_schema, write_table
 
 HS = "hospital_source"
@@ -48,32 +49,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """A table written as numbered versions; a small version log names the latest.
+    """A table written as numbered versions, the newest of which a commit log names.
 
-    A version becomes visible only when its log row is appended after the
-    data is written, so readers never see a half-written version.
+    A version becomes visible only when its log entry is there, so readers
+    never see a half-written one.  Of two writers that started from the same
+    version, the second raises :class:`~medledger.sources.commits.Overtaken`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-
-    def _log(self) -> DataFrame | None:
-        return read_table(self.spark, f"{self.root}/_versions") if _exists(self.spark, f"{self.root}/_versions") else None
-
-    def latest(self):
-        log = self._log()
-        return None if log is None else log.orderBy(F.col("version").desc()).first()
+        self.log = CommitLog(spark, f"{self.root}/log")
+        self.seen = self.log.last()
 
     def read(self) -> DataFrame | None:
-        last = self.latest()
-        return None if last is None else read_table(self.spark, last["path"])
+        """The newest version; the next commit replaces this one."""
+        self.seen = self.log.last()
+        return read_table(self.spark, self.seen[1]["path"]) if self.seen[0] else None
 
     def commit(self, df: DataFrame) -> DataFrame:
-        last = self.latest()
-        version = 1 if last is None else last["version"] + 1
-        path = write_table(df, f"{self.root}/v{version:06d}")
-        self.spark.createDataFrame([(version, path)], "version long, path string").write.mode("append").parquet(
-            f"{self.root}/_versions")
+        path = write_table(df, f"{self.root}/v{self.seen[0] + 1:06d}-{uuid.uuid4().hex[:12]}")
+        if not self.log.claim(self.seen[0] + 1, {"path": path}):
+            raise Overtaken(f"another run has changed {self.root} in the meantime")
+        self.seen = (self.seen[0] + 1, {"path": path})
         return read_table(self.spark, path)
 
 
@@ -187,7 +184,7 @@ def payor_claims_stream_summary(spark: SparkSession, folder: str, out: str, chec
 
 # Transaction and encounter batches -----------------------------------------------------------------
 
-def batch_file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def batch_file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 64) -> DataFrame:
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
     return rows.select(*schema.fieldNames())  # without the folder's partition columns
 
@@ -218,25 +215,25 @@ def whole_batches(landed: DataFrame, complete_through: datetime | None) -> DataF
     return landed.where((F.col("batch_ts") < limits[0]) | (F.col("batch_ts") <= limits[1]))
 
 
+def whole_by_hospital(landed: DataFrame, complete_through: datetime | None) -> DataFrame:
+    """As :func:`whole_batches`, but no hospital waits for another one."""
+    newest = landed.groupBy(HS).agg(F.max("batch_ts")).collect()
+    whole = F.coalesce(F.col("batch_ts") <= F.lit(complete_through).cast("timestamp"), F.lit(False))
+    for hospital, last in newest:
+        whole |= F.col(HS).eqNullSafe(F.lit(hospital)) & (F.col("batch_ts") < F.lit(last))
+    return landed.where(whole)
+
+
 def txn_stream_history_upsert(spark: SparkSession, folder: str, schema: StructType, out: str, checkpoint: str,
-                              files_per_batch: int = 16, complete_through: datetime | None = None) -> DataFrame:
+                              files_per_batch: int = 64, complete_through: datetime | None = None) -> DataFrame:
     """Transaction history kept up to date from arriving batches, one commit for each whole batch.
 
-    The hospitals deliver on their own, so each has a history store of its own:
-    a late file of one is never taken for a batch that the other has applied.
+    The hospitals deliver on their own: a late file of one is never taken for
+    a batch that the other has applied.
     """
     landed = _land(batch_file_stream(spark, folder, schema, files_per_batch), f"{out}/transactions_landed", checkpoint)
-    states = []
-    for hospital in ("hos_a", "hos_b"):
-        store = HistoryStore(spark, f"{out}/transactions_history/{hospital}", C.TRANSACTIONS)
-        if landed is not None:
-            rows = C.conform_transactions(landed).where(F.col(HS) == hospital)
-            store.apply(whole_batches(rows, complete_through), per_batch=True)
-        states.append(store.state())
-    states = [s for s in states if s is not None]
-    if not states:
-        return spark.createDataFrame([], C.conform_transactions(spark.createDataFrame([], schema)).schema)
-    return reduce(DataFrame.unionByName, states)
+    rows = C.conform_transactions(spark.createDataFrame([], schema) if landed is None else landed)
+    return HistoryStore(spark, f"{out}/transactions_history", C.TRANSACTIONS).apply(whole_by_hospital(rows, complete_through))
 
 
 ENCOUNTER_LATEST_COLUMNS = (
@@ -371,11 +368,7 @@ def patient_stream(spark: SparkSession, folder_a: str, schema_a: StructType, fol
 def patient_stream_quarantine_split(spark: SparkSession, folder_a: str, schema_a: StructType, folder_b: str,
                                     schema_b: StructType, out: str, checkpoint: str,
                                     complete_through: datetime | None = None) -> DataFrame:
-    """Quarantine patient rows that lack a required value; the others go on to the patient history.
-
-    Each hospital has a history of its own under ``patients_history``, so a late
-    file of one is never taken for a batch that the other has applied.
-    """
+    """Quarantine patient rows that lack a required value; the others go on to the patient history."""
     rows = patient_stream(spark, folder_a, schema_a, folder_b, schema_b)
     reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in PATIENT_REQUIRED])
     missing = None
@@ -393,7 +386,5 @@ def patient_stream_quarantine_split(spark: SparkSession, folder_a: str, schema_a
     if landed is not None:
         patients = C.finish(landed.withColumnsRenamed({"PatientID": "srcPatientID", "ModifiedDate": "srcModifiedDate"}),
                             C.PATIENTS, ("batch_ts",))
-        for hospital in ("hos_a", "hos_b"):
-            HistoryStore(spark, f"{out}/patients_history/{hospital}", C.PATIENTS).apply(
-                whole_batches(patients.where(F.col(HS) == hospital), complete_through), per_batch=True)
+        HistoryStore(spark, f"{out}/patients_history", C.PATIENTS).apply(whole_by_hospital(patients, complete_through))
     return read_table(spark, f"{out}/patient_quarantine")

@@ -180,9 +180,9 @@ def test_reference_merge_closes_without_insert(spark):
     assert runs == {1, 2}
 
 
-def test_store_per_batch_steps_equal_one_step(spark, sf0001, tmp_path):
+def test_store_commits_each_batch_of_one_pass(spark, sf0001, tmp_path):
     rows = S.patient_batches(spark, sf0001).where(F.to_date("batch_ts") <= F.lit("2024-01-06").cast("date"))
     stepwise = HistoryStore(spark, str(tmp_path / "steps"), C.PATIENTS)
-    got = rows_of(stepwise.apply(rows, per_batch=True))
+    got = rows_of(stepwise.apply(rows))
     assert stepwise.last()["version"] == rows.select("batch_ts").distinct().count()
     assert got == rows_of(advance_history(C.PATIENTS, rows))

@@ -60,5 +60,5 @@ def test_history_store_reads_only_the_last_current_partition(spark, sf0001, tmp_
     store.apply(rows.where(day <= F.lit("2024-02-01").cast("date")))
     store.apply(rows.where(day > F.lit("2024-02-01").cast("date")))
     scan = [ln for ln in plan_of(store.current()).splitlines() if "FileScan" in ln][0]
-    filters = scan.split("PartitionFilters: [")[1].split("]")[0]
-    assert "step" in filters and "is_current" in filters
+    assert "_closed" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert len({path.split("pass=")[1].split("/")[0] for path in store.current().inputFiles()}) == 1

@@ -63,11 +63,9 @@ def test_good_patient_rows_reach_the_history(spark, sf0001, tmp_path):
         rows.repartition(3).write.parquet(f"{tmp_path}/{feed}")
     for _ in range(2):  # the second start finds nothing new
         jobs.patient_stream_quarantine_split(spark, *schemas, f"{tmp_path}/out", f"{tmp_path}/checkpoint", complete_through=ALL)
-        got = []
-        for hospital in ("hos_a", "hos_b"):
-            got += rows_of(HistoryStore(spark, f"{tmp_path}/out/patients_history/{hospital}", C.PATIENTS).state())
+        got = rows_of(HistoryStore(spark, f"{tmp_path}/out/patients_history", C.PATIENTS).state())
         good = patient_batches(spark, sf0001).where(~F.col("is_quarantined"))
-        assert sorted(got, key=repr) == rows_of(advance_history(C.PATIENTS, good))
+        assert got == rows_of(advance_history(C.PATIENTS, good))
 
 
 def test_a_batch_that_arrives_over_two_runs_is_applied_whole(spark, feed, tmp_path):
@@ -83,5 +81,5 @@ def test_a_batch_that_arrives_over_two_runs_is_applied_whole(spark, feed, tmp_pa
         whole = rows.where(F.col("batch_ts").isin(days[:applied]))
         assert rows_of(got) == rows_of(advance_history(C.TRANSACTIONS, C.conform_transactions(whole)))
         assert billed.agg(F.sum("transactions")).first()[0] == whole.where("ServiceDate is not null").select("TransactionID").distinct().count()
-        ledger = HistoryStore(spark, f"{tmp_path}/out/transactions_history/hos_a", C.TRANSACTIONS).ledger()
+        ledger = HistoryStore(spark, f"{tmp_path}/out/transactions_history", C.TRANSACTIONS).ledger()
         assert ledger.count() == applied
