@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from medledger.operators import conform as C
 from medledger.operators.history import advance_history
@@ -24,10 +25,10 @@ from medledger.plans.store import HISTORIES, History, HistoryStore, Release, Tab
 from medledger.session import run_dir, use_utc
 from medledger.sources.feeds import read_feed
 from medledger.sources.files import read_table, write_table
+from medledger.sources.parts import PartTable, hashed, labels
 
 DAILY_RUN = "2024-07-01 05:00:00"
-# The incremental refresh starts from the state of this day and applies the next one.
-REFRESH_BASE_DAY = "2024-06-29"
+# The incremental refresh starts from the state before this day.
 REFRESH_DAY = "2024-06-30"
 # A resumable replay stops after this day; the restart re-applies batches from the overlap day on.
 RESTART_STOP_DAY = "2024-03-31"
@@ -193,63 +194,63 @@ def daily_run_on_stored_silver_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Incremental department refresh ----------------------------------------------------------------------
 
-def _changed_pairs(history: DataFrame, dept_col: str, run) -> DataFrame:
-    """(hospital, department) of versions opened or closed by the run."""
-    t = F.lit(run).cast("timestamp")
-    touched = history.where((F.col("inserted_date") == t) | (F.col("modified_date") == t))
-    return touched.select(F.col("hospital_source").alias("p_hs"), F.col(dept_col).alias("p_dept"))
+def changed_departments(encounters: DataFrame, transactions: DataFrame, after: str) -> DataFrame:
+    """(hospital, department) of versions that batches after a time have opened or closed."""
+    t = F.lit(after).cast("timestamp")
+    touched = [h.where((F.col("inserted_date") > t) | (F.col("modified_date") > t)).select(
+        F.col("hospital_source").alias("p_hs"), F.col(dept).alias("p_dept"))
+        for h, dept in ((encounters, "DepartmentID"), (transactions, "DeptID"))]
+    return touched[0].unionByName(touched[1]).where(F.col("p_dept").isNotNull()).distinct()
 
 
-def refresh_department_mart(departments: DataFrame, mart: DataFrame, partials: DataFrame,
-                            encounters: DataFrame, transactions: DataFrame, run) -> tuple[DataFrame, DataFrame]:
-    """Bring the department mart and its partials up to date after one run.
+class DepartmentMart:
+    """The department mart and the partial sums behind it, both in parts by department id.
 
-    Only departments with a version opened or closed by the run are
-    recomputed; every other partial and mart row is kept as it was.
-    Returns (mart, partials).
+    A refresh computes the departments that changed and writes only the parts
+    they are in; the files of all others stay.
     """
-    changed = _changed_pairs(encounters, "DepartmentID", run).unionByName(
-        _changed_pairs(transactions, "DeptID", run)).where(F.col("p_dept").isNotNull()).distinct()
-    enc = encounters.join(changed, (F.col("hospital_source") == F.col("p_hs"))
-                          & (F.col("DepartmentID") == F.col("p_dept")), "left_semi")
-    txn = transactions.join(changed, (F.col("hospital_source") == F.col("p_hs"))
-                            & (F.col("DeptID") == F.col("p_dept")), "left_semi")
-    fresh = G.department_partials(enc, txn)
-    kept = partials.join(changed, ["p_hs", "p_dept"], "left_anti")
-    new_partials = kept.unionByName(fresh.select(*partials.columns))
-
-    members = departments.where(~F.col("is_quarantined"))
-    hit = members.join(changed, (F.col("hospital_source") == F.col("p_hs"))
-                       & (F.col("srcDeptID") == F.col("p_dept")), "left_semi").select("srcDeptID", "Name").distinct()
-    affected_members = members.join(hit, ["srcDeptID", "Name"], "left_semi")
-    rows = G.department_report(affected_members, new_partials)
-    new_mart = mart.join(hit, ["srcDeptID", "Name"], "left_anti").unionByName(rows)
-    return new_mart, new_partials
-
-
-def gold_incremental_refresh(spark: SparkSession, root: str, work: str, base_day: str = REFRESH_BASE_DAY,
-                             day: str = REFRESH_DAY) -> DataFrame:
-    """Department mart up to ``base_day``, then refreshed with the batches of ``day`` only."""
+
+    PARTIALS = "p_hs string, p_dept string, n_enc long, billed decimal(38,8), paid decimal(38,8), n_paid long, n_patients long"
+    REPORT = ("srcDeptID string, Name string, num_encounters long, TotalBilledAmount double, RevenueGenerated double, "
+              "AverageRevenuePerTransaction double, PatientVolume long")
+
+    def __init__(self, spark: SparkSession, root: str, departments: DataFrame):
+        self.partials = PartTable(spark, f"{root}/partials", StructType.fromDDL(self.PARTIALS))
+        self.report = PartTable(spark, f"{root}/report", StructType.fromDDL(self.REPORT))
+        self.members = departments.where(~F.col("is_quarantined") & F.col("srcDeptID").isNotNull())
+
+    def build(self, encounters: DataFrame, transactions: DataFrame) -> None:
+        """Write the whole mart."""
+        rows = G.department_partials(encounters, transactions).where(F.col("p_dept").isNotNull()).checkpoint()
+        self.partials.replace(rows, hashed("p_dept"), labels(rows, hashed("p_dept")))
+        self.report.replace(G.department_report(self.members, self.partials.read()), hashed("srcDeptID"),
+                            labels(self.members, hashed("srcDeptID")))
+
+    def refresh(self, encounters: DataFrame, transactions: DataFrame, after: str) -> None:
+        """Bring the mart up to date with the batches after a time."""
+        changed = changed_departments(encounters, transactions, after).checkpoint()
+        touched = labels(changed, hashed("p_dept"))
+        fresh = G.department_partials(*[
+            rows.join(changed, (F.col("hospital_source") == F.col("p_hs")) & (F.col(dept) == F.col("p_dept")), "left_semi")
+            for rows, dept in ((encounters, "DepartmentID"), (transactions, "DeptID"))])
+        kept = self.partials.read(touched).join(changed, ["p_hs", "p_dept"], "left_anti")
+        self.partials.replace(kept.unionByName(fresh), hashed("p_dept"), touched)
+        ids = changed.select(F.col("p_dept").alias("srcDeptID")).distinct()
+        rows = G.department_report(self.members.join(ids, "srcDeptID", "left_semi"), self.partials.read(touched))
+        self.report.replace(self.report.read(touched).join(ids, "srcDeptID", "left_anti").unionByName(rows),
+                            hashed("srcDeptID"), touched)
+
+
+def gold_incremental_refresh(spark: SparkSession, root: str, work: str, day: str = REFRESH_DAY) -> DataFrame:
+    """Department mart of all batches before ``day``, then refreshed with the later ones only."""
     use_utc(spark)
-    departments = S.silver_departments(read_feed(spark, root, "dept_feed"))
-    enc_rows, txn_rows = S.encounter_batches(spark, root), S.transaction_batches(spark, root)
-    on = F.to_date("batch_ts")
-    upto = F.lit(base_day).cast("date")
-    enc0 = read_table(spark, write_table(advance_history(C.ENCOUNTERS, enc_rows.where(on <= upto)), f"{work}/enc0"))
-    txn0 = read_table(spark, write_table(advance_history(C.TRANSACTIONS, txn_rows.where(on <= upto)), f"{work}/txn0"))
-    partials0 = read_table(spark, write_table(G.department_partials(enc0, txn0), f"{work}/partials0"))
-    mart0 = read_table(spark, write_table(G.department_report(departments, partials0), f"{work}/mart0"))
-
-    d = F.lit(day).cast("date")
-    day_enc, day_txn = enc_rows.where(on == d), txn_rows.where(on == d)
-    enc1 = read_table(spark, write_table(advance_history(C.ENCOUNTERS, day_enc, enc0), f"{work}/enc1"))
-    txn1 = read_table(spark, write_table(advance_history(C.TRANSACTIONS, day_txn, txn0), f"{work}/txn1"))
-    runs = [r[0] for r in day_enc.select("batch_ts").unionByName(day_txn.select("batch_ts")).distinct().collect()]
-    mart, partials = mart0, partials0
-    for run in sorted(runs):
-        mart, partials = refresh_department_mart(departments, mart, partials, enc1, txn1, run)
-    write_table(partials, f"{work}/partials1")
-    return read_table(spark, write_table(mart, f"{work}/mart1"))
+    before = f"{day} 00:00:00"
+    mart = DepartmentMart(spark, f"{work}/mart", S.silver_departments(read_feed(spark, root, "dept_feed")))
+    stores = [(HistoryStore(spark, f"{work}/{spec.name}", spec), read(spark, root)) for spec, read in (
+        (C.ENCOUNTERS, S.encounter_batches), (C.TRANSACTIONS, S.transaction_batches))]
+    mart.build(*[store.apply(rows.where(F.col("batch_ts") < F.lit(before).cast("timestamp"))) for store, rows in stores])
+    mart.refresh(*[store.apply(rows) for store, rows in stores], before)
+    return mart.report.read()
 
 
 def gold_incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:

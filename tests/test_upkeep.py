@@ -30,7 +30,7 @@ def test_each_number_is_claimed_once(spark, tmp_path):
 
 
 def test_renaming_onto_an_entry_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(CommitLog, "_publish", CommitLog._rename)
+    monkeypatch.setattr(CommitLog, "_link", CommitLog._rename)
     log = CommitLog(spark, str(tmp_path / "log"))
     assert log.claim(1, {"a": "ü"}) and not log.claim(1, {"a": "b"})
     assert log.last() == (1, {"a": "ü"})
