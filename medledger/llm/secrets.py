@@ -21,14 +21,15 @@ from medledger.llm.batches import slices, texts
 from medledger.session import run_dir
 
 #: kind: (version, pattern, least length, group that the length is of).  The order breaks ties of spans.
+#: What comes before a pattern's fixed part has a greatest length, or long hyphenated texts would take quadratic time.
 RULES: dict[str, tuple[int, str, int, int]] = {
     "assign": (1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     "access": (1, r"AKIA[A-Z0-9]+", 20, 0),
     "hex": (1, r"[0-9a-f]{24,}", 24, 0),
     "private_key": (1, r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END (?:[A-Z]+ )*PRIVATE KEY-----", 0, 0),
-    "web_token": (1, r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0),
+    "web_token": (2, r"\beyJ[A-Za-z0-9_-]{8,400}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0),
     "host_token": (1, r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,})", 0, 0),
-    "url_login": (1, r"\b[a-z][a-z0-9+.-]*://[^\s:/@]+:[^\s:/@]+@[^\s/]+", 0, 0),
+    "url_login": (2, r"\b[a-z][a-z0-9+.-]{0,30}://[^\s:/@]+:[^\s:/@]+@[^\s/]+", 0, 0),
 }
 #: Text that every match of a rule holds; a text without it is not searched.
 NEEDS = {"assign": "passw|secret|token|api", "access": "akia", "hex": "[0-9a-f]{24}",
