@@ -26,6 +26,10 @@ LEADING = 3
 #: One token in so many may be left open.
 OPEN_SHARE = 4
 FIELD = "<*>"
+#: Elements that a running hash is made of at a time.
+RUN = 128
+#: A wording with more than this share of all lines is joined apart.  There are fewer than 1 / HOT of them.
+HOT = 0.001
 DOC = ["doc_id", "text_hash"]
 LEAF = ["tokens", "leaf"]
 
@@ -56,6 +60,26 @@ def _xor(hashes: Column) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
 
 
+def _running_xor(hashes: Column) -> Column:
+    """The combined hash of the first element, of the first two, and so on.
+
+    Appending copies an array, so runs of bounded length are combined on their
+    own first and then shifted by what comes before them.
+    """
+    def running(items: Column) -> Column:
+        return F.aggregate(items, F.array().cast("array<long>"), lambda done, x: F.concat(
+            done, F.array(x.bitwiseXOR(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))))))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(RUN))
+    runs = F.transform(starts, lambda at: running(F.slice(hashes, at, RUN)))
+    # Each run is paired with the total of all before it.
+    return F.aggregate(runs, F.struct(F.lit(0).cast("long").alias("total"), F.array().cast("array<array<long>>").alias("runs")),
+                       lambda done, run: F.struct(
+                           done.total.bitwiseXOR(F.coalesce(F.try_element_at(run, F.lit(-1)), F.lit(0))).alias("total"),
+                           F.concat(done.runs, F.array(F.transform(run, lambda x: x.bitwiseXOR(done.total)))).alias("runs")),
+                       lambda done: F.flatten(done.runs))
+
+
 def _varied_places(wordings: DataFrame) -> DataFrame:
     """(tokens, leaf, varied): the places with several tokens in a leaf, those with the most first."""
     tokens = wordings.where(F.col("tokens") >= 3 * OPEN_SHARE).select(*LEAF, F.posexplode("hashes").alias("at", "hash"))
@@ -83,9 +107,9 @@ def templates(wordings: DataFrame) -> DataFrame:
     one = F.transform("stretches", lambda a: F.col("whole").bitwiseXOR(a))
     two = F.flatten(F.transform("stretches", lambda a, at: F.transform(
         F.slice("stretches", at + 2, F.size("stretches")), lambda b: F.col("whole").bitwiseXOR(a).bitwiseXOR(b))))
-    more = F.aggregate(F.slice("varied", 1, F.col("limit")), F.array("whole"), lambda done, at: F.concat(
-        done, F.array(F.element_at(done, -1).bitwiseXOR(F.get("hashes", at)))))
-    fits = F.when(F.col("limit") < 2, one).otherwise(F.concat(two, F.slice(more, 4, F.size("hashes"))))
+    opened = F.transform(F.slice("varied", 1, F.col("limit")), lambda at: F.get("hashes", at))
+    more = F.transform(_running_xor(opened), lambda x: x.bitwiseXOR(F.col("whole")))
+    fits = F.when(F.col("limit") < 2, one).otherwise(F.concat(two, F.slice(more, 3, F.size("hashes"))))
     return rows.select(*LEAF, "wording", "first", F.explode(fits).alias("template"))
 
 
@@ -114,11 +138,18 @@ def recurring(docs: DataFrame) -> DataFrame:
     path = run_dir(spark, "line-places")
     lines(docs).drop("line").write.parquet(path)
     known = spark.read.parquet(path)
-    worded = known.groupBy(*LEAF, "wording").agg(F.min(F.struct(*DOC)).alias("first"), F.max(F.struct(*DOC)).alias("last"))
-    first = (worded.join(related(lines(docs), known), [*LEAF, "wording"], "left")
-             .withColumn("first", F.coalesce("earlier", "first")).where(~F.col("first").eqNullSafe(F.col("last")))
-             .select(*LEAF, "wording", "first"))
-    gone = known.join(first, [*LEAF, "wording"]).where(~F.struct(*DOC).eqNullSafe(F.col("first")))
+    worded = known.groupBy(*LEAF, "wording").agg(F.min(F.struct(*DOC)).alias("first"), F.max(F.struct(*DOC)).alias("last"),
+                                                 F.count("*").alias("n"))
+    path = run_dir(spark, "recurring-wordings")
+    (worded.join(related(lines(docs), known), [*LEAF, "wording"], "left")
+     .withColumn("first", F.coalesce("earlier", "first")).where(~F.col("first").eqNullSafe(F.col("last")))
+     .select(*LEAF, "wording", "first", "n").write.parquet(path))
+    first, key = spark.read.parquet(path), [*LEAF, "wording"]
+    # The places of a very common line would all meet in one task; these few lines go to the places instead.
+    common = F.col("n") > F.lit(HOT * known.count())
+    hot = F.broadcast(first.where(common).drop("n"))
+    gone = (known.join(hot, key).unionByName(known.join(hot.drop("first"), key, "left_anti").join(first.where(~common).drop("n"), key))
+            .where(~F.struct(*DOC).eqNullSafe(F.col("first"))))
     return gone.groupBy(*DOC).agg(F.collect_set("place").alias("dropped"))
 
 
@@ -129,14 +160,17 @@ def drop_recurring(docs: DataFrame) -> DataFrame:
     texts stay as they are.  Rows with equal id and text count as one document.
     ``n_chars``, if there, follows the text.
     """
-    gone = recurring(docs.select("doc_id", "text")).select(
-        F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"), F.col("dropped").alias("_gone_lines"))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone_id")) & (F.xxhash64("text") == F.col("_gone_hash")), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, at: ~F.array_contains("_gone_lines", at)), "\n")
-    out = joined.withColumn("text", F.when(F.col("_gone_lines").isNull(), F.col("text")).otherwise(kept))
+    # The given columns travel as one, so none of their names can clash.
+    given, gone = docs.select(F.struct("*").alias("given")), recurring(docs.select("doc_id", "text"))
+    doc = F.col("given")
+    joined = given.join(gone, doc["doc_id"].eqNullSafe(F.col("doc_id")) & (F.xxhash64(doc["text"]) == F.col("text_hash")), "left")
+    kept = F.array_join(F.filter(F.split(doc["text"], "\n", -1), lambda _, at: ~F.array_contains("dropped", at)), "\n")
+    text = F.when(F.col("dropped").isNull(), doc["text"]).otherwise(kept)
+    out = joined.select("given", text.alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*[changed.get(c, doc[c]).alias(c) for c in docs.columns])
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
