@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from medledger.session import local_session
 
 MODULES = ("bronze", "silver", "gold", "analytics", "ingest", "pipeline", "models", "identity", "remittances", "research",
-           "upkeep", "activity", "extracts")
+           "upkeep", "activity", "extracts", "receivables")
 
 
 def find_job(name: str):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from medledger.sources.files import write_table
 
 TRANSACTION = ("hospital_source", "TransactionID")
 CLAIM = ("hospital_source", "srcClaimID")
+REPORT_DATE = date(2024, 6, 30)
+#: Days that a payor has to send the remittance of a decided claim.
+REMITTANCE_DAYS = 45
 
 
 def claim_resubmission_chains(claims: DataFrame) -> DataFrame:
@@ -119,6 +124,23 @@ def denial_reasons_by_payor(claims: DataFrame, remits: DataFrame) -> DataFrame:
         "PayorID", "reason_code", "denied_claims", "denied_amount", pct_count("denied_claims", "all_denied").alias("share_pct"))
 
 
+def remittance_gaps_by_payor(claims: DataFrame, remits: DataFrame, as_of: date = REPORT_DATE, days: int = REMITTANCE_DAYS) -> DataFrame:
+    """Claims decided at least ``days`` ago, and those of them without any remittance line, per payor and month."""
+    day = iso_date("srcModifiedDate")
+    decided = current_rows(claims).where(
+        F.col("hospital_source").isNotNull() & (day <= F.lit(as_of - timedelta(days=days)))
+        & (is_status("ClaimStatus", "approved", trim=True) | is_status("ClaimStatus", "denied", trim=True))).select(
+        *CLAIM, "PayorID", F.trunc(day, "month").alias("month"), money_text("ClaimAmount").alias("amount"))
+    # However often a claim's lines were sent, it meets one row.
+    answered = remits.select(hospital_of().alias("hospital_source"), F.col("ClaimID").alias("srcClaimID")).distinct().withColumn(
+        "answered", F.lit(True))
+    gap = F.col("answered").isNull()
+    return decided.join(answered, list(CLAIM), "left").groupBy("PayorID", "month").agg(
+        F.count(F.lit(1)).alias("decided"), F.count_if(gap).alias("missing"),
+        round_money(F.sum(F.when(gap, F.col("amount")))).alias("missing_amount")).withColumn(
+        "missing_pct", pct_count("missing", "decided"))
+
+
 def lower_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     """(keys, median): the value at rank ceil(n / 2) of each group.
 
@@ -162,5 +184,9 @@ def denial_reasons_by_payor_job(spark: SparkSession, root: str) -> DataFrame:
     return denial_reasons_by_payor(Silver(spark, root).claims, read_feed(spark, root, "remit_feed"))
 
 
+def remittance_gaps_by_payor_job(spark: SparkSession, root: str) -> DataFrame:
+    return remittance_gaps_by_payor(Silver(spark, root).claims, read_feed(spark, root, "remit_feed"))
+
+
 def payor_contract_variance_job(spark: SparkSession, root: str) -> DataFrame:
     return payor_contract_variance(Silver(spark, root).transactions)

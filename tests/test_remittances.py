@@ -113,6 +113,27 @@ def test_denial_reasons(spark, sf001):
     assert all(abs(r.share_pct - 100 * r.denied_claims / totals[r.PayorID]) <= 0.00501 for r in got)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_claims_without_a_remittance(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    answered = {(HOSPITALS.get(r.datasource), r.ClaimID) for r in read_feed(spark, root, "remit_feed").collect()}
+    decided, missing, amounts = defaultdict(int), defaultdict(int), defaultdict(Decimal)
+    for c in current_rows(Silver(spark, root).claims).collect():
+        day = c.srcModifiedDate or ""
+        if c.hospital_source and (c.ClaimStatus or "").strip().lower() in ("approved", "denied") and re.fullmatch(
+                r"\d{4}-\d\d-\d\d", day) and day <= "2024-05-16":
+            key = (c.PayorID, date.fromisoformat(day).replace(day=1))
+            decided[key] += 1
+            if (c.hospital_source, c.srcClaimID) not in answered:
+                missing[key] += 1
+                if re.fullmatch(r"\s*[-+]?\d+(\.\d*)?\s*", c.ClaimAmount or ""):
+                    amounts[key] += Decimal(c.ClaimAmount.strip())
+    cents = lambda x: float(x.quantize(Decimal("0.01"), ROUND_HALF_UP))
+    got = remittances.remittance_gaps_by_payor_job(spark, root).collect()
+    assert {(r.PayorID, r.month): tuple(r)[2:] for r in got} == {
+        k: (n, missing[k], cents(amounts[k]) if k in amounts else None, cents(Decimal(100 * missing[k]) / n)) for k, n in decided.items()}
+
+
 def test_contract_variance(spark, sf001):
     shares, rows = defaultdict(list), []
     for t in current_rows(Silver(spark, sf001).transactions).collect():
