@@ -60,3 +60,42 @@ def patient_identity_resolution(patients: DataFrame, out_path: str | None = None
 
 def patient_identity_resolution_job(spark: SparkSession, root: str) -> DataFrame:
     return patient_identity_resolution(Silver(spark, root).patients, f"{run_dir(spark, 'person-index')}/persons")
+
+
+# Master records ----------------------------------------------------------------------------------
+
+MASTER_FIELDS = ("FirstName", "LastName", "DOB", "Gender", "SSN", "Address", "PhoneNumber")
+
+
+def patient_master_records(patients: DataFrame, persons: DataFrame, out_path: str) -> DataFrame:
+    """One best record per person, written to ``out_path``/records and read back.
+
+    Each field comes from the person's latest changed record that fills it
+    (neither NULL nor blank text); of equally late ones, the first by hospital
+    and id.  Persons whose records disagree on the SSN are also listed, with
+    each of their records, in ``out_path``/ssn_conflicts for review.
+    """
+    spark = patients.sparkSession
+    members = patients.where(F.col("is_current") & F.col("srcPatientID").isNotNull()).join(
+        persons.select(HS, "srcPatientID", "person_id"), [HS, "srcPatientID"])
+    node = F.concat(F.col(HS), F.lit(":"), F.col("srcPatientID"))
+
+    def best(field: str):
+        filled = F.col(field).isNotNull() & (F.trim(F.col(field).cast("string")) != "")
+        rank = F.struct(F.col("srcModifiedDate").isNull(), -F.col("srcModifiedDate"), node, F.col(field).alias("value"))
+        return F.min(F.when(filled, rank))["value"].alias(field)
+
+    records = members.groupBy("person_id").agg(
+        *map(best, MASTER_FIELDS), F.count("*").alias("records"),
+        F.size(F.collect_set(HS)).cast("long").alias("hospitals"),
+        F.coalesce(F.min("SSN") != F.max("SSN"), F.lit(False)).alias("ssn_conflict"))
+    written = read_table(spark, write_table(records, f"{out_path}/records"))
+    unclear = members.join(written.where("ssn_conflict").select("person_id"), "person_id", "left_semi")
+    write_table(unclear.select("person_id", HS, "srcPatientID", *MASTER_FIELDS, "srcModifiedDate"),
+                f"{out_path}/ssn_conflicts")
+    return written
+
+
+def patient_master_records_job(spark: SparkSession, root: str) -> DataFrame:
+    patients, out = Silver(spark, root).patients, run_dir(spark, "patient-master")
+    return patient_master_records(patients, patient_identity_resolution(patients, f"{out}/persons"), out)

@@ -2,6 +2,8 @@
 
 * Claim denial: logistic regression on decided claims (payor, payor type,
   hospital, department, amounts and the service-to-claim lag).
+* Open balances: logistic regression on the age of a balance and its billing
+  attributes, learned from the balances that were open one to three months earlier.
 * Payment ratio: linear regression of paid / billed on the billing
   attributes of a transaction.
 * Utilisation segments: k-means over per-patient visits, spend and payer mix.
@@ -118,6 +120,71 @@ def payment_ratio_model(spark: SparkSession, transactions: DataFrame, model_dir:
     return read_table(spark, write_table(scored, f"{model_dir}/scores"))
 
 
+# Payment of open balances ------------------------------------------------------------------------
+
+BALANCE_CATEGORICAL = ("PayorID", "AmountType", "LineOfBusiness", "hospital", "age")
+BALANCE_NUMERIC = ("log_amount",)
+BALANCE_CUTOFF = 1_715_817_600_000  # 2024-05-16 00:00 UTC
+DAY, BALANCE_DAYS = 86_400_000, 30
+#: A balance's age counts in steps of ten days up to half a year.
+AGE_STEP, AGE_STEPS = 10, 18
+
+
+def valid_at(history: DataFrame, millis: int) -> DataFrame:
+    """The versions that a history held just before a moment."""
+    at = F.timestamp_millis(F.lit(millis))
+    return history.where((F.col("inserted_date") < at) & (F.col("modified_date").isNull() | (F.col("modified_date") >= at)))
+
+
+def open_balances(history: DataFrame, millis: int) -> DataFrame:
+    """Unpaid charges at a moment, with the model's features."""
+    age = F.floor((F.lit(millis) - F.col("ServiceDate")) / (AGE_STEP * DAY))
+    return valid_at(history, millis).where(
+        "TransactionKey IS NOT NULL AND ServiceDate IS NOT NULL AND Amount > 0 AND PaidAmount IS NULL").select(
+        "TransactionKey", HS, "srcTransactionID",
+        *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in BALANCE_CATEGORICAL if c not in ("hospital", "age")],
+        F.coalesce(F.col(HS), F.lit("?")).alias("hospital"),
+        F.greatest(F.lit(-1), F.least(age, F.lit(AGE_STEPS))).cast("string").alias("age"),
+        F.log1p("Amount").alias("log_amount"))
+
+
+def open_balance_payment_model(spark: SparkSession, transactions: DataFrame, model_dir: str,
+                               cutoff: int = BALANCE_CUTOFF) -> DataFrame:
+    """The chance that each balance open at ``cutoff`` is paid within 30 days.
+
+    The model learns from balances open 30, 60 and 90 days before the cutoff and
+    from what the history said about their payment just before the cutoff.  It is
+    saved with its features and the cutoff.  Without paid and unpaid examples
+    every chance is the examples' share of paid ones (0 without any).
+    """
+    shared_dir(spark)
+    history = transactions.where(F.col("inserted_date") < F.timestamp_millis(F.lit(cutoff))).select(
+        "TransactionKey", HS, "srcTransactionID", "PayorID", "AmountType", "LineOfBusiness", "ServiceDate", "Amount",
+        "PaidAmount", "PaidDate", "inserted_date", "modified_date").checkpoint()
+    known = valid_at(history, cutoff).where("TransactionKey IS NOT NULL").select("TransactionKey", "PaidDate")
+    examples = None
+    for months in (1, 2, 3):
+        start = cutoff - months * BALANCE_DAYS * DAY
+        paid = F.col("PaidDate").between(start, start + BALANCE_DAYS * DAY - 1)
+        part = open_balances(history, start).join(known, "TransactionKey").withColumn(
+            "label", F.coalesce(paid, F.lit(False)).cast("double")).drop("PaidDate")
+        examples = part if examples is None else examples.unionByName(part)
+    examples = examples.checkpoint()
+    balances = open_balances(history, cutoff)
+    low, high, share = examples.agg(F.min("label"), F.max("label"), F.avg("label")).first()
+    if low == high:
+        scored = balances.withColumn("p_paid", F.lit(share or 0.0))
+    else:
+        stages, vecs = _categorical(BALANCE_CATEGORICAL)
+        assemble = VectorAssembler(inputCols=[*vecs, *BALANCE_NUMERIC], outputCol="features")
+        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)
+        model = save_model(spark, Pipeline(stages=[*stages, assemble, lr]).fit(examples),
+                           [*BALANCE_CATEGORICAL, *BALANCE_NUMERIC], model_dir)
+        scored = model.transform(balances).withColumn("p_paid", vector_to_array("probability")[1])
+    write_table(spark.range(1).select(F.timestamp_millis(F.lit(cutoff)).alias("cutoff")), f"{model_dir}/cutoff")
+    return read_table(spark, write_table(scored.select(HS, "srcTransactionID", "p_paid"), f"{model_dir}/scores"))
+
+
 # Utilisation segments ----------------------------------------------------------------------------
 
 def utilization_features(patients: DataFrame, encounters: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -161,6 +228,10 @@ def payment_ratio_model_job(spark: SparkSession, root: str) -> DataFrame:
     return payment_ratio_model(spark, Silver(spark, root).transactions, run_dir(spark, "payment-ratio-model"))
 
 
+def open_balance_payment_model_job(spark: SparkSession, root: str) -> DataFrame:
+    return open_balance_payment_model(spark, Silver(spark, root).transactions, run_dir(spark, "open-balance-model"))
+
+
 def patient_utilization_segments_job(spark: SparkSession, root: str) -> DataFrame:
     s = Silver(spark, root)
     return patient_utilization_segments(s.patients, s.encounters, s.transactions)

@@ -1,6 +1,6 @@
 """Person index against union-find over the same links."""
 
-from medledger.plans.identity import patient_identity_resolution
+from medledger.plans.identity import MASTER_FIELDS, patient_identity_resolution, patient_master_records
 from medledger.plans.silver import Silver
 
 
@@ -58,3 +58,39 @@ def test_long_chain_of_records_is_one_person(spark):
     edges = spark.createDataFrame([(f"hos_a:{k + d:04d}", f'{{"k":{k}}}') for k in range(299) for d in (0, 1)],
                                   "node string, block string")
     assert {r.label for r in connected_labels(nodes, edges).collect()} == {"hos_a:0000"}
+
+
+def test_master_records_take_the_latest_filled_value(spark, tmp_path):
+    # Invented people.
+    rows = [("hos_a", "1", "Ann", "Lee", 5, None, "111", " x ", "", 10),
+            ("hos_b", "7", " ", "Leigh", 5, "F", "222", "y", "  ", 20),
+            ("hos_b", "8", "Anna", "Li", None, "M", None, "z", None, 20),
+            ("hos_a", "2", "Bo", None, -3, None, None, None, "9", None)]
+    schema = ("hospital_source string, srcPatientID string, FirstName string, LastName string, DOB long, Gender string,"
+              " SSN string, Address string, PhoneNumber string, srcModifiedDate long")
+    patients = spark.createDataFrame(rows, schema).selectExpr("*", "true as is_current")
+    persons = spark.createDataFrame(
+        [("hos_a", "1", "p"), ("hos_b", "7", "p"), ("hos_b", "8", "p"), ("hos_a", "2", "q")],
+        "hospital_source string, srcPatientID string, person_id string")
+    got = {tuple(r) for r in patient_master_records(patients, persons, str(tmp_path)).collect()}
+    assert got == {("p", "Anna", "Leigh", 5, "F", "222", "y", None, 3, 2, True),
+                   ("q", "Bo", None, -3, None, None, None, "9", 1, 1, False)}
+    assert {r.srcPatientID for r in spark.read.parquet(f"{tmp_path}/ssn_conflicts").collect()} == {"1", "7", "8"}
+
+
+def test_master_records_equal_a_plain_choice(spark, odd, tmp_path):
+    patients = Silver(spark, odd).patients
+    persons = patient_identity_resolution(patients)
+    person_of = {(r.hospital_source, r.srcPatientID): r.person_id for r in persons.collect()}
+    people = {}
+    for r in patients.where("is_current and srcPatientID is not null").collect():
+        people.setdefault(person_of[r.hospital_source, r.srcPatientID], []).append(r)
+    want = {}
+    for person, records in people.items():
+        records.sort(key=lambda r: f"{r.hospital_source}:{r.srcPatientID}")
+        records.sort(key=lambda r: (r.srcModifiedDate is not None, r.srcModifiedDate or 0), reverse=True)
+        want[person] = [next((r[f] for r in records if r[f] is not None and str(r[f]).strip(" ")), None) for f in MASTER_FIELDS]
+        want[person] += [len(records), len({r.hospital_source for r in records}),
+                         len({r.SSN for r in records if r.SSN is not None}) > 1]
+    got = {r.person_id: list(r)[1:] for r in patient_master_records(patients, persons, str(tmp_path)).collect()}
+    assert got == want
