@@ -177,7 +177,7 @@ def open_balance_payment_model(spark: SparkSession, transactions: DataFrame, mod
     else:
         stages, vecs = _categorical(BALANCE_CATEGORICAL)
         assemble = VectorAssembler(inputCols=[*vecs, *BALANCE_NUMERIC], outputCol="features")
-        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)
+        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, elasticNetParam=1.0, maxIter=100)
         model = save_model(spark, Pipeline(stages=[*stages, assemble, lr]).fit(examples),
                            [*BALANCE_CATEGORICAL, *BALANCE_NUMERIC], model_dir)
         scored = model.transform(balances).withColumn("p_paid", vector_to_array("probability")[1])
