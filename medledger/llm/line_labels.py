@@ -12,16 +12,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm.batches import slices
+from medledger.llm.batches import flat, slices, texts
 from medledger.llm.labels import sample_labels
 from medledger.llm.text_stats import LINE_FEATURES, TextStats
 
-#: Labelled documents of either class that the field is fitted on, and lines in one run of a longer document.
-SAMPLE, RUN_LINES = 1500, 40
+#: The field is fitted on this many labelled documents of either class, and on at most ``RUNS`` runs of
+#: ``RUN_LINES`` lines of each, chosen by a hash from the whole text.
+SAMPLE, RUN_LINES, RUNS = 1500, 40, 4
+#: A line that stands in this many different documents is boilerplate.
+COMMON = 3
 CONTENT_SHARE = 0.5
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 
@@ -84,34 +89,57 @@ def viterbi(lean: np.ndarray, step: np.ndarray) -> np.ndarray:
 
 
 def line_chains(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Training chains: a run of lines of a good document and one of a bad one, end to end in turn.
+    """Training chains: runs of lines of labelled documents, as features and a label for each line.
 
-    All lines of the chosen documents take part; long documents are cut into several runs.
-    Every line takes its document's label, and the joints show the field how labels change.
+    Copies of a document count as one when recurring lines are looked for: of
+    each line's document, the smallest hash of its other lines is compared.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             stats = TextStats(part)
-            rows = stats.line_features()
-            found = [rows[a:b][rows[a:b, 0] > 0].ravel()
-                     for a, b in zip(stats.line_offsets[:-1], stats.line_offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(found, pa.list_(pa.float64()))],
-                                             ["label", "lines"])
+            rows, full = stats.line_features(), stats.line_words > 0
+            lines, _ = flat(pc.split_pattern(texts(part), "\n"))
+            keys = pd.util.hash_array(pc.utf8_trim_whitespace(lines).to_numpy(zero_copy_only=False)).view(np.int64)
+            out = []
+            for k, label in enumerate(part.column("label").to_pylist()):
+                at = np.arange(stats.line_offsets[k], stats.line_offsets[k + 1])
+                at = at[full[at]]
+                low = np.append(np.unique(keys[at])[:2], [0, 0])
+                runs = [at[start:start + RUN_LINES] for start in range(0, len(at), RUN_LINES)]
+                out += [(label, rows[run].ravel(), keys[run], np.where(keys[run] == low[0], low[1], low[0]))
+                        for run in sorted(runs, key=lambda run: keys[run].sum())[:RUNS]]
+            columns = list(zip(*out, strict=True)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.list_(pa.float64()), *[pa.list_(pa.int64())] * 2), strict=True)],
+                ["label", "lines", "keys", "others"])
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels, "quality", SAMPLE)), "doc_id")
-    rows = chosen.select("label", "text").mapInArrow(work, "label int, lines array<double>").collect()
-    by_label: tuple[list, list] = [], []
-    for label, lines in rows:
-        whole = np.array(lines).reshape(-1, len(LINE_FEATURES))
-        by_label[label].extend(whole[at:at + RUN_LINES] for at in range(0, len(whole), RUN_LINES))
-    bad, good = (sorted(x, key=lambda a: a.tobytes()) for x in by_label)
-    if not bad or not good:
+    runs = chosen.select("label", "text").mapInArrow(
+        work, "label int, lines array<double>, keys array<bigint>, others array<bigint>").toPandas()
+    if runs["label"].nunique() < 2:
         return []
-    chains = []
-    for k in range(max(len(bad), len(good))):
-        parts = [(bad[k % len(bad)], 0), (good[k % len(good)], 1)][::1 if k % 2 else -1]
-        chains.append((np.concatenate([p for p, _ in parts]), np.concatenate([np.full(len(p), v) for p, v in parts])))
-    return chains
+    runs = runs.iloc[np.argsort([(np.asarray(k).sum(), len(k)) for k in runs["keys"]], axis=0)[:, 0]]
+    features = [np.asarray(x).reshape(-1, len(LINE_FEATURES)) for x in runs["lines"]]
+    seen = pd.DataFrame({"key": np.concatenate(runs["keys"].tolist()), "other": np.concatenate(runs["others"].tolist())})
+    often = seen.drop_duplicates().groupby("key").size()
+    common = set(often.index[often >= COMMON])
+    recurs = [np.isin(k, list(common)) for k in runs["keys"]]
+    chains = [(x, np.where(again, 0, label)) for x, again, label in zip(features, recurs, runs["label"], strict=True)]
+    return list(relabelled(chains, recurs, runs["label"].tolist()))
+
+
+def relabelled(chains: list[tuple[np.ndarray, np.ndarray]], recurs: list[np.ndarray],
+               labels: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The chains, with those lines of bad documents as content that a first field takes for it.
+
+    A run of a bad document stays boilerplate as a whole if most of its words would change.
+    """
+    weights, _ = fit_field(chains)
+    words = LINE_FEATURES.index("words")
+    for (x, y), again, label in zip(chains, recurs, labels, strict=True):
+        content = (x @ weights > 0) & ~again
+        size = np.expm1(4 * x[:, words])
+        yield x, content.astype(int) if not label and size[content].sum() < size.sum() / 2 else y
 
 
 def judge(docs: DataFrame, field: tuple[np.ndarray, np.ndarray]) -> DataFrame:
