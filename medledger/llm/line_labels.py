@@ -130,11 +130,11 @@ def line_chains(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, np
 
 def relabelled(chains: list[tuple[np.ndarray, np.ndarray]], recurs: list[np.ndarray],
                labels: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The chains, with those lines of bad documents as content that a first field takes for it.
+    """The chains, with those lines of bad documents as content that read like it by themselves.
 
     A run of a bad document stays boilerplate as a whole if most of its words would change.
     """
-    weights, _ = fit_field(chains)
+    weights, _ = fit_field([(x[k:k + 1], y[k:k + 1]) for x, y in chains for k in range(len(y))])
     words = LINE_FEATURES.index("words")
     for (x, y), again, label in zip(chains, recurs, labels, strict=True):
         content = (x @ weights > 0) & ~again
