@@ -31,7 +31,7 @@ RULES: dict[str, tuple[int, str, int, int]] = {
     "host_token": (1, r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,})", 0, 0),
     "url_login": (2, r"\b[a-z][a-z0-9+.-]{0,30}://[^\s:/@]+:[^\s:/@]+@[^\s/]+", 0, 0),
 }
-#: Text that every match of a rule holds; a text without it is not searched.
+#: Text that every match of a rule holds, in either case; a text without it is not searched.
 NEEDS = {"assign": "passw|secret|token|api", "access": "akia", "hex": "[0-9a-f]{24}",
          "private_key": "private key-----", "web_token": "eyj", "host_token": "gh[pousr]_|xox[abprs]-",
          "url_login": "://[^ ]*@"}
@@ -51,8 +51,7 @@ def scan_blobs(blobs: DataFrame) -> DataFrame:
                  for name, (kind, (_, pattern, least, group)) in zip(rule_names(), RULES.items(), strict=True)}
         for part in slices(batches):
             column = texts(part)
-            low = pc.ascii_lower(column)
-            may = {kind: pc.match_substring_regex(low, needs).to_pylist() for kind, needs in NEEDS.items()}
+            may = {kind: pc.match_substring_regex(column, needs, ignore_case=True).to_pylist() for kind, needs in NEEDS.items()}
             found: list[list[dict]] = [[] for _ in range(len(part))]
             for row, wanted in enumerate(part.column("rules").to_pylist()):
                 wanted = [name for name in wanted if may[rules[name][0]][row]]
