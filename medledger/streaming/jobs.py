@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from medledger.functions.columns import MONEY, date_of_millis, money, round_money
 from medledger.operators import conform as C
-from medledger.operators.history import version_rank
+from medledger.operators.history import newest_rows
 from medledger.plans.bronze import BRONZE_CLAIM_COLUMNS, claims_to_bronze
 from medledger.plans.gold import payor_claims_summary
 from medledger.plans.store import HistoryStore
@@ -137,10 +137,7 @@ def _best_claim_per_key(rows: DataFrame) -> DataFrame:
     micro-batch changes nothing.
     """
     spec = C.CLAIMS
-    keyed = rows.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(
-        F.max_by(F.struct(*spec.columns), version_rank(spec)).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in spec.columns])
-    return keyed.unionByName(rows.where(F.col(spec.key).isNull()).distinct())
+    return newest_rows(spec, rows).unionByName(rows.where(F.col(spec.key).isNull()).select(*spec.columns).distinct())
 
 
 def payor_claims_stream_summary(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:

@@ -62,3 +62,19 @@ def test_history_store_reads_only_the_last_current_partition(spark, sf0001, tmp_
     scan = [ln for ln in plan_of(store.current()).splitlines() if "FileScan" in ln][0]
     assert "_closed" in scan.split("PartitionFilters: [")[1].split("]")[0]
     assert len({path.split("pass=")[1].split("/")[0] for path in store.current().inputFiles()}) == 1
+
+
+def test_stored_versions_are_shuffled_once_by_a_pass(spark, sf0001, tmp_path):
+    from medledger.operators import conform as C
+    from medledger.operators.history import advance_history
+
+    rows = silver.encounter_batches(spark, sf0001)
+    advance_history(C.ENCOUNTERS, rows.where("batch_ts < '2024-03-01'")).write.parquet(f"{tmp_path}/stored")
+    after = advance_history(C.ENCOUNTERS, rows.where("batch_ts >= '2024-03-01'"), spark.read.parquet(f"{tmp_path}/stored"))
+    above, shuffles = [], []
+    for line in plan_of(after).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line)]
+        if "FileScan" in line and "/stored" in line and any(" Window [" in node for _, node in above):
+            shuffles.append(sum("Exchange " in node for _, node in above))
+    assert shuffles == [1]
