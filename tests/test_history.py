@@ -186,3 +186,15 @@ def test_store_commits_each_batch_of_one_pass(spark, sf0001, tmp_path):
     got = rows_of(stepwise.apply(rows))
     assert stepwise.last()["version"] == rows.select("batch_ts").distinct().count()
     assert got == rows_of(advance_history(C.PATIENTS, rows))
+
+
+def test_reference_merge_takes_many_rows_of_one_key_in_one_pass(spark):
+    """A key with a row in each of 20,000 runs: every second run closes what the one before inserted."""
+    rows = spark.range(20_000).select(
+        *[F.lit(None).cast(kind).alias(c) if c not in ("PatientKey", "Address") else
+          F.lit("P1-hos_a").alias(c) if c == "PatientKey" else F.col("id").cast("string").alias(c)
+          for c, kind in ((f.name, f.dataType) for f in hand_feed(spark).schema if f.name in C.PATIENTS.columns)],
+        F.timestamp_seconds("id").alias("batch_ts"))
+    out = reference_merge(C.PATIENTS, rows)
+    lived = F.unix_seconds("modified_date") - F.unix_seconds("inserted_date")
+    assert out.agg(F.count("*"), F.count_if("is_current"), F.min(lived), F.max(lived)).first() == (10_000, 0, 1, 1)
