@@ -78,3 +78,16 @@ def test_stored_versions_are_shuffled_once_by_a_pass(spark, sf0001, tmp_path):
         if "FileScan" in line and "/stored" in line and any(" Window [" in node for _, node in above):
             shuffles.append(sum("Exchange " in node for _, node in above))
     assert shuffles == [1]
+
+
+def test_a_replay_shuffles_every_keyed_row_once(spark, sf0001):
+    from medledger.operators import conform as C
+    from medledger.operators.history import advance_history
+
+    above, shuffles = [], []
+    for line in plan_of(advance_history(C.TRANSACTIONS, silver.transaction_batches(spark, sf0001))).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line)]
+        if "FileScan" in line and any(" Window [" in node for _, node in above):
+            shuffles.append(sum("Exchange " in node for _, node in above))
+    assert shuffles == [1]
