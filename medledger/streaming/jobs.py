@@ -24,19 +24,19 @@ processing-time trigger.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from medledger.functions.columns import MONEY, date_of_millis, money, round_money
 from medledger.operators import conform as C
 from medledger.operators.history import newest_rows
-from medledger.plans.bronze import BRONZE_CLAIM_COLUMNS, claims_to_bronze
+from medledger.plans.bronze import BRONZE_CLAIM_COLUMNS, claims_to_bronze, tagged_claims
 from medledger.plans.gold import payor_claims_summary
 from medledger.plans.store import HistoryStore
-from medledger.plans.silver import silver_claims_load
 from medledger.session import shared_dir
 from medledger.sources.commits import CommitLog, Overtaken
 from medledger.sources.files import NULL_MARK, csv_headers, has_header, read_if_there, read_table, text_schema, write_table
@@ -44,10 +44,6 @@ from medledger.sources.files import NULL_MARK, csv_headers, has_header, read_if_
 HS = "hospital_source"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return read_if_there(spark, path) is not None
-
-
 class VersionedTable:
     """A table written as numbered versions, the newest of which a commit log names.
 
@@ -81,14 +77,6 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
     q.awaitTermination()
 
 
-def _same_rows(left: str, right: str, cols) -> object:
-    cond = None
-    for c in cols:
-        e = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = e if cond is None else cond & e
-    return cond
-
-
 # Claims files --------------------------------------------------------------------------------------
 
 def claim_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
@@ -109,12 +97,23 @@ def _good_claim_rows(spark: SparkSession, batch: DataFrame, rejected_path: str)
     return batch.join(good, F.col("source_file") == F.col("good_file"), "left_semi")
 
 
+def _row_digest(columns: Iterable[str]) -> Column:
+    """16 bytes that are equal for equal rows only; NULL differs from empty text."""
+    return F.unhex(F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})))
+
+
+def not_among(rows: DataFrame, known: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows that no known row equals, NULL-safely; of the known ones only digests are shuffled."""
+    digest = _row_digest(columns).alias("_digest")
+    return rows.select("*", digest).join(known.select(digest), "_digest", "left_anti").drop("_digest")
+
+
 def append_new_bronze(spark: SparkSession, rows: DataFrame, bronze_path: str) -> DataFrame:
     """Append rows not yet in bronze; returns the rows appended."""
     new = claims_to_bronze(rows)
-    if _exists(spark, bronze_path):
-        have = read_table(spark, bronze_path)
-        new = new.alias("n").join(have.alias("h"), _same_rows("n", "h", BRONZE_CLAIM_COLUMNS), "left_anti")
+    have = read_if_there(spark, bronze_path)
+    if have is not None:
+        new = not_among(new, have, BRONZE_CLAIM_COLUMNS)
     new = new.checkpoint()
     new.write.mode("append").parquet(bronze_path)
     return new
@@ -143,37 +142,21 @@ def _best_claim_per_key(rows: DataFrame) -> DataFrame:
 def payor_claims_stream_summary(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:
     """Keep the latest claim versions and the payor summary current as claim files arrive.
 
-    Each micro-batch folds its rows into the latest-claim table for the claim
-    keys it touches only, then recomputes the summary rows of the payors
-    those claims belong to (before or after the change) and keeps every
-    other payor's row as it was.
+    Each micro-batch joins its rows to the latest-claim table in one pick per
+    claim, and the summary is counted from the few columns it needs of the result.
     """
     bronze, rejected = f"{out}/bronze_claims", f"{out}/rejected_files"
     latest = VersionedTable(spark, f"{out}/claims_latest")
     summary = VersionedTable(spark, f"{out}/payor_summary")
-    key = C.CLAIMS.key
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         good = _good_claim_rows(spark, batch, rejected).checkpoint()
         append_new_bronze(spark, good, bronze)
-        rows = silver_claims_load(claims_to_bronze(good)).select(*C.CLAIMS.columns)
-        prev = latest.read()
-        if prev is None:
-            cur = latest.commit(_best_claim_per_key(rows))
-            summary.commit(payor_claims_summary(cur.withColumn("is_current", F.lit(True))))
-            return
-        keyed = rows.where(F.col(key).isNotNull())
-        touched = keyed.select(key).distinct()
-        before = prev.join(touched, key, "left_semi")
-        after = _best_claim_per_key(before.unionByName(keyed))
-        nulls = rows.where(F.col(key).isNull()).alias("n").join(
-            prev.where(F.col(key).isNull()).alias("p"), _same_rows("n", "p", C.CLAIMS.columns), "left_anti")
-        cur = latest.commit(prev.join(touched, key, "left_anti").unionByName(after).unionByName(nulls))
-        payors = before.select("PayorID").unionByName(after.select("PayorID")).unionByName(
-            nulls.select("PayorID")).distinct().withColumnRenamed("PayorID", "_payor")
-        hit = F.col("PayorID").eqNullSafe(F.col("_payor"))
-        fresh = payor_claims_summary(cur.join(payors, hit, "left_semi").withColumn("is_current", F.lit(True)))
-        summary.commit(summary.read().join(payors, hit, "left_anti").unionByName(fresh))
+        rows = C.conform_claims(tagged_claims(good))
+        before = latest.read()
+        cur = latest.commit(_best_claim_per_key(rows if before is None else before.unionByName(rows)))
+        summary.read()
+        summary.commit(payor_claims_summary(cur.withColumn("is_current", F.lit(True))))
 
     _run(claim_file_stream(spark, folder), checkpoint, handle)
     return summary.read()

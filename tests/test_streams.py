@@ -83,3 +83,11 @@ def test_a_batch_that_arrives_over_two_runs_is_applied_whole(spark, feed, tmp_pa
         assert billed.agg(F.sum("transactions")).first()[0] == whole.where("ServiceDate is not null").select("TransactionID").distinct().count()
         ledger = HistoryStore(spark, f"{tmp_path}/out/transactions_history", C.TRANSACTIONS).ledger()
         assert ledger.count() == applied
+
+
+def test_known_rows_are_compared_by_digest(spark):
+    known = spark.createDataFrame([("a", None), ("", "b"), ("c", "d")], "x string, y string").repartition(2)
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "b"), (None, "b"), ("cd", "")], "x string, y string")
+    left = jobs.not_among(rows, known, ["x", "y"])
+    assert rows_of(left) == sorted([(None, "a"), ("a", ""), (None, "b"), ("cd", "")], key=repr)
+    assert "Join LeftAnti, (_digest" in left._jdf.queryExecution().optimizedPlan().toString()
