@@ -91,3 +91,14 @@ def test_a_replay_shuffles_every_keyed_row_once(spark, sf0001):
         if "FileScan" in line and any(" Window [" in node for _, node in above):
             shuffles.append(sum("Exchange " in node for _, node in above))
     assert shuffles == [1]
+
+
+def test_a_pass_shuffles_only_stored_versions_that_it_may_change(spark, sf0001, tmp_path):
+    from medledger.operators import conform as C
+    from medledger.operators.history import advance_history
+
+    rows = silver.encounter_batches(spark, sf0001)
+    advance_history(C.ENCOUNTERS, rows.where("batch_ts < '2024-06-30'")).write.parquet(f"{tmp_path}/stored")
+    after = advance_history(C.ENCOUNTERS, rows.where("batch_ts >= '2024-06-30'"), spark.read.parquet(f"{tmp_path}/stored"))
+    plan = plan_of(after)
+    assert "LeftSemi, BuildRight" in plan and "LeftAnti, BuildRight" in plan
