@@ -191,9 +191,10 @@ def utilization_features(patients: DataFrame, encounters: DataFrame, transaction
     """Per current patient: visits, spend and the share of spend by line of business."""
     p = current_rows(patients).select(HS, F.col("srcPatientID").alias("PatientID")).distinct()
     visits = current_rows(encounters).groupBy(HS, "PatientID").agg(F.count(F.lit(1)).alias("visits"))
-    t = current_rows(transactions)
-    spend = t.groupBy(HS, "PatientID").agg(F.sum("Amount").alias("spend"))
-    mix = t.groupBy(HS, "PatientID").pivot("LineOfBusiness").agg(F.sum("Amount")).fillna(0.0)
+    # The pivot looks for its columns first, so the sums are kept: the transactions are read once.
+    sums = current_rows(transactions).groupBy(HS, "PatientID", "LineOfBusiness").agg(F.sum("Amount").alias("Amount")).checkpoint()
+    spend = sums.groupBy(HS, "PatientID").agg(F.sum("Amount").alias("spend"))
+    mix = sums.groupBy(HS, "PatientID").pivot("LineOfBusiness").agg(F.sum("Amount")).fillna(0.0)
     lob_cols = [c for c in mix.columns if c not in (HS, "PatientID")]
     mix = mix.select(HS, "PatientID", *[F.col(f"`{c}`").alias(f"mix_{i}") for i, c in enumerate(lob_cols)])
     out = p.join(visits, [HS, "PatientID"], "left").join(spend, [HS, "PatientID"], "left").join(

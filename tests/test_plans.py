@@ -102,3 +102,14 @@ def test_a_pass_shuffles_only_stored_versions_that_it_may_change(spark, sf0001,
     after = advance_history(C.ENCOUNTERS, rows.where("batch_ts >= '2024-06-30'"), spark.read.parquet(f"{tmp_path}/stored"))
     plan = plan_of(after)
     assert "LeftSemi, BuildRight" in plan and "LeftAnti, BuildRight" in plan
+
+
+def test_segments_read_the_transactions_once(spark, sf0001):
+    from medledger.plans.models import utilization_features
+    from medledger.plans.silver import Silver
+    from medledger.session import shared_dir
+
+    shared_dir(spark)
+    s = Silver(spark, sf0001)
+    plan = plan_of(utilization_features(s.patients, s.encounters, s.transactions))
+    assert "srcPatientID" in plan and "txn_feed" not in plan
