@@ -24,7 +24,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.functions.columns import date_of_millis, iso_date, is_status, money_text
+from medledger.functions.columns import date_of_millis, iso_date, is_status, money_text, sum_money
 from medledger.operators.history import current_rows
 from medledger.plans.silver import Silver
 from medledger.session import run_dir, shared_dir
@@ -192,9 +192,10 @@ def utilization_features(patients: DataFrame, encounters: DataFrame, transaction
     p = current_rows(patients).select(HS, F.col("srcPatientID").alias("PatientID")).distinct()
     visits = current_rows(encounters).groupBy(HS, "PatientID").agg(F.count(F.lit(1)).alias("visits"))
     # The pivot looks for its columns first, so the sums are kept: the transactions are read once.
-    sums = current_rows(transactions).groupBy(HS, "PatientID", "LineOfBusiness").agg(F.sum("Amount").alias("Amount")).checkpoint()
-    spend = sums.groupBy(HS, "PatientID").agg(F.sum("Amount").alias("spend"))
-    mix = sums.groupBy(HS, "PatientID").pivot("LineOfBusiness").agg(F.sum("Amount")).fillna(0.0)
+    sums = current_rows(transactions).groupBy(HS, "PatientID", "LineOfBusiness").agg(sum_money("Amount").alias("exact")).checkpoint()
+    spend = sums.groupBy(HS, "PatientID").agg(F.sum("exact").cast("double").alias("spend"))
+    amounts = sums.withColumn("Amount", F.col("exact").cast("double"))
+    mix = amounts.groupBy(HS, "PatientID").pivot("LineOfBusiness").agg(F.sum("Amount")).fillna(0.0)
     lob_cols = [c for c in mix.columns if c not in (HS, "PatientID")]
     mix = mix.select(HS, "PatientID", *[F.col(f"`{c}`").alias(f"mix_{i}") for i, c in enumerate(lob_cols)])
     out = p.join(visits, [HS, "PatientID"], "left").join(spend, [HS, "PatientID"], "left").join(
