@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medledger.functions.columns import row_digest
 from medledger.plans.pipeline import BATCH_FEEDS, DAILY_RUN, record_run, seed_silver, update_histories
 from medledger.plans.store import HISTORIES, History, Release, Table
 from medledger.session import run_dir, use_utc
@@ -75,15 +76,22 @@ def _within(recalls: list[dict]) -> Column:
 
 
 def changed_records(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Keys whose current version is gone or differs: (table, key, outcome, change times before and after)."""
+    """Keys whose current version is gone or differs: (table, key, outcome, change times before and after).
+
+    Versions are compared by a digest of their columns, so no whole row is shuffled.
+    """
     spec = HISTORIES[name]
-    rows = [df.where(F.col("is_current") & F.col(spec.key).isNotNull()).select(
-        F.col(spec.key).alias("source_key"), F.struct(*spec.columns).alias(side)) for df, side in ((before, "b"), (after, "a"))]
-    both = rows[0].join(rows[1], "source_key", "left").where(~F.col("b").eqNullSafe(F.col("a")))
-    return both.select(
+
+    def current(df: DataFrame, side: str) -> DataFrame:
+        # -0.0 equals 0.0 but reads differently as text; adding 0 makes both 0.0.
+        values = [(F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in df.select(*spec.columns).dtypes]
+        return df.where(F.col("is_current") & F.col(spec.key).isNotNull()).select(
+            F.col(spec.key).alias("source_key"), F.col(spec.version_col).alias(f"modified_{side}"), row_digest(values).alias(side))
+
+    both = current(before, "before").join(current(after, "after"), "source_key", "left")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(
         F.lit(name).alias("table_name"), "source_key",
-        F.when(F.col("a").isNull(), "removed").otherwise("replaced").alias("outcome"),
-        F.col(f"b.{spec.version_col}").alias("modified_before"), F.col(f"a.{spec.version_col}").alias("modified_after"))
+        F.when(F.col("after").isNull(), "removed").otherwise("replaced").alias("outcome"), "modified_before", "modified_after")
 
 
 def recall_batches(spark: SparkSession, root: str, out_dir: str, hospital: str, first_day: str, last_day: str,

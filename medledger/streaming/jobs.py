@@ -27,11 +27,11 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from medledger.functions.columns import MONEY, date_of_millis, money, round_money
+from medledger.functions.columns import MONEY, date_of_millis, money, round_money, row_digest
 from medledger.operators import conform as C
 from medledger.operators.history import newest_rows
 from medledger.plans.bronze import BRONZE_CLAIM_COLUMNS, claims_to_bronze, tagged_claims
@@ -97,14 +97,9 @@ def _good_claim_rows(spark: SparkSession, batch: DataFrame, rejected_path: str)
     return batch.join(good, F.col("source_file") == F.col("good_file"), "left_semi")
 
 
-def _row_digest(columns: Iterable[str]) -> Column:
-    """16 bytes that are equal for equal rows only; NULL differs from empty text."""
-    return F.unhex(F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})))
-
-
 def not_among(rows: DataFrame, known: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows that no known row equals, NULL-safely; of the known ones only digests are shuffled."""
-    digest = _row_digest(columns).alias("_digest")
+    digest = row_digest(columns).alias("_digest")
     return rows.select("*", digest).join(known.select(digest), "_digest", "left_anti").drop("_digest")
 
 

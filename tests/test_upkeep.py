@@ -112,6 +112,28 @@ def test_recalled_batches_leave_no_trace(spark, sf0001, tmp_path):
     assert upkeep.recall_batches(spark, sf0001, out, *upkeep.FAULTY).isEmpty() and release.log.newest() == 2
 
 
+def test_changed_records_shuffle_no_whole_rows(spark):
+    name, spec = "silver_transactions_history", C.TRANSACTIONS
+    kinds = dict.fromkeys(spec.columns, "string") | {"srcModifiedDate": "long", "Amount": "double", "PaidAmount": "double"}
+
+    def versions(*rows):
+        schema = ", ".join(f"{c} {kind}" for c, kind in kinds.items()) + ", is_current boolean"
+        return spark.createDataFrame([tuple(row.get(c) for c in (*kinds, "is_current")) for row in rows], schema).repartition(2)
+
+    def version(key, **values):
+        return {"TransactionKey": key, "srcModifiedDate": 5, "Amount": 1.5, "is_current": True} | values
+
+    before = versions(version("same", PaidAmount=-0.0), version("gone"), version("null", VisitType=None), version("moved", VisitType="x"),
+                      version("older", srcModifiedDate=7), version("closed", is_current=False), version(None))
+    after = versions(version("same", PaidAmount=0.0), version("null", VisitType=""), version("moved", ICDCode="x"), version("older"))
+    changed = upkeep.changed_records(name, before, after)
+    assert rows_of(changed) == sorted([
+        (name, "gone", "removed", 5, None), (name, "null", "replaced", 5, 5), (name, "moved", "replaced", 5, 5),
+        (name, "older", "replaced", 7, 5)], key=repr)
+    join = next(ln for ln in changed._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1].splitlines() if "Project" in ln)
+    assert "md5(" in join
+
+
 def test_compaction_keeps_every_view(spark, sf0001, tmp_path):
     out, name = str(tmp_path), "silver_patients_history"
     release, rows = Release(spark, out), silver.patient_batches(spark, sf0001)
